@@ -89,3 +89,40 @@ def export_jdbc(
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str], bucket_of: str, buckets: int = 64) -> int:
+    """Upsert-by-key into a Parquet table at ``path``: append rows whose key is new.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(bucket_of), buckets)``.
+    Only the buckets present in ``df`` are read for the anti-join (their ids,
+    at most ``buckets`` numbers, reach the driver), so a load that touches a
+    few files reads a small part of a large table. Rows repeated within
+    ``df`` collapse to one. Loading the same rows again adds nothing, which
+    makes re-runs and replays after a failure safe. Returns rows added.
+    """
+    spark = df.sparkSession
+    batch = (
+        df.dropDuplicates(list(keys))
+        .withColumn("bucket", F.pmod(F.xxhash64(F.col(bucket_of)), F.lit(buckets)).cast("int"))
+        .cache()
+    )
+    try:
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return 0
+        try:
+            existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select("bucket", *keys)
+            new = batch.join(existing, ["bucket", *keys], "left_anti")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            new = batch
+        new = new.select(*df.columns, "bucket").cache()
+        added = new.count()
+        if added:
+            new.write.mode("append").partitionBy("bucket").parquet(path)
+        new.unpersist()
+        return added
+    finally:
+        batch.unpersist()
