@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,32 +42,35 @@ def approx_distinct(
     return out.drop("_est", "_exact")
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
 def heavy_hitter_candidates(df: DataFrame, col: str, k: int) -> DataFrame:
     """At most ``k`` values that include every value above ``n / (k + 1)`` rows.
 
     Each partition keeps a Misra-Gries summary of at most ``k`` counters
-    while it streams its Arrow batches, so memory per task is bounded by
-    ``k`` plus one batch. Summaries are summed across partitions and the
+    while it streams its Arrow batches (counted per batch with Arrow's
+    ``value_counts``), so memory per task is bounded by ``k`` plus one batch. Summaries are summed across partitions and the
     ``k`` largest kept, which is a superset of the merged summary.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches):
+        # Self-contained so that it pickles by value into the Python workers.
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         counters: dict = {}
         for batch in batches:
-            for key, c in batch[col].value_counts(dropna=True).items():
-                counters[key] = counters.get(key, 0) + int(c)
-            counters = _misra_gries(counters, k)
-        yield pd.DataFrame({col: list(counters.keys()), "weight": list(counters.values())}, columns=[col, "weight"])
+            counts = pc.value_counts(batch.column(0).drop_null())
+            for key, c in zip(counts.field("values").to_pylist(), counts.field("counts").to_pylist()):
+                counters[key] = counters.get(key, 0) + c
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: c - cut for key, c in counters.items() if c > cut}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counters.keys()), pa.string()), pa.array(list(counters.values()), pa.int64())],
+            names=[col, "weight"],
+        )
 
     schema = f"{col} string, weight long"
-    summaries = df.select(col).mapInPandas(summarise, schema)
+    summaries = df.select(col).mapInArrow(summarise, schema)
     return summaries.groupBy(col).agg(F.sum("weight").alias("weight")).orderBy(F.col("weight").desc(), F.col(col)).limit(k)
 
 

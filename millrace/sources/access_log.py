@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.derive import derive_once
 from millrace.functions.parse import lenient_int
 from millrace.functions.text import java_split
 
@@ -54,17 +55,21 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ("file", "offset"
         enough,
         F.when(agent_tail.isNull(), F.get(tok, 11)).otherwise(F.concat_ws(" ", F.get(tok, 11), agent_tail)),
     )
-    parsed = lines.select(*keep, java_split(F.col("line"), " ").alias("_tok")).select(
-        *keep,
-        field(0).alias("remote_addr"),
-        field(1).alias("remote_user"),
-        time_local.alias("time_local"),
-        field(6).alias("request"),
-        status.alias("status"),
-        F.when(enough, lenient_int(F.get(tok, 9), "bigint")).alias("body_bytes_sent"),
-        field(10).alias("http_referer"),
-        agent.alias("http_user_agent"),
-        enough.alias("_enough"),
+    parsed = derive_once(
+        lines,
+        keep,
+        java_split(F.col("line"), " ").alias("_tok"),
+        [
+            field(0).alias("remote_addr"),
+            field(1).alias("remote_user"),
+            time_local.alias("time_local"),
+            field(6).alias("request"),
+            status.alias("status"),
+            F.when(enough, lenient_int(F.get(tok, 9), "bigint")).alias("body_bytes_sent"),
+            field(10).alias("http_referer"),
+            agent.alias("http_user_agent"),
+            enough.alias("_enough"),
+        ],
     )
     return parsed.select(
         *keep,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.derive import derive_once
 from millrace.functions.parse import is_integer_text, lenient_int, strict_int, strict_long
 from millrace.functions.text import java_split, split_fields
 
@@ -49,22 +50,24 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     Columns: ``file, offset, line, report_ms, msisdn, site_type,
     up_packets, down_packets, up_bytes, down_bytes, well_formed``.
     """
-    f = _fields(lines)
-    enough = F.size("_f") >= 10
-    counters = {name: F.when(enough, lenient_int(F.get("_f", i), "bigint")) for name, i in COUNTER_FIELDS.items()}
-    ok = enough
-    for c in counters.values():
-        ok = ok & c.isNotNull()
-    return f.select(
-        "file",
-        "offset",
-        "line",
-        F.when(enough, lenient_int(F.get("_f", 0), "bigint")).alias("report_ms"),
-        F.when(enough, F.get("_f", 1)).alias("msisdn"),
-        F.when(enough, F.get("_f", 5)).alias("site_type"),
-        *[c.alias(name) for name, c in counters.items()],
-        F.coalesce(ok, F.lit(False)).alias("well_formed"),
+    f = F.col("_f")
+    enough = F.size(f) >= 10
+    counters = {name: F.when(enough, lenient_int(F.get(f, i), "bigint")) for name, i in COUNTER_FIELDS.items()}
+    parsed = derive_once(
+        lines,
+        ("file", "offset", "line"),
+        java_split(F.col("line"), "\t").alias("_f"),
+        [
+            F.when(enough, lenient_int(F.get(f, 0), "bigint")).alias("report_ms"),
+            F.when(enough, F.get(f, 1)).alias("msisdn"),
+            F.when(enough, F.get(f, 5)).alias("site_type"),
+            *[c.alias(name) for name, c in counters.items()],
+        ],
     )
+    ok = F.lit(True)
+    for name in COUNTER_FIELDS:
+        ok = ok & F.col(name).isNotNull()
+    return parsed.withColumn("well_formed", ok)
 
 
 def split_relations(
