@@ -18,3 +18,36 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     best = df.orderBy(*order).limit(k)
     numbered = best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(rank_col, *[c for c in best.columns])
+
+
+class RoundKeeper:
+    """Materialise each round of an iterative job, cutting lineage periodically.
+
+    Every round is persisted (memory, spilling to disk) and computed once;
+    every ``every``-th round is instead saved with a reliable checkpoint in
+    the shared checkpoint folder. A lost executor therefore costs at most
+    ``every`` rounds of recomputation, and the plan never grows beyond that.
+    Older persisted rounds are released once a newer one is materialised.
+    """
+
+    def __init__(self, every: int = 4):
+        self.every = every
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
+        from pyspark import StorageLevel
+
+        if round_no % self.every == 0:
+            out = df.checkpoint(eager=True)
+        else:
+            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out.count()
+        for old in self._held:
+            old.unpersist()
+        self._held = [out]
+        return out
+
+    def release(self) -> None:
+        for old in self._held:
+            old.unpersist()
+        self._held = []

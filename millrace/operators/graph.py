@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.common import RoundKeeper
 from millrace.session import checkpoint_root
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
@@ -75,20 +76,23 @@ def iterate_to_fixpoint(
     without negative cycles can need; passing it raises
     ``RoundLimitExceeded`` and returns nothing partial. ``on_round(i, state)``
     may persist each finished round and return the DataFrame to continue
-    from; by default the state is checkpointed.
+    from; by default rounds are kept by a ``RoundKeeper`` (persisted, with a
+    reliable checkpoint every few rounds).
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     edges = edges.repartition("src").checkpoint(eager=True)
-    state = vertices.checkpoint(eager=True)
+    keeper = RoundKeeper()
+    state = keeper.keep(vertices, 0)
     limit = max_rounds if max_rounds is not None else state.count() + 1
     done = start_round
     while state.where(F.col("state") == FRONTIER).limit(1).count() > 0:
         if done >= limit:
+            keeper.release()
             raise RoundLimitExceeded(f"frontier not empty after {limit} rounds")
         nxt = relax_round(state, edges)
         done += 1
-        state = on_round(done, nxt) if on_round else nxt.checkpoint(eager=True)
+        state = on_round(done, nxt) if on_round else keeper.keep(nxt, done)
     return state
 
 
@@ -125,8 +129,9 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     links = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
+    seen_keeper, level_keeper = RoundKeeper(), RoundKeeper()
     seen = sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops"))
-    seen = seen.checkpoint(eager=True)
+    seen = seen_keeper.keep(seen, 0)
     level = seen
     hops = 0
     while True:
@@ -137,10 +142,11 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .distinct()
         )
         new = step.join(seen, ["source", "vertex"], "left_anti").withColumn("hops", F.lit(hops + 1).cast("bigint"))
-        new = new.checkpoint(eager=True)
+        new = level_keeper.keep(new, hops + 1)
         if new.isEmpty():
+            level_keeper.release()
             break
-        seen = seen.unionByName(new).checkpoint(eager=True)
+        seen = seen_keeper.keep(seen.unionByName(new), hops + 1)
         level = new
         hops += 1
     reached = seen.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
