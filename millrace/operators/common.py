@@ -20,34 +20,50 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return numbered.select(rank_col, *[c for c in best.columns])
 
 
-class RoundKeeper:
-    """Materialise each round of an iterative job, cutting lineage periodically.
-
-    Every round is persisted (memory, spilling to disk) and computed once;
-    every ``every``-th round is instead saved with a reliable checkpoint in
-    the shared checkpoint folder. A lost executor therefore costs at most
-    ``every`` rounds of recomputation, and the plan never grows beyond that.
-    Older persisted rounds are released once a newer one is materialised.
+def materialize(df: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
+    """Compute ``df`` once, save it with a reliable checkpoint, and count it.
+
+    The rows are cached while they are counted, so the checkpoint writes
+    them from the cache instead of computing them again; the returned
+    DataFrame reads the checkpoint files, which cuts its plan and lineage
+    and survives lost executors. Returns it and the number of rows (or of
+    rows matching ``count_where``).
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = (cached if count_where is None else cached.where(count_where)).count()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved, n
+
+
+class GrowingSet:
+    """A set that grows by one delta per round, kept as checkpointed pieces.
+
+    Each delta is materialised once; every ``fan_in`` pieces are merged into
+    one, so reading the whole set never opens an unbounded union.
     """
 
-    def __init__(self, every: int = 4):
-        self.every = every
-        self._held: list[DataFrame] = []
-
-    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
-        from pyspark import StorageLevel
-
-        if round_no % self.every == 0:
-            out = df.checkpoint(eager=True)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            out.count()
-        for old in self._held:
-            old.unpersist()
-        self._held = [out]
+    def __init__(self, first: DataFrame, fan_in: int = 8):
+        self.fan_in = fan_in
+        self._pieces = [materialize(first)[0]]
+
+    def current(self) -> DataFrame:
+        out = self._pieces[0]
+        for piece in self._pieces[1:]:
+            out = out.unionByName(piece)
         return out
 
-    def release(self) -> None:
-        for old in self._held:
-            old.unpersist()
-        self._held = []
+    def add(self, delta: DataFrame) -> tuple[DataFrame, int]:
+        """Materialise and add ``delta``; return it and its row count."""
+        kept, n = materialize(delta)
+        if n:
+            self._pieces.append(kept)
+            if len(self._pieces) > self.fan_in:
+                self._pieces = [materialize(self.current())[0]]
+        return kept, n
+
+    def finish(self) -> DataFrame:
+        """The whole set as one DataFrame."""
+        return self.current()

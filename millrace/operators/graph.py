@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import RoundKeeper
+from millrace.operators.common import GrowingSet, materialize
 from millrace.session import checkpoint_root
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
@@ -76,23 +76,26 @@ def iterate_to_fixpoint(
     without negative cycles can need; passing it raises
     ``RoundLimitExceeded`` and returns nothing partial. ``on_round(i, state)``
     may persist each finished round and return the DataFrame to continue
-    from; by default rounds are kept by a ``RoundKeeper`` (persisted, with a
-    reliable checkpoint every few rounds).
+    from; by default each round is computed once and saved with a reliable
+    checkpoint (``materialize``).
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     edges = edges.repartition("src").checkpoint(eager=True)
-    keeper = RoundKeeper()
-    state = keeper.keep(vertices, 0)
+    in_frontier = F.col("state") == FRONTIER
+    state, frontier = materialize(vertices, in_frontier)
     limit = max_rounds if max_rounds is not None else state.count() + 1
     done = start_round
-    while state.where(F.col("state") == FRONTIER).limit(1).count() > 0:
+    while frontier > 0:
         if done >= limit:
-            keeper.release()
             raise RoundLimitExceeded(f"frontier not empty after {limit} rounds")
         nxt = relax_round(state, edges)
         done += 1
-        state = on_round(done, nxt) if on_round else keeper.keep(nxt, done)
+        if on_round:
+            state = on_round(done, nxt)
+            frontier = state.where(in_frontier).count()
+        else:
+            state, frontier = materialize(nxt, in_frontier)
     return state
 
 
@@ -129,10 +132,8 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     links = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
-    seen_keeper, level_keeper = RoundKeeper(), RoundKeeper()
-    seen = sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops"))
-    seen = seen_keeper.keep(seen, 0)
-    level = seen
+    seen = GrowingSet(sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops")))
+    level = seen.current()
     hops = 0
     while True:
         step = (
@@ -141,15 +142,13 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("source", F.col("dst").alias("vertex"))
             .distinct()
         )
-        new = step.join(seen, ["source", "vertex"], "left_anti").withColumn("hops", F.lit(hops + 1).cast("bigint"))
-        new = level_keeper.keep(new, hops + 1)
-        if new.isEmpty():
-            level_keeper.release()
+        new = step.join(seen.current(), ["source", "vertex"], "left_anti").withColumn("hops", F.lit(hops + 1).cast("bigint"))
+        level, n = seen.add(new)
+        if n == 0:
             break
-        seen = seen_keeper.keep(seen.unionByName(new), hops + 1)
-        level = new
         hops += 1
-    reached = seen.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
+    reached_all = seen.finish()
+    reached = reached_all.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
         F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops")
     )
     return sources.join(reached, "source", "left").select(

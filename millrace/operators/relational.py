@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import RoundKeeper, top_k
+from millrace.operators.common import GrowingSet, top_k
 from millrace.session import checkpoint_root
 
 # -- scores -----------------------------------------------------------------
@@ -164,18 +164,16 @@ def ancestors(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     Level-synchronous semi-naive closure: each round extends only the pairs
     found in the previous round by one parent link and keeps those not yet
     known, so a pair is first found at its smallest depth, and cycles end
-    because no pair is added twice. Rounds are kept by a ``RoundKeeper``:
-    persisted, with a reliable checkpoint every few rounds, so lineage stays
-    short and a lost executor costs a few rounds of recomputation.
+    because no pair is added twice. The known pairs are a ``GrowingSet`` of
+    checkpointed per-round deltas, so each round is computed once and its
+    lineage ends at the previous round's files.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     links = pairs.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select("child", "parent").distinct()
     links = links.checkpoint(eager=True)
-    known_keeper, new_keeper = RoundKeeper(), RoundKeeper()
-    known = links.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    known = known_keeper.keep(known, 0)
-    frontier = known
+    known = GrowingSet(links.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")))
+    frontier = known.current()
     depth = 1
     while True:
         if max_rounds is not None and depth >= max_rounds:
@@ -186,11 +184,8 @@ def ancestors(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .select("person", F.col("parent").alias("ancestor"))
             .distinct()
         )
-        new = step.join(known, ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth + 1))
-        new = new_keeper.keep(new, depth)
-        if new.isEmpty():
-            new_keeper.release()
-            return known
-        known = known_keeper.keep(known.unionByName(new), depth)
-        frontier = new
+        new = step.join(known.current(), ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth + 1))
+        frontier, n = known.add(new)
+        if n == 0:
+            return known.finish()
         depth += 1
