@@ -99,6 +99,13 @@ def iterate_to_fixpoint(
     return state
 
 
+def converged_state(final: DataFrame) -> DataFrame:
+    """State column of a converged graph: expanded when reached, unreached otherwise."""
+    return final.select(
+        "id", "distance", F.when(F.col("distance").isNotNull(), F.lit(EXPANDED)).otherwise(F.lit(UNREACHED)).alias("state")
+    )
+
+
 def shortest_paths(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Smallest distance from any frontier vertex to every vertex: ``id, distance``.
 

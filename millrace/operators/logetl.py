@@ -37,22 +37,54 @@ def reload_table(spark: SparkSession, df: DataFrame, table: str, ddl: str, path:
     return spark.table(table).count()
 
 
-def logs_at_level(log: DataFrame, level: str = "WARN") -> DataFrame:
-    """Rows of ``log`` at ``level`` with a date, shaped for export.
+def rows_at_level(log: DataFrame, level: str = "WARN") -> DataFrame:
+    """Rows of ``log`` whose ``type`` is exactly ``level``, clock without milliseconds.
+
+    ``rdate, time, type, relateclass, information1, information2, information3``.
+    """
+    return log.where(F.col("type") == level).select(
+        "rdate", F.get(F.col("time"), 0).alias("time"), "type", "relateclass", "information1", "information2", "information3"
+    )
 
-    ``rdate, time, type, relateclass, information``: the clock without its
-    milliseconds and the three message words joined with no separator
-    (missing words skipped).
+
+def log_export_rows(rows: DataFrame, sep: str = "") -> DataFrame:
+    """Shape rows for the relational export: ``rdate, time, type, relateclass, information``.
+
+    Rows without a date are dropped; the three message words are joined
+    with ``sep`` (none by default), missing words skipped.
     """
-    return log.where((F.col("type") == level) & F.col("rdate").isNotNull()).select(
-        "rdate",
-        F.get(F.col("time"), 0).alias("time"),
-        "type",
-        "relateclass",
-        F.concat_ws("", "information1", "information2", "information3").alias("information"),
+    return rows.where(F.col("rdate").isNotNull()).select(
+        "rdate", "time", "type", "relateclass",
+        F.concat_ws(sep, "information1", "information2", "information3").alias("information"),
     )
 
 
+def logs_at_level(log: DataFrame, level: str = "WARN") -> DataFrame:
+    """Rows of ``log`` at ``level`` shaped for export (``rows_at_level`` then ``log_export_rows``)."""
+    return log_export_rows(rows_at_level(log, level))
+
+
+def scan_table(spark: SparkSession, table: str, columns=()) -> DataFrame:
+    """Read a catalog table (plain or database-qualified), optionally some columns."""
+    df = spark.table(table)
+    return df.select(*columns) if columns else df
+
+
+def load_table_append(df: DataFrame, table: str, recreate_ddl: str | None = None) -> DataFrame:
+    """Append ``df`` to ``table``; with ``recreate_ddl``, drop and re-create it first."""
+    spark = df.sparkSession
+    if recreate_ddl:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({recreate_ddl}) USING parquet")
+    df.write.insertInto(table)
+    return spark.table(table)
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row ``n``: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
 def counts_by_class(rows: DataFrame) -> DataFrame:
     """``relateclass, n``; a NULL class is its own group."""
     return rows.groupBy("relateclass").agg(F.count(F.lit(1)).alias("n"))

@@ -36,7 +36,7 @@ def graph_export(spark: SparkSession, root: str) -> DataFrame:
     """Converged state as adjacency lines: ``id, line``."""
     vertices, edges = graph(spark, root)
     final = ops.iterate_to_fixpoint(ops.with_edge_targets(vertices, edges), edges)
-    return format_graph(final, vertices)
+    return format_graph(ops.converged_state(final), vertices)
 
 
 def graph_degree_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def run_shortest_paths(
         return parse_graph(read_text_lines(spark, path))[0].select("id", "distance", "state")
 
     final = ops.iterate_to_fixpoint(state, edges, max_rounds, on_round=persist, start_round=done)
-    format_graph(final, edge_text).select("line").write.mode("overwrite").text(output)
+    format_graph(ops.converged_state(final), edge_text).select("line").write.mode("overwrite").text(output)
     return final.select("id", "distance")
 
 

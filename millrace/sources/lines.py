@@ -61,3 +61,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, offset): copies of a delivered line collapse to one."""
     return lines.dropDuplicates(["file", "offset"])
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path`` tagged with its document (file name): ``doc, line``."""
+    return read_text_lines(spark, path).select(F.col("file").alias("doc"), "line")

@@ -103,3 +103,41 @@ def parse_userinfo(lines: DataFrame) -> DataFrame:
         F.when(is_integer_text(key, allow_plus=True), key.try_cast("int")).alias("key"),
         F.get("_f", 1).alias("value"),
     )
+
+
+def drop_non_data_lines(lines: DataFrame, markers=(), first_field_markers=()) -> DataFrame:
+    """Drop empty lines and header lines.
+
+    A line is a header when it contains any of ``markers`` or when its first
+    tab-separated field equals one of ``first_field_markers``.
+    """
+    keep = F.col("line") != ""
+    for m in markers:
+        keep = keep & ~F.col("line").contains(m)
+    if first_field_markers:
+        keep = keep & ~F.substring_index(F.col("line"), "\t", 1).isin(list(first_field_markers))
+    return lines.where(keep)
+
+
+def read_delimited(lines: DataFrame, fields, sep: str = "\t", permissive: bool = False, keep=()) -> DataFrame:
+    """Typed columns picked by position from delimited lines; surplus fields ignored.
+
+    ``fields`` is a list of ``(index, name, type)`` with ``type`` one of
+    ``'string'``, ``'int'`` or ``'bigint'``. Numbers must be an optional sign
+    and digits: a bad or missing number fails the job, or is NULL when
+    ``permissive``. Fields are split with Java semantics (trailing empty
+    fields dropped).
+    """
+    f = F.col("_f")
+    cols = []
+    for index, name, kind in fields:
+        raw = F.get(f, index)
+        if kind == "string":
+            cols.append(raw.alias(name))
+        elif permissive:
+            cols.append(lenient_int(raw, kind, allow_plus=True).alias(name))
+        elif kind == "int":
+            cols.append(strict_int(raw, allow_plus=True).alias(name))
+        else:
+            cols.append(strict_long(raw, allow_plus=True).alias(name))
+    return derive_once(lines, keep, java_split(F.col("line"), sep).alias("_f"), cols)
