@@ -1,4 +1,4 @@
-"""Calendar buckets for wall-clock timestamps (the session zone is UTC)."""
+"""Wall-clock times: zone-free parsing and calendar buckets."""
 
 from __future__ import annotations
 
@@ -14,3 +14,20 @@ def hour_bucket(ts) -> Column:
 def day_bucket(ts) -> Column:
     """``yyyyMMdd`` of a timestamp."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyyMMdd")
+
+
+def parse_wall_clock(text, fmt: str) -> Column:
+    """Parse a wall-clock time to ``timestamp_ntz``; NULL unless it is a real time.
+
+    The result carries no zone, so buckets and comparisons do not depend on
+    the session time zone.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
+def hour_index(hour) -> Column:
+    """Whole hours since 1970-01-01 of a ``yyyyMMddHH`` bucket (zone-free)."""
+    h = F.col(hour) if isinstance(hour, str) else hour
+    day = F.unix_date(F.to_date(F.substring(h, 1, 8), "yyyyMMdd"))
+    return day.cast("long") * 24 + F.substring(h, 9, 2).cast("int")

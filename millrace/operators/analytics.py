@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.time import hour_index
+
 # Substrings (lower case) of user agents that announce automated clients.
 BOT_AGENT_WORDS = ("bot", "crawl", "spider", "slurp", "curl", "wget", "python", "java/", "scrapy", "httpclient")
 
 
-def _hour_index(hour_col: str = "hour"):
-    return F.unix_timestamp(F.to_timestamp(F.col(hour_col), "yyyyMMddHH")) / 3600.0
-
-
 def hourly_trend(hourly: DataFrame) -> DataFrame:
     """Least-squares line through hourly counts: ``intercept, slope, hours``.
 
@@ -20,7 +18,7 @@ def hourly_trend(hourly: DataFrame) -> DataFrame:
     Spark's numerically stable population (co)variance aggregates; with a
     single point the slope is 0 and the intercept is that count.
     """
-    pts = hourly.select(_hour_index().alias("x"), F.col("pv").cast("double").alias("y"))
+    pts = hourly.select(hour_index("hour").cast("double").alias("x"), F.col("pv").cast("double").alias("y"))
     agg = pts.agg(
         F.count(F.lit(1)).alias("hours"),
         F.var_pop("x").alias("vx"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.time import hour_bucket
+from millrace.functions.time import hour_bucket, parse_wall_clock
 
 EVENT_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
 
@@ -92,7 +92,7 @@ def counts_by_class(rows: DataFrame) -> DataFrame:
 
 def level_hourly_counts(log: DataFrame) -> DataFrame:
     """``hour, type, n`` over rows whose date and clock form a real time."""
-    ts = F.try_to_timestamp(F.concat_ws(" ", "rdate", F.get(F.col("time"), 0)), F.lit("yyyy-MM-dd HH:mm:ss"))
+    ts = parse_wall_clock(F.concat_ws(" ", "rdate", F.get(F.col("time"), 0)), "yyyy-MM-dd HH:mm:ss")
     timed = log.where(F.col("rdate").isNotNull() & F.get(F.col("time"), 0).isNotNull()).select(ts.alias("ts"), "type")
     return timed.where(F.col("ts").isNotNull()).groupBy(hour_bucket("ts").alias("hour"), "type").agg(F.count(F.lit(1)).alias("n"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.derive import derive_once
 from millrace.functions.parse import lenient_int
+from millrace.functions.time import parse_wall_clock
 from millrace.functions.text import java_split
 
 ACCESS_COLUMNS = [
@@ -76,7 +77,7 @@ def parse_access_log(lines: DataFrame, keep: tuple[str, ...] = ("file", "offset"
         "remote_addr",
         "remote_user",
         "time_local",
-        F.try_to_timestamp(F.col("time_local"), F.lit(TIME_FORMAT)).alias("ts"),
+        parse_wall_clock("time_local", TIME_FORMAT).alias("ts"),
         "request",
         "status",
         "body_bytes_sent",
