@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import java_split
-from millrace.operators.common import top_k
+from millrace.operators.common import materialize, top_k
 from millrace.operators.ranking import ordinal_within, value_positions
 
 WATCH_WORDS = ("Hello", "hello")
@@ -127,21 +127,22 @@ def duplicate_documents(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
     taken once. Each file gets a fingerprint (line count and two XOR-folded
     64-bit hashes of (line number, line)); files sharing a fingerprint are
     then compared line by line with the group's first file, so reported
-    groups are exact.
+    groups are exact. The numbered lines are computed once and saved with a
+    checkpoint, since the fingerprint and the comparison both read them.
     """
-    distinct = lines.dropDuplicates(["file", "offset"])
-    numbered = ordinal_within(distinct.select("file", "offset", "line"), "file", "offset", chunk=chunk, name="ln")
+    distinct = lines.select("file", "offset", "line").dropDuplicates(["file", "offset"])
+    numbered, _ = materialize(ordinal_within(distinct, "file", "offset", chunk=chunk, name="ln").drop("offset"))
     prints = numbered.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.bit_xor(F.xxhash64(F.lit(1), "ln", "line")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit(2), "ln", "line")).alias("h2"),
     )
-    grouped = prints.groupBy("n_lines", "h1", "h2").agg(
-        F.min("file").alias("first_doc"), F.count(F.lit(1)).alias("size")
-    )
-    members = prints.join(grouped.where(F.col("size") > 1), ["n_lines", "h1", "h2"]).select("file", "first_doc")
-    ref = numbered.select(F.col("file").alias("first_doc"), "ln", F.col("line").alias("ref_line"))
+    groups = prints.groupBy("n_lines", "h1", "h2").agg(F.min("file").alias("first_doc"), F.count(F.lit(1)).alias("size"))
+    members = prints.join(groups.where(F.col("size") > 1), ["n_lines", "h1", "h2"]).select("file", "first_doc")
     cand = numbered.join(members, "file")
+    ref = numbered.join(members.select(F.col("first_doc").alias("file")).distinct(), "file").select(
+        F.col("file").alias("first_doc"), "ln", F.col("line").alias("ref_line")
+    )
     mismatched = (
         cand.join(ref, ["first_doc", "ln"], "left")
         .where(F.col("ref_line").isNull() | (F.col("ref_line") != F.col("line")))
@@ -149,12 +150,8 @@ def duplicate_documents(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
         .distinct()
     )
     confirmed = members.join(mismatched, "file", "left_anti")
-    sizes = confirmed.groupBy("first_doc").agg(F.count(F.lit(1)).alias("copies"))
-    return (
-        confirmed.join(sizes, "first_doc")
-        .where(F.col("copies") > 1)
-        .select(F.col("file").alias("doc"), "first_doc", "copies")
-    )
+    copies = confirmed.groupBy("first_doc").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return confirmed.join(copies, "first_doc").select(F.col("file").alias("doc"), "first_doc", "copies")
 
 
 def count_documents(lines: DataFrame) -> int:
