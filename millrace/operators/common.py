@@ -23,17 +23,17 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 def materialize(df: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
     """Compute ``df`` once, save it with a reliable checkpoint, and count it.
 
-    The rows are cached while they are counted, so the checkpoint writes
-    them from the cache instead of computing them again; the returned
-    DataFrame reads the checkpoint files, which cuts its plan and lineage
-    and survives lost executors. Returns it and the number of rows (or of
-    rows matching ``count_where``).
+    The rows are cached while the checkpoint's first job computes them, so
+    the checkpoint writes them from the cache instead of computing them
+    again; the returned DataFrame reads the checkpoint files, which cuts its
+    plan and lineage and survives lost executors. Returns it and its row
+    count (or the count of rows matching ``count_where``).
     """
     from pyspark import StorageLevel
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = (cached if count_where is None else cached.where(count_where)).count()
     saved = cached.checkpoint(eager=True)
+    n = (saved if count_where is None else saved.where(count_where)).count()
     cached.unpersist()
     return saved, n
 
@@ -65,5 +65,5 @@ class GrowingSet:
         return kept, n
 
     def finish(self) -> DataFrame:
-        """The whole set as one DataFrame."""
+        """The whole set as one DataFrame (the union of its pieces)."""
         return self.current()
