@@ -180,3 +180,15 @@ def referrer_page_views(parsed: DataFrame, pages: Iterable[str] = TRACKED_PAGES)
 def browser_hourly_views(parsed: DataFrame) -> DataFrame:
     """Requests per hour and user-agent prefix: ``hour, http_user_agent, pv``."""
     return timed_requests(parsed).groupBy("hour", "http_user_agent").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def visitor_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits per client address: a new visit after more than ``gap_seconds`` idle.
+
+    Over valid rows with a readable time: ``remote_addr, session, start, end,
+    requests, pages, duration_seconds`` (sessions numbered from 1 in time order).
+    """
+    from millrace.operators.sessions import session_summary, sessionize
+
+    rows = valid_requests(parsed).where(F.col("ts").isNotNull()).select("remote_addr", "ts", "request")
+    return session_summary(sessionize(rows, "remote_addr", "ts", gap_seconds), "remote_addr", "ts", "request")

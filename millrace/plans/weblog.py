@@ -96,6 +96,10 @@ def browser_hourly_views(spark: SparkSession, root: str) -> DataFrame:
     return ops.browser_hourly_views(parsed_access_log(spark, root, keep=()))
 
 
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ops.visitor_sessions(parsed_access_log(spark, root, keep=()))
+
+
 # ---------------------------------------------------------------------------
 # Batch jobs that write outputs.
 
@@ -246,3 +250,11 @@ BROWSER_HOURLY_VIEWS_SQL = _WITH + (
     "SELECT strftime(ts, '%Y%m%d%H') AS hour, http_user_agent, count(*) AS pv FROM parsed "
     "WHERE valid AND ts IS NOT NULL GROUP BY 1, 2"
 )
+VISITOR_SESSIONS_SQL = _WITH + (
+    ", v AS (SELECT remote_addr, ts, request, lag(ts) OVER (PARTITION BY remote_addr ORDER BY ts) AS prev FROM parsed "
+    "WHERE valid AND ts IS NOT NULL), "
+    "s AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('second', prev, ts) > 1800 THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY remote_addr ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM v) "
+    "SELECT remote_addr, CAST(session AS BIGINT) AS session, min(ts) AS start, max(ts) AS \"end\", count(*) AS requests, "
+    "count(DISTINCT request) AS pages, date_diff('second', min(ts), max(ts)) AS duration_seconds FROM s GROUP BY 1, 2"
+)

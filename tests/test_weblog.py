@@ -102,3 +102,29 @@ def test_plan_has_no_python_and_prunes_columns(spark):
     plan = plans.page_views(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_sessions_match_duckdb(spark):
+    for sf in ("sf0.01", "odd"):
+        root = data_root(sf)
+        assert_same_rows(plans.visitor_sessions(spark, root), root, plans.VISITOR_SESSIONS_SQL)
+
+
+def test_sessions_cross_bucket_boundaries(spark):
+    from millrace.operators.sessions import sessionize
+
+    # Made-up visit times for two addresses; gaps straddle hour and day boundaries.
+    times = {
+        "a": ["2026-04-06 09:50:00", "2026-04-06 10:10:00", "2026-04-06 10:41:00", "2026-04-06 23:59:00", "2026-04-07 00:20:00"],
+        "b": ["2026-04-06 10:00:00", "2026-04-06 10:00:00", "2026-04-06 10:30:00", "2026-04-06 11:00:01"],
+    }
+    rows = [(k, t) for k, ts in times.items() for t in ts]
+    df = spark.createDataFrame(rows, "k string, t string").select("k", F.to_timestamp_ntz("t").alias("t"))
+    got = sorted((r.k, str(r.t), r.session) for r in sessionize(df, "k", "t", 1800).collect())
+    want = sorted(
+        [("a", "2026-04-06 09:50:00", 1), ("a", "2026-04-06 10:10:00", 1), ("a", "2026-04-06 10:41:00", 2),
+         ("a", "2026-04-06 23:59:00", 3), ("a", "2026-04-07 00:20:00", 3),
+         ("b", "2026-04-06 10:00:00", 1), ("b", "2026-04-06 10:00:00", 1), ("b", "2026-04-06 10:30:00", 1),
+         ("b", "2026-04-06 11:00:01", 2)]
+    )
+    assert got == want
