@@ -38,9 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    current = spark.sparkContext.getCheckpointDir()
+    if not root and current:
+        return current.rstrip("/")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if current is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +115,8 @@ def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str], bucket_of: str
         try:
             existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select("bucket", *keys)
             new = batch.join(existing, ["bucket", *keys], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
                 raise
             new = batch
         new = new.select(*df.columns, "bucket").cache()
