@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.weblog import TRACKED_PAGES
 from millrace.operators import weblog as ops
 from millrace.sources.access_log import ACCESS_COLUMNS, parse_access_log
-from millrace.sources.lines import read_line_table, table_path
+from millrace.sources.lines import read_line_table, spread_if_narrow, table_path
 from millrace.sources.sinks import write_delimited
 
 ACCESS_TABLE = "access_log"
@@ -16,7 +16,8 @@ ACCESS_TABLE = "access_log"
 
 def parsed_access_log(spark: SparkSession, root: str, keep=("file", "offset")) -> DataFrame:
     """The access log of ``root`` parsed into typed fields."""
-    return parse_access_log(read_line_table(spark, table_path(root, ACCESS_TABLE)), keep=keep)
+    lines = spread_if_narrow(read_line_table(spark, table_path(root, ACCESS_TABLE)))
+    return parse_access_log(lines, keep=keep)
 
 
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
