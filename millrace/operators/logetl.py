@@ -146,3 +146,17 @@ def exception_counts(events: DataFrame) -> DataFrame:
         F.substring_index("first_extra", ":", 1).alias("exception"),
         F.get(F.split("head", " ", -1), 2).alias("level"),
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def error_bursts(log: DataFrame, levels=("ERROR", "FATAL"), threshold: int = 5) -> DataFrame:
+    """Hours in which one class logged more than ``threshold`` events at ``levels``.
+
+    ``hour`` (``yyyyMMddHH``), ``relateclass``, ``n``; rows need a real date
+    and clock.
+    """
+    ts = parse_wall_clock(F.concat_ws(" ", "rdate", F.get(F.col("time"), 0)), "yyyy-MM-dd HH:mm:ss")
+    rows = log.where(F.col("type").isin(list(levels))).select(ts.alias("ts"), "relateclass")
+    counts = rows.where(F.col("ts").isNotNull()).groupBy(hour_bucket("ts").alias("hour"), "relateclass").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.where(F.col("n") > threshold)

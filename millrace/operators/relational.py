@@ -97,6 +97,23 @@ def top_subscribers(records: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, k, [F.col("total_bytes").desc(), F.col("msisdn").asc()])
 
 
+def subscriber_peak_hours(records: DataFrame) -> DataFrame:
+    """Each subscriber's UTC hour of day with the most bytes: ``msisdn, peak_hour, bytes``.
+
+    Bytes are up plus down over well-formed lines with a report time; equal
+    totals go to the earlier hour. Summed per (subscriber, hour) first, then
+    the best hour is one aggregate per subscriber.
+    """
+    hour = F.pmod(F.floor(F.col("report_ms") / F.lit(3_600_000)), F.lit(24)).cast("int")
+    per_hour = (
+        records.where(F.col("well_formed") & F.col("report_ms").isNotNull())
+        .groupBy("msisdn", hour.alias("hour"))
+        .agg(F.sum(F.col("up_bytes") + F.col("down_bytes")).alias("bytes"))
+    )
+    best = per_hour.groupBy("msisdn").agg(F.max(F.struct(F.col("bytes"), (-F.col("hour")).alias("neg_hour"))).alias("_b"))
+    return best.select("msisdn", (-F.col("_b.neg_hour")).alias("peak_hour"), F.col("_b.bytes").alias("bytes"))
+
+
 def site_type_traffic(records: DataFrame) -> DataFrame:
     """``site_type, records, up_bytes, down_bytes, subscribers`` per site type.
 

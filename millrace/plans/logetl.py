@@ -54,6 +54,10 @@ def exception_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.exception_counts(ops.event_records(daemon_lines(spark, root)))
 
 
+def error_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.error_bursts(parse_daemon_log(daemon_lines(spark, root)))
+
+
 def userinfo_reload_count(spark: SparkSession, root: str, table: str = USER_TABLE) -> DataFrame:
     """Drop, re-create and load the user table, then return its rows."""
     rows = parse_userinfo(read_line_table(spark, table_path(root, "userinfo_lines")))
@@ -137,3 +141,10 @@ USERINFO_RELOAD_COUNT_SQL = (
     "SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS key, f[2] AS value "
     "FROM (SELECT string_split(line, chr(9)) AS f FROM userinfo_lines)"
 )
+ERROR_BURSTS_SQL = _LOG + (
+    ", t AS (SELECT f[1] || ' ' || string_split(f[2], ',')[1] AS stamp, f[4] AS relateclass FROM lg "
+    "WHERE len(f) >= 2 AND f[3] IN ('ERROR', 'FATAL')) "
+    "SELECT strftime(try_strptime(stamp, '%Y-%m-%d %H:%M:%S'), '%Y%m%d%H') AS hour, relateclass, count(*) AS n FROM t "
+    "WHERE regexp_full_match(stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "AND try_strptime(stamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 5"
+)

@@ -85,6 +85,10 @@ def top_subscribers(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_subscribers(usage_records(spark, root))
 
 
+def subscriber_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    return ops.subscriber_peak_hours(usage_records(spark, root))
+
+
 def site_type_traffic(spark: SparkSession, root: str) -> DataFrame:
     return ops.site_type_traffic(usage_records(spark, root))
 
@@ -240,3 +244,8 @@ ANCESTORS_SQL = _FAMILY.replace("WITH fam", "WITH RECURSIVE fam") + (
     "SELECT child, parent, 1 FROM links UNION SELECT r.person, l.parent, r.depth + 1 FROM r JOIN links l ON r.ancestor = l.child) "
     "SELECT person, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY 1, 2"
 )
+SUBSCRIBER_PEAK_HOURS_SQL = _TRAFFIC + (
+    ", h AS (SELECT msisdn, CAST(((CAST(ms AS BIGINT) // 3600000) % 24 + 24) % 24 AS INTEGER) AS hour, "
+    "sum(up_bytes + down_bytes) AS bytes FROM w WHERE regexp_full_match(ms, '-?[0-9]+') GROUP BY 1, 2) "
+    "SELECT msisdn, CAST(arg_max(hour, (bytes, -hour)) AS INTEGER) AS peak_hour, CAST(max(bytes) AS BIGINT) AS bytes FROM h GROUP BY msisdn"
+)

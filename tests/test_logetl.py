@@ -95,3 +95,9 @@ def test_userinfo_keys(spark):
     df = lines_df(spark, ["1\tx", "k12\ty", "3", "4\t", "5\tv\textra"])
     got = [tuple(r) for r in parse_userinfo(df).collect()]
     assert got == [(1, "x"), (None, "y"), (3, None), (4, ""), (5, "v")]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_error_bursts_match_duckdb(spark, sf):
+    root = data_root(sf)
+    assert_same_rows(plans.error_bursts(spark, root), root, plans.ERROR_BURSTS_SQL)

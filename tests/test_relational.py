@@ -143,3 +143,9 @@ def test_join_output_has_header(spark, scratch_dir):
     plans.run_factory_join(spark, src, f"{scratch_dir}/out")
     text = [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()]
     assert "factoryname\taddressname" in text and "Acme\tNorth" in text
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_peak_hours_match_duckdb(spark, sf):
+    root = data_root(sf)
+    assert_same_rows(plans.subscriber_peak_hours(spark, root), root, plans.SUBSCRIBER_PEAK_HOURS_SQL)
