@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import GrowingSet, top_k
+from millrace.operators.common import materialize, top_k
 from millrace.session import checkpoint_root
 
 # -- scores -----------------------------------------------------------------
@@ -178,31 +178,33 @@ def children_counts(pairs: DataFrame) -> DataFrame:
 def ancestors(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Every (person, ancestor) with the fewest generations between them.
 
-    Level-synchronous semi-naive closure: each round extends only the pairs
-    found in the previous round by one parent link and keeps those not yet
-    known, so a pair is first found at its smallest depth, and cycles end
-    because no pair is added twice. The known pairs are a ``GrowingSet`` of
-    checkpointed per-round deltas, so each round is computed once and its
-    lineage ends at the previous round's files.
+    Path doubling: after round ``k`` the table holds every pair joined by a
+    chain of at most ``2**k`` links, each with its smallest depth, because a
+    round joins the table with itself on the middle person and keeps the
+    minimum depth per pair. Pairs only appear and depths only fall, so equal
+    pair counts and depth sums in two successive rounds mean nothing changed;
+    a deep hierarchy needs about log2(depth) rounds, and a cycle ends too.
+    Each round is written once with a reliable checkpoint, so lineage stays
+    one round long.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
-    links = pairs.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select("child", "parent").distinct()
-    links = links.checkpoint(eager=True)
-    known = GrowingSet(links.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")))
-    frontier = known.current()
-    depth = 1
+    links = pairs.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select(
+        F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
+    )
+    known, _ = materialize(links.distinct())
+    before = known.agg(F.count(F.lit(1)), F.sum("depth")).first()
+    rounds = 0
     while True:
-        if max_rounds is not None and depth >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"ancestor closure did not finish within {max_rounds} rounds")
-        step = (
-            frontier.select("person", F.col("ancestor").alias("child"))
-            .join(links, "child")
-            .select("person", F.col("parent").alias("ancestor"))
-            .distinct()
-        )
-        new = step.join(known.current(), ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth + 1))
-        frontier, n = known.add(new)
-        if n == 0:
-            return known.finish()
-        depth += 1
+        left = known.select("person", F.col("ancestor").alias("mid"), F.col("depth").alias("d1"))
+        right = known.select(F.col("person").alias("mid"), "ancestor", F.col("depth").alias("d2"))
+        longer = left.join(right, "mid").select("person", "ancestor", (F.col("d1") + F.col("d2")).alias("depth"))
+        merged = known.unionByName(longer).groupBy("person", "ancestor").agg(F.min("depth").alias("depth"))
+        known, _ = materialize(merged)
+        after = known.agg(F.count(F.lit(1)), F.sum("depth")).first()
+        rounds += 1
+        if tuple(after) == tuple(before):
+            return known
+        before = after
