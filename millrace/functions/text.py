@@ -35,5 +35,5 @@ def java_split(c, delim: str) -> Column:
 
 
 def split_fields(c, delim: str) -> Column:
-    """Split keeping every field, trailing empty ones included (Hive-style rows)."""
+    """Split keeping every field, trailing empty ones included (as delimited-text tables read rows)."""
     return F.split(_col(c), _regex_literal(delim), -1)

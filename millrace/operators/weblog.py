@@ -1,7 +1,7 @@
 """Web access-log KPIs over parsed rows (see ``millrace.sources.access_log``).
 
 Every function takes the parsed DataFrame, so one parse can feed several
-reports. The reference KPIs count *valid* rows: 12 or more tokens and a
+reports. The core KPIs count *valid* rows: 12 or more tokens and a
 numeric status below 400. Page KPIs keep only the tracked pages.
 """
 

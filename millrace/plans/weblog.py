@@ -1,4 +1,4 @@
-"""Web access-log reports: the reference KPI jobs and related traffic views."""
+"""Web access-log reports: the core traffic KPIs and related views."""
 
 from __future__ import annotations
 

@@ -96,7 +96,7 @@ def parse_family(lines: DataFrame, header: str = "child") -> DataFrame:
 
 
 def parse_userinfo(lines: DataFrame) -> DataFrame:
-    """``key int, value string`` rows, Hive-style: every field kept, bad keys NULL."""
+    """``key int, value string`` rows as a delimited-text table reads them: every field kept, bad keys NULL."""
     f = lines.select(split_fields(F.col("line"), "\t").alias("_f"))
     key = F.get("_f", 0)
     return f.select(
