@@ -16,11 +16,13 @@ from millrace.plans.weblog import parsed_access_log
 
 
 def approx_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct client addresses per tracked page by HyperLogLog (small pages exact)."""
     rows = weblog.tracked_pages(parsed_access_log(spark, root, keep=()))
     return ops.approx_distinct(rows, ["request"], "remote_addr", "unique_ips")
 
 
 def approx_daily_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per day by HyperLogLog, with exact requests."""
     rows = weblog.timed_requests(parsed_access_log(spark, root, keep=()))
     out = ops.approx_distinct(rows, ["day"], "remote_addr", "unique_ips", extra=[F.count(F.lit(1)).alias("pv")])
     return out.select("day", "unique_ips", "pv")
@@ -35,29 +37,35 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_subscriber_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscribers per site type by HyperLogLog, with exact records."""
     rows = usage_records(spark, root).where(F.col("well_formed"))
     out = ops.approx_distinct(rows, ["site_type"], "msisdn", "subscribers", extra=[F.count(F.lit(1)).alias("records")])
     return out.select("site_type", "subscribers", "records")
 
 
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Paths holding at least 1% of valid requests, found in bounded memory, with exact counts."""
     rows = weblog.valid_requests(parsed_access_log(spark, root, keep=()))
     return ops.heavy_hitters(rows, "request", support=0.01, k=1000)
 
 
 def hourly_views_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line through the hourly request counts."""
     return analytics.hourly_trend(weblog.hourly_views(parsed_access_log(spark, root, keep=())))
 
 
 def traffic_anomaly_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours more than three deviations from their hour-of-day norm."""
     return analytics.anomaly_hours(weblog.hourly_views(parsed_access_log(spark, root, keep=())))
 
 
 def subscriber_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers in four usage segments by k-means on their log-scaled totals."""
     return analytics.subscriber_segments(relational.traffic_totals(usage_records(spark, root)))
 
 
 def crawler_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Client addresses scored by how automated their traffic looks."""
     return analytics.crawler_scores(parsed_access_log(spark, root, keep=()))
 
 

@@ -14,20 +14,24 @@ GRAPH_TABLE = "graph_lines"
 
 
 def graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The ``(vertices, edges)`` parsed from the adjacency lines."""
     return parse_graph(read_line_table(spark, table_path(root, GRAPH_TABLE)))
 
 
 def graph_relax_round(spark: SparkSession, root: str) -> DataFrame:
+    """One relaxation round from the given graph state: ``id, distance, state``."""
     vertices, edges = graph(spark, root)
     return ops.relax_round(vertices, edges)
 
 
 def frontier_size(spark: SparkSession, root: str) -> DataFrame:
+    """Number of frontier vertices (0 means converged)."""
     vertices, _ = graph(spark, root)
     return ops.frontier_size(vertices)
 
 
 def shortest_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Shortest distance from the frontier vertices to every vertex."""
     vertices, edges = graph(spark, root)
     return ops.shortest_paths(vertices, edges)
 
@@ -40,16 +44,19 @@ def graph_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_degree_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Out-degree and in-degree of every vertex."""
     vertices, edges = graph(spark, root)
     return ops.degree_stats(vertices, edges)
 
 
 def hop_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest edges from any frontier vertex to every vertex."""
     vertices, edges = graph(spark, root)
     return ops.hop_distances(vertices, edges)
 
 
 def reachable_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Vertices reachable from each frontier vertex and the farthest hop count."""
     vertices, edges = graph(spark, root)
     return ops.reachable_counts(vertices, edges)
 

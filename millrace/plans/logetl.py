@@ -17,6 +17,7 @@ USER_DDL = "key INT, value STRING"
 
 
 def daemon_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The daemon log line table of a data folder."""
     return read_line_table(spark, table_path(root, "daemon_log"))
 
 
@@ -39,22 +40,27 @@ def warn_log_export(spark: SparkSession, root: str, table: str = LOG_TABLE) -> D
 
 
 def warn_counts_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """WARN events per logging class."""
     return ops.counts_by_class(ops.logs_at_level(parse_daemon_log(daemon_lines(spark, root)), "WARN"))
 
 
 def log_level_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour and level over rows with a real time."""
     return ops.level_hourly_counts(parse_daemon_log(daemon_lines(spark, root)))
 
 
 def daemon_log_records(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-line events: each event line with its continuation lines."""
     return ops.event_records(daemon_lines(spark, root)).drop("first_extra")
 
 
 def exception_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per exception type and level, read from their traces."""
     return ops.exception_counts(ops.event_records(daemon_lines(spark, root)))
 
 
 def error_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which one class logged more than five ERROR or FATAL events."""
     return ops.error_bursts(parse_daemon_log(daemon_lines(spark, root)))
 
 

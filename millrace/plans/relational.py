@@ -18,102 +18,127 @@ def _lines(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scores(spark, root):
+    """Parsed ``name, score`` rows."""
     return records.parse_scores(_lines(spark, root, "score_lines"))
 
 
 def numbers(spark, root):
+    """Parsed ``value`` rows, one 32-bit integer per line."""
     return records.parse_numbers(_lines(spark, root, "number_lines"))
 
 
 def pairs(spark, root):
+    """Parsed ``first, second`` 64-bit pairs."""
     return records.parse_pairs(_lines(spark, root, "pair_lines"))
 
 
 def usage_records(spark, root):
+    """Parsed usage records with their well-formed flag."""
     return records.parse_traffic(_lines(spark, root, "traffic_records"))
 
 
 def factory_relations(spark, root):
+    """The ``(factories, addresses)`` separated from the mixed input."""
     return records.split_relations(_lines(spark, root, "factory_lines"))
 
 
 def family(spark, root):
+    """Parsed ``child, parent`` rows."""
     return records.parse_family(_lines(spark, root, "family_lines"))
 
 
 def average_score(spark: SparkSession, root: str) -> DataFrame:
+    """Integer mean score per name, truncated toward zero."""
     return ops.average_score(scores(spark, root))
 
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, minimum, maximum and exact mean score per name."""
     return ops.score_summary(scores(spark, root))
 
 
 def ranked_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Every number numbered 1..n in ascending order: ``position, value``."""
     return num.ranked_sort(numbers(spark, root))
 
 
 def value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank quartiles (q = 0, .25, .5, .75, 1)."""
     return num.exact_quantiles(numbers(spark, root))
 
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch quartiles with exact minimum and maximum, no sort."""
     return num.approx_quantiles(numbers(spark, root))
 
 
 def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair in ascending order of ``first``."""
     return ops.sort_by_key(pairs(spark, root))
 
 
 def secondary_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pairs in ascending order of ``first`` then ``second``."""
     return ops.secondary_sort(pairs(spark, root))
 
 
 def group_min(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest ``second`` for each ``first``."""
     return ops.group_min(pairs(spark, root))
 
 
 def traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Four traffic sums per subscriber with the output route."""
     return ops.traffic_totals(usage_records(spark, root))
 
 
 def subscriber_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Records and bytes per subscriber and UTC day."""
     return ops.subscriber_daily_traffic(usage_records(spark, root))
 
 
 def top_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten subscribers with the most bytes."""
     return ops.top_subscribers(usage_records(spark, root))
 
 
 def subscriber_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's UTC hour of day with the most bytes."""
     return ops.subscriber_peak_hours(usage_records(spark, root))
 
 
 def site_type_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Records, bytes and distinct subscribers per site type."""
     return ops.site_type_traffic(usage_records(spark, root))
 
 
 def factory_address_join(spark: SparkSession, root: str) -> DataFrame:
+    """Factories joined to address names from the mixed input."""
     return ops.join_tables(*factory_relations(spark, root))
 
 
 def unmatched_factories(spark: SparkSession, root: str) -> DataFrame:
+    """Factory rows whose address id matches no address."""
     return ops.unmatched_factories(*factory_relations(spark, root))
 
 
 def factories_per_address(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct names and factory count of every known address."""
     return ops.factories_per_address(*factory_relations(spark, root))
 
 
 def grandparents(spark: SparkSession, root: str) -> DataFrame:
+    """Grandchild and grandparent pairs, one row per path."""
     return ops.grandparents(family(spark, root))
 
 
 def children_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct children and rows per parent."""
     return ops.children_counts(family(spark, root))
 
 
 def ancestors(spark: SparkSession, root: str) -> DataFrame:
+    """Every ancestor of every person with the fewest generations between them."""
     return ops.ancestors(family(spark, root))
 
 

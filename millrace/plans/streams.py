@@ -26,30 +26,37 @@ def _run(spark: SparkSession, name: str, start, root: str, table: str) -> str:
 
 
 def stream_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request counts kept by a streaming job over arriving log files."""
     return jobs.hourly_views_result(spark, _run(spark, "stream_hourly_views", jobs.start_hourly_views, root, "access_log"))
 
 
 def stream_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked-page views kept by a streaming job over arriving log files."""
     return jobs.page_views_result(spark, _run(spark, "stream_page_views", jobs.start_page_views, root, "access_log"))
 
 
 def stream_daily_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Exact daily visitors kept by a streaming job over arriving log files."""
     return jobs.daily_unique_ips_result(spark, _run(spark, "stream_daily_unique_ips", jobs.start_daily_unique_ips, root, "access_log"))
 
 
 def stream_access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed log table merged by (file, offset) by a streaming job."""
     return jobs.ingest_result(spark, _run(spark, "stream_access_log_ingest", jobs.start_access_log_ingest, root, "access_log"))
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts kept by a streaming job over arriving token files."""
     return jobs.word_count_result(spark, _run(spark, "stream_word_count", jobs.start_word_count, root, "token_files"))
 
 
 def stream_warn_export(spark: SparkSession, root: str) -> DataFrame:
+    """WARN rows exported once each by a streaming job over arriving daemon logs."""
     return jobs.warn_export_result(spark, _run(spark, "stream_warn_export", jobs.start_warn_export, root, "daemon_log"))
 
 
 def stream_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-subscriber totals kept by a streaming job over arriving usage files."""
     return jobs.traffic_totals_result(spark, _run(spark, "stream_traffic_totals", jobs.start_traffic_totals, root, "traffic_records"))
 
 

@@ -12,47 +12,58 @@ TOKEN_TABLE = "token_files"
 
 
 def token_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The token-file line table of a data folder."""
     return read_line_table(spark, table_path(root, TOKEN_TABLE))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every tab-separated token: ``word, n``."""
     return ops.word_count(token_lines(spark, root))
 
 
 def watch_word_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines containing each watch word (``Hello``, ``hello``), zero included."""
     return ops.watch_word_lines(token_lines(spark, root))
 
 
 def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct whole lines across all token files."""
     return ops.dedup_lines(token_lines(spark, root))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each token in each document: ``word, doc, tf``."""
     return ops.term_frequency(token_lines(spark, root))
 
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:
+    """Posting string per token, documents in binary order: ``word, postings``."""
     return ops.inverted_index(ops.term_frequency(token_lines(spark, root)))
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Documents containing each token and its total count."""
     return ops.document_frequency(ops.term_frequency(token_lines(spark, root)))
 
 
 def top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent tokens."""
     return ops.top_words(token_lines(spark, root))
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of each token in each document (natural logarithm)."""
     lines = token_lines(spark, root)
     return ops.tf_idf(ops.term_frequency(lines), ops.count_documents(lines))
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, tokens and distinct tokens of each document."""
     return ops.document_token_counts(token_lines(spark, root))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose whole content equals another document's."""
     return ops.duplicate_documents(token_lines(spark, root))
 
 

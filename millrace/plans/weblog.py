@@ -26,78 +26,97 @@ def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views per tracked page over valid requests: ``request, pv``."""
     return ops.page_views(parsed_access_log(spark, root, keep=()))
 
 
 def unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct client addresses per tracked page: ``request, unique_ips``."""
     return ops.unique_ips(parsed_access_log(spark, root, keep=()))
 
 
 def hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests per wall-clock hour ``yyyyMMddHH``: ``hour, pv``."""
     return ops.hourly_views(parsed_access_log(spark, root, keep=()))
 
 
 def browser_views(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests per two-token user-agent prefix: ``http_user_agent, pv``."""
     return ops.browser_views(parsed_access_log(spark, root, keep=()))
 
 
 def referrer_views(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests per referring domain: ``domain, pv``."""
     return ops.referrer_views(parsed_access_log(spark, root, keep=()))
 
 
 def weblog_kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    """All five KPIs from one scan of the log: ``kpi, name, value``."""
     return ops.kpi_report(parsed_access_log(spark, root, keep=()))
 
 
 def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected log lines with the reason (short, bad_status, http_error)."""
     return ops.quarantine(parsed_access_log(spark, root, keep=("file", "offset", "line")))
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per numeric status, valid or not: ``status, n``."""
     return ops.status_counts(parsed_access_log(spark, root, keep=()))
 
 
 def error_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests (status 400 or more) per path and status."""
     return ops.error_pages(parsed_access_log(spark, root, keep=()))
 
 
 def page_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views per tracked page and hour."""
     return ops.page_hourly_views(parsed_access_log(spark, root, keep=()))
 
 
 def page_hourly_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct client addresses per tracked page and hour."""
     return ops.page_hourly_unique_ips(parsed_access_log(spark, root, keep=()))
 
 
 def hourly_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct client addresses per hour over all pages."""
     return ops.hourly_unique_ips(parsed_access_log(spark, root, keep=()))
 
 
 def daily_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct client addresses and requests per day."""
     return ops.daily_unique_ips(parsed_access_log(spark, root, keep=()))
 
 
 def top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most requested paths among valid requests."""
     return ops.top_pages(parsed_access_log(spark, root, keep=()))
 
 
 def top_client_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest client addresses with their distinct pages."""
     return ops.top_client_addresses(parsed_access_log(spark, root, keep=()))
 
 
 def bytes_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes sent per path among valid requests."""
     return ops.bytes_per_page(parsed_access_log(spark, root, keep=()))
 
 
 def referrer_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views of each tracked page per referring domain."""
     return ops.referrer_page_views(parsed_access_log(spark, root, keep=()))
 
 
 def browser_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour and user-agent prefix."""
     return ops.browser_hourly_views(parsed_access_log(spark, root, keep=()))
 
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per client address, split at more than 30 idle minutes."""
     return ops.visitor_sessions(parsed_access_log(spark, root, keep=()))
 
 
