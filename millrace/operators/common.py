@@ -67,3 +67,41 @@ class GrowingSet:
     def finish(self) -> DataFrame:
         """The whole set as one DataFrame (the union of its pieces)."""
         return self.current()
+
+
+WORK_DATABASE = "millrace_work"
+
+
+def save_bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
+    """Write ``df`` as a table bucketed and sorted by ``key`` in the shared folder; read it back.
+
+    Joins and groupings on ``key`` against another table with the same
+    number of buckets then need no shuffle of either side, which is what an
+    iterative job joining the same large tables every round wants. The
+    written table also ends lineage. ``df`` should already be hash
+    partitioned on ``key`` into ``buckets`` partitions, so that each task
+    writes one file. Tables are registered in a work database located in the
+    checkpoint folder; returns the DataFrame and the table name, which
+    ``drop_work_table`` unregisters (the files stay, like checkpoint files).
+    """
+    import uuid
+
+    from millrace.session import checkpoint_root, work_dir
+
+    spark = df.sparkSession
+    location = f"{checkpoint_root(spark)}/millrace/catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
+    name = f"{WORK_DATABASE}.t_{uuid.uuid4().hex}"
+    (
+        df.write.format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", work_dir(spark, "tables"))
+        .saveAsTable(name)
+    )
+    return spark.table(name), name
+
+
+def drop_work_table(spark, name: str) -> None:
+    """Unregister a table made by ``save_bucketed``; its files are left in place."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import GrowingSet, materialize
+from millrace.operators.common import GrowingSet, drop_work_table, save_bucketed
 from millrace.session import checkpoint_root
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
@@ -49,6 +49,33 @@ def relax_round(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def relax_known(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """``relax_round`` for a state that already has a row for every edge target.
+
+    Offers then only update existing rows, so a left outer join suffices; it
+    keeps the state's hash partitioning by ``id``, and with the edges hash
+    partitioned by ``src`` a round shuffles only the pre-aggregated offers.
+    """
+    offers = (
+        state.where((F.col("state") == FRONTIER) & F.col("distance").isNotNull())
+        .select(F.col("id").alias("src"), "distance")
+        .join(edges, "src")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.min(F.col("distance") + F.col("weight")).alias("best"))
+    )
+    joined = state.join(offers, "id", "left")
+    improved = F.col("best").isNotNull() & (F.col("distance").isNull() | (F.col("best") < F.col("distance")))
+    return joined.select(
+        "id",
+        F.when(improved, F.col("best")).otherwise(F.col("distance")).alias("distance"),
+        F.when(improved, F.lit(FRONTIER))
+        .when(F.col("state") == FRONTIER, F.lit(EXPANDED))
+        .otherwise(F.col("state"))
+        .cast("int")
+        .alias("state"),
+    )
+
+
 def frontier_size(vertices: DataFrame) -> DataFrame:
     """One row ``n``: vertices in the frontier (0 means converged)."""
     return vertices.agg(F.count_if(F.col("state") == FRONTIER).alias("n"))
@@ -72,30 +99,42 @@ def iterate_to_fixpoint(
 ) -> DataFrame:
     """Relax until the frontier is empty; return the final ``id, distance, state``.
 
+    ``vertices`` must include a row for every edge target (``with_edge_targets``).
+    The edges are written once as a table bucketed by ``src`` and every
+    round's state as a table bucketed by ``id`` (``save_bucketed``), so a
+    round joins and updates without shuffling either table: only the
+    pre-aggregated offers move. Each written round also ends lineage.
+
     ``max_rounds`` defaults to the vertex count plus one, the most a graph
     without negative cycles can need; passing it raises
     ``RoundLimitExceeded`` and returns nothing partial. ``on_round(i, state)``
     may persist each finished round and return the DataFrame to continue
-    from; by default each round is computed once and saved with a reliable
-    checkpoint (``materialize``).
+    from; by default each round is written as a bucketed table.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    edges = edges.repartition("src").checkpoint(eager=True)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges, edge_table = save_bucketed(edges.select("src", "dst", "weight").repartition(buckets, "src"), "src", buckets)
     in_frontier = F.col("state") == FRONTIER
-    state, frontier = materialize(vertices, in_frontier)
+    state, state_table = save_bucketed(vertices.select("id", "distance", "state").repartition(buckets, "id"), "id", buckets)
+    frontier = state.where(in_frontier).count()
     limit = max_rounds if max_rounds is not None else state.count() + 1
     done = start_round
-    while frontier > 0:
-        if done >= limit:
-            raise RoundLimitExceeded(f"frontier not empty after {limit} rounds")
-        nxt = relax_round(state, edges)
-        done += 1
-        if on_round:
-            state = on_round(done, nxt)
+    try:
+        while frontier > 0:
+            if done >= limit:
+                raise RoundLimitExceeded(f"frontier not empty after {limit} rounds")
+            nxt = relax_known(state, edges)
+            done += 1
+            if on_round:
+                state = on_round(done, nxt)
+            else:
+                previous = state_table
+                state, state_table = save_bucketed(nxt, "id", buckets)
+                drop_work_table(spark, previous)
             frontier = state.where(in_frontier).count()
-        else:
-            state, frontier = materialize(nxt, in_frontier)
+    finally:
+        drop_work_table(spark, edge_table)
     return state
 
 
