@@ -172,11 +172,13 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     A breadth-first search runs from every source at once over
     (source, vertex) pairs; each level keeps only pairs not seen before, so
-    the work is proportional to the pairs that are reachable.
+    the work is proportional to the pairs that are reachable. The links are
+    a table bucketed by source, so a level's join shuffles only the level.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    links = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links, links_table = save_bucketed(edges.select("src", "dst").distinct().repartition(buckets, "src"), "src", buckets)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
     seen = GrowingSet(sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops")))
     level = seen.current()
@@ -194,6 +196,7 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         hops += 1
     reached_all = seen.finish()
+    drop_work_table(spark, links_table)
     reached = reached_all.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
         F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops")
     )
