@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 
 class ChangelogTable:
-    """A keyed table kept as a log of per-batch updates.
+    """A keyed table kept as a log of per-batch updates plus snapshots.
 
     Each micro-batch writes the new values of the keys it changed into the
     partition ``batch=<id>`` with dynamic partition overwrite, so a replayed
-    batch replaces its own partition instead of adding to it. The current
-    table is the latest value of every key.
+    batch replaces its own partition instead of adding to it. Every
+    ``compact_every`` batches the current rows are written to
+    ``snapshot-<id>`` and then recorded in a small index; reads take the
+    latest recorded snapshot and only the log partitions after it, so read
+    cost stays bounded however long the stream runs. A failure between the
+    two writes leaves the previous snapshot in use, which is still correct.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], schema: str):
+    def __init__(self, path: str, keys: Sequence[str], schema: str, compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         (
@@ -31,23 +36,59 @@ class ChangelogTable:
             .partitionBy("batch")
             .parquet(f"{self.path}/log")
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
 
-    def _log(self, spark: SparkSession) -> DataFrame | None:
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
-            return spark.read.parquet(f"{self.path}/log")
+            return spark.read.parquet(path)
         except AnalysisException:
             return None
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
-        log = self._log(spark)
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        index = self._read(spark, f"{self.path}/snapshots")
+        if index is None:
+            return None
+        if upto is not None:
+            index = index.where(F.col("batch") <= upto)
+        return index.agg(F.max("batch")).first()[0]
+
+    def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         empty = spark.createDataFrame([], self.schema)
-        if log is None:
-            return empty
         values = [c for c in empty.columns if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        snap_id = self._latest_snapshot(spark, upto)
+        parts = []
+        if snap_id is not None:
+            snap = spark.read.parquet(f"{self.path}/snapshot-{snap_id}").select(*empty.columns)
+            parts.append(snap.withColumn("batch", F.lit(snap_id).cast("long")))
+        log = self._read(spark, f"{self.path}/log")
+        if log is not None:
+            if snap_id is not None:
+                log = log.where(F.col("batch") > snap_id)
+            if upto is not None:
+                log = log.where(F.col("batch") <= upto)
+            parts.append(log.select(*empty.columns, "batch"))
+        if not parts:
+            return empty
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest row of every key."""
+        return self._fold(spark)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the rows as of ``batch_id`` to a snapshot and record it."""
+        self._fold(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self.path}/snapshot-{batch_id}")
+        (
+            spark.createDataFrame([(batch_id, True)], "batch long, recorded boolean")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(f"{self.path}/snapshots")
+        )
+
 
 class BatchTable:
     """An append-only table written once per micro-batch (``batch=<id>`` partitions).

@@ -99,3 +99,15 @@ def test_batch_sinks_are_idempotent(spark, scratch_dir):
     rows.write_batch(one, 3)
     rows.write_batch(one, 3)
     assert rows.read(spark).count() == 2
+
+
+def test_changelog_compaction_keeps_latest_rows(spark, scratch_dir):
+    table = ChangelogTable(f"{scratch_dir}/cc", ["k"], "k string, v bigint", compact_every=2)
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for batch_id, rows in enumerate(updates):
+        table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+        if batch_id == 2:
+            table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+    assert table._latest_snapshot(spark) == 4
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(tuple(r) for r in table._fold(spark, upto=2).collect()) == [("a", 2), ("b", 1), ("c", 3)]
