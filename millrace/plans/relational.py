@@ -4,7 +4,6 @@ factories and family relations."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators import numbers as num
 from millrace.operators import relational as ops

@@ -1,5 +1,5 @@
 import heapq
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pytest
 
