@@ -90,6 +90,12 @@ def with_edge_targets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.select("id", "distance", "state").unionByName(missing)
 
 
+def bucket_count(spark, rows: int, rows_per_bucket: int = 1_000_000) -> int:
+    """Buckets for a table of ``rows`` rows: one per ``rows_per_bucket``, at most the shuffle partitions."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-rows // rows_per_bucket)))
+
+
 def iterate_to_fixpoint(
     vertices: DataFrame,
     edges: DataFrame,
@@ -103,7 +109,9 @@ def iterate_to_fixpoint(
     The edges are written once as a table bucketed by ``src`` and every
     round's state as a table bucketed by ``id`` (``save_bucketed``), so a
     round joins and updates without shuffling either table: only the
-    pre-aggregated offers move. Each written round also ends lineage.
+    pre-aggregated offers move. Each written round also ends lineage. The
+    bucket count grows with the vertex count (``bucket_count``), so small
+    graphs do not write hundreds of tiny files per round.
 
     ``max_rounds`` defaults to the vertex count plus one, the most a graph
     without negative cycles can need; passing it raises
@@ -113,12 +121,13 @@ def iterate_to_fixpoint(
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_vertices = vertices.count()
+    buckets = bucket_count(spark, n_vertices)
     edges, edge_table = save_bucketed(edges.select("src", "dst", "weight").repartition(buckets, "src"), "src", buckets)
     in_frontier = F.col("state") == FRONTIER
     state, state_table = save_bucketed(vertices.select("id", "distance", "state").repartition(buckets, "id"), "id", buckets)
     frontier = state.where(in_frontier).count()
-    limit = max_rounds if max_rounds is not None else state.count() + 1
+    limit = max_rounds if max_rounds is not None else n_vertices + 1
     done = start_round
     try:
         while frontier > 0:
@@ -177,8 +186,9 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links, links_table = save_bucketed(edges.select("src", "dst").distinct().repartition(buckets, "src"), "src", buckets)
+    links = edges.select("src", "dst").distinct()
+    buckets = bucket_count(spark, links.count())
+    links, links_table = save_bucketed(links.repartition(buckets, "src"), "src", buckets)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
     seen = GrowingSet(sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops")))
     level = seen.current()
