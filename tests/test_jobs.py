@@ -61,3 +61,44 @@ def test_long_chain_converges(spark):
     v, e = parse_graph(df)
     got = {r.id: r.distance for r in gops.shortest_paths(v, e).collect()}
     assert got == {i: i for i in range(n)}
+
+
+def write_text_folder(path, files):
+    import os
+
+    os.makedirs(path, exist_ok=True)
+    for name, lines in files.items():
+        with open(os.path.join(path, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+
+def test_log_load_and_user_reload_from_text_files(spark, scratch_dir):
+    from millrace.plans import logetl as lplans
+
+    # Made-up daemon log and user files for the test.
+    write_text_folder(
+        f"{scratch_dir}/logs",
+        {
+            "a.log": ["2024-01-01 10:00:00,123 WARN app.Disk: disk is nearly full", "Traceback"],
+            "b.log": ["2024-01-01 10:00:01,456 INFO app.Disk: all is well"],
+        },
+    )
+    loaded = lplans.run_log_load(spark, f"{scratch_dir}/logs", table="jobs_log")
+    assert loaded.count() == 3
+    assert sorted(r.rdate for r in spark.table("jobs_log").collect()) == ["2024-01-01", "2024-01-01", "Traceback"]
+    write_text_folder(f"{scratch_dir}/users", {"u.txt": ["1\tx", "k2\ty", "3"]})
+    assert lplans.run_user_reload(spark, f"{scratch_dir}/users", table="jobs_user") == 3
+    assert lplans.run_user_reload(spark, f"{scratch_dir}/users", table="jobs_user") == 3
+
+
+def test_quarantine_job_and_grandparent_header(spark, scratch_dir):
+    from millrace.plans import relational as rplans
+
+    src = f"{data_root('sf0.01')}/access_log.parquet"
+    wplans.run_quarantine(spark, src, f"{scratch_dir}/q")
+    written = spark.read.parquet(f"{scratch_dir}/q")
+    assert written.count() == wplans.access_log_quarantine(spark, data_root("sf0.01")).count() > 0
+    # Made-up family rows for the test.
+    write_text_folder(f"{scratch_dir}/fam", {"family.txt": ["child\tparent", "a\tp", "p\tg"]})
+    rplans.run_grandparents(spark, f"{scratch_dir}/fam", f"{scratch_dir}/gp", fmt="text")
+    assert sorted(text_lines(spark, f"{scratch_dir}/gp")) == ["a\tg", "grandchild\tgrandparent"]
