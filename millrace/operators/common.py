@@ -72,7 +72,7 @@ class GrowingSet:
 WORK_DATABASE = "millrace_work"
 
 
-def save_bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
+def save_bucketed(df: DataFrame, key: str | list[str], buckets: int) -> tuple[DataFrame, str]:
     """Write ``df`` as a table bucketed and sorted by ``key`` in the shared folder; read it back.
 
     Joins and groupings on ``key`` against another table with the same
@@ -92,10 +92,11 @@ def save_bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str
     location = f"{checkpoint_root(spark)}/millrace/catalog"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
     name = f"{WORK_DATABASE}.t_{uuid.uuid4().hex}"
+    keys = [key] if isinstance(key, str) else list(key)
     (
         df.write.format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
         .option("path", work_dir(spark, "tables"))
         .saveAsTable(name)
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import GrowingSet, drop_work_table, save_bucketed
+from millrace.operators.common import drop_work_table, save_bucketed
 from millrace.session import checkpoint_root
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
@@ -176,22 +176,35 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, max_rounds: int | None
     return final.select("id", F.col("distance").alias("hops"))
 
 
-def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable_counts(vertices: DataFrame, edges: DataFrame, fan_in: int = 8) -> DataFrame:
     """Per frontier vertex: ``source, reachable, max_hops``.
 
     A breadth-first search runs from every source at once over
     (source, vertex) pairs; each level keeps only pairs not seen before, so
     the work is proportional to the pairs that are reachable. The links are
-    a table bucketed by source, so a level's join shuffles only the level.
+    a table bucketed by ``src`` and the pairs seen so far are tables
+    bucketed by (source, vertex): a level's join shuffles only the level,
+    and its anti-joins against the seen pairs shuffle only the new pairs.
+    Every ``fan_in`` levels the seen tables are merged into one.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     links = edges.select("src", "dst").distinct()
-    buckets = bucket_count(spark, links.count())
-    links, links_table = save_bucketed(links.repartition(buckets, "src"), "src", buckets)
+    n_links = links.count()
+    link_buckets = bucket_count(spark, n_links)
+    links, links_table = save_bucketed(links.repartition(link_buckets, "src"), "src", link_buckets)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
-    seen = GrowingSet(sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops")))
-    level = seen.current()
+    n_sources = sources.count()
+    pair_keys = ["source", "vertex"]
+    buckets = bucket_count(spark, max(n_links, 1) * max(n_sources, 1))
+
+    def save_pairs(df: DataFrame) -> tuple[DataFrame, str]:
+        return save_bucketed(df.repartition(buckets, *pair_keys), pair_keys, buckets)
+
+    start = sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops"))
+    first, first_table = save_pairs(start)
+    pieces, tables, retired = [first], [first_table], []
+    level = first
     hops = 0
     while True:
         step = (
@@ -199,15 +212,30 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .join(links, "src")
             .select("source", F.col("dst").alias("vertex"))
             .distinct()
+            .repartition(buckets, *pair_keys)
         )
-        new = step.join(seen.current(), ["source", "vertex"], "left_anti").withColumn("hops", F.lit(hops + 1).cast("bigint"))
-        level, n = seen.add(new)
-        if n == 0:
+        for piece in pieces:
+            step = step.join(piece.select(*pair_keys), pair_keys, "left_anti")
+        level, level_table = save_pairs(step.withColumn("hops", F.lit(hops + 1).cast("bigint")))
+        if level.isEmpty():
+            drop_work_table(spark, level_table)
             break
+        pieces.append(level)
+        tables.append(level_table)
         hops += 1
-    reached_all = seen.finish()
-    drop_work_table(spark, links_table)
-    reached = reached_all.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
+        if len(pieces) > fan_in:
+            merged = pieces[0]
+            for piece in pieces[1:]:
+                merged = merged.unionByName(piece)
+            merged_df, merged_table = save_pairs(merged)
+            retired.extend(tables)
+            pieces, tables = [merged_df], [merged_table]
+    seen = pieces[0]
+    for piece in pieces[1:]:
+        seen = seen.unionByName(piece)
+    for name in [*retired, links_table]:
+        drop_work_table(spark, name)
+    reached = seen.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
         F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops")
     )
     return sources.join(reached, "source", "left").select(

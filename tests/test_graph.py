@@ -118,3 +118,46 @@ def test_job_resumes_from_written_rounds(spark, scratch_dir):
     assert final == {1: 0, 2: 2, 3: 1, 4: 3, 5: None}
     lines = sorted(r.value for r in spark.read.text(f"{scratch_dir}/out").collect())
     assert "4\t3|2|" in lines and "5\tMAX|0|" in lines
+
+
+def reach_brute_force(texts):
+    """Per frontier vertex: distinct reachable vertices (not itself) and the farthest BFS level."""
+    adj, sources = defaultdict(set), []
+    for t in texts:
+        vid, rest = t.split("\t", 1)
+        d, s, edges = rest.split("|", 2)
+        toks = [x for x in edges.split(",") if x]
+        for i in range(0, len(toks) - 1, 2):
+            adj[int(vid)].add(int(toks[i]))
+        if s == "1":
+            sources.append(int(vid))
+    out = {}
+    for src in sources:
+        dist, frontier = {src: 0}, [src]
+        while frontier:
+            nxt = []
+            for v in frontier:
+                for u in adj[v]:
+                    if u not in dist:
+                        dist[u] = dist[v] + 1
+                        nxt.append(u)
+            frontier = nxt
+        others = [h for v, h in dist.items() if v != src]
+        out[src] = (len(others), max(others, default=0))
+    return out
+
+
+def test_reachable_counts_match_bfs_on_test_graph(spark):
+    root = data_root("sf0.01")
+    texts = [r.line for r in spark.read.parquet(f"{root}/graph_lines.parquet").collect()]
+    got = {r.source: (r.reachable, r.max_hops) for r in plans.reachable_counts(spark, root).collect()}
+    assert got == reach_brute_force(texts)
+
+
+def test_reachable_counts_merge_seen_tables(spark):
+    # Made-up chain long enough to merge the seen tables several times.
+    n = 12
+    texts = [f"{i}\t{'0|1|' if i in (0, 5) else 'MAX|0|'}{i + 1},1," for i in range(n)] + [f"{n}\tMAX|0|"]
+    v, e = parse_graph(lines_df(spark, texts))
+    got = sorted(tuple(r) for r in ops.reachable_counts(v, e, fan_in=2).collect())
+    assert got == [(0, n, n), (5, n - 5, n - 5)]
