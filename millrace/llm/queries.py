@@ -10,6 +10,7 @@ from millrace.llm.decontaminate import benchmark_leaks
 from millrace.llm.license_scan import NOTICES, scan_licenses
 from millrace.llm.line_dedup import drop_repeated_lines
 from millrace.llm.mixing import mix_sources
+from millrace.llm.passage_dedup import remove_repeated_passages
 from millrace.llm.quality import passes, quality_ledger
 from millrace.llm.secret_scan import scan_secrets
 from millrace.llm.simhash import near_duplicates
@@ -99,3 +100,9 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation turn with its recovered role, rendered for training."""
     turns = _table(spark, folder, "conversations")
     return recover_roles(turns, fit_roles(turns))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in every document once passages of earlier documents are gone: counts and a digest."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

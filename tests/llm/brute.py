@@ -92,3 +92,23 @@ def near_groups(docs: list[tuple[int, str | None]], max_bits: int = 3) -> list[t
             low, high = sorted((root(a), root(b)))
             group[high] = low
     return sorted((doc, f"{value:016x}", root(doc)) for doc, value in prints.items())
+
+
+def passage_dedup(docs: list[tuple[int, str | None]], length: int = 50) -> list[tuple]:
+    first = {}
+    for doc, text in docs:
+        data = (text or "").encode()
+        for i in range(len(data) - length + 1):
+            passage = data[i : i + length]
+            first[passage] = min(doc, first.get(passage, doc))
+    out = []
+    for doc, text in docs:
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            if first[data[i : i + length]] < doc:
+                gone[i : i + length] = b"\1" * length
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        spans = len(re.findall(b"\1+", bytes(gone)))
+        out.append((doc, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+    return sorted(out)
