@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 #: Bytes hashed to choose the anchor of a passage.
 GRAM = 16
-#: Bytes of text that one task handles together, on average.
-GROUP_BYTES = 16 << 20
+#: Bytes of text that one task handles together, on average; executors with more memory can take more.
+GROUP_BYTES = 8 << 20
 #: Window starts examined at once; their number fits the low bits of a rank.
 CHUNK = 1 << 20
 NO_DOC = np.iinfo(np.int64).max
@@ -160,7 +160,7 @@ def _table(rows: list[tuple]) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 50, group_bytes: int = GROUP_BYTES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Texts without the passages that a document with a smaller id holds.
 
@@ -183,7 +183,7 @@ def remove_repeated_passages(
         F.coalesce(F.col(id_col), F.lit(int(NO_DOC) - 1)).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(n_bytes // GROUP_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = max(n_bytes // group_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     grouped = texts.withColumn("grp", F.pmod(F.xxhash64("id"), F.lit(n))).repartition(n, "grp")
 
     def report(docs: pa.Table) -> pa.Table:
@@ -229,13 +229,16 @@ def remove_repeated_passages(
         for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
             if len(part):
                 rows.append((int(buckets[part[0]]), docs["grp"][0].as_py(), part.astype(np.int32).tobytes(),
-                             group.rows[part].tobytes(), group.first_doc[part].tobytes()))
+                             pa.compress(group.rows[part].tobytes(), "zstd", asbytes=True), group.first_doc[part].tobytes()))
         return _table(rows)
 
     def judge(pieces: pa.Table) -> pa.Table:
         """Ranges of columns in which passages of a group's pieces belong to earlier documents."""
         numbers = [np.frombuffer(part, np.int32) for part in pieces["hashes"].to_pylist()]
-        rows = np.frombuffer(b"".join(pieces["rows"].to_pylist()), np.uint8).reshape(-1, anchors.columns + 2)
+        width = anchors.columns + 2
+        packed = zip(pieces["rows"].to_pylist(), numbers)
+        rows = b"".join([pa.decompress(part, len(n) * width, "zstd", asbytes=True) for part, n in packed])
+        rows = np.frombuffer(rows, np.uint8).reshape(-1, width)
         docs = np.frombuffer(b"".join(pieces["docs"].to_pylist()), np.int64)
         owner = np.repeat(np.arange(len(numbers)), [len(part) for part in numbers])
         since, found = np.full(len(rows), -1), [np.zeros((0, 3), np.int64)]
@@ -253,7 +256,7 @@ def remove_repeated_passages(
                 answers.append((0, group, None, mine.tobytes(), None))
         return _table(answers)
 
-    result = f"id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    result = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of a group without repeated passages."""
