@@ -55,7 +55,9 @@ class Anchors:
             change = np.flatnonzero(least[1:] != least[:-1]) + 1
             first, after = np.r_[0, change], np.r_[change, len(least)]
             anchor = (least[first] & np.uint64(2 * CHUNK - 1)).astype(np.int64)
-            found.append(np.c_[gram[anchor].view(np.int64), first + base, after + base, anchor + base])
+            # The smallest hashes crowd together; another product spreads them over all buckets.
+            spread = gram[anchor] * np.uint64(0x9E3779B97F4A7C15)
+            found.append(np.c_[spread.view(np.int64), first + base, after + base, anchor + base])
         return np.concatenate(found)
 
     def layout(self, text: bytes, pieces: np.ndarray) -> np.ndarray:
