@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^-?[0-9]+$"
-PLUS_MINUS_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+PLUS_MINUS_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -6,14 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _digits(ts, length: int) -> Column:
+    """Digits of the first characters of a time as written, so no zone conversion takes part."""
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    return F.translate(F.substring(text, 1, length), "- ", "")
+
+
 def hour_bucket(ts) -> Column:
     """``yyyyMMddHH`` of a timestamp, e.g. ``2026040615``."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyyMMddHH")
+    return _digits(ts, 13)
 
 
 def day_bucket(ts) -> Column:
     """``yyyyMMdd`` of a timestamp."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyyMMdd")
+    return _digits(ts, 10)
 
 
 def parse_wall_clock(text, fmt: str) -> Column:

@@ -7,39 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RSD = 0.01
-EXACT_BELOW = 2000
-
-
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    name: str,
-    rsd: float = DEFAULT_RSD,
-    exact_below: int = EXACT_BELOW,
-    extra: Sequence = (),
-) -> DataFrame:
-    """Distinct ``col`` per ``keys`` by HyperLogLog++, exact for small groups.
-
-    One pass estimates every group (a fixed-size sketch per group, merged
-    map-side). Groups whose estimate is below ``exact_below`` are counted
-    exactly in a second pass that reads only their rows, so small groups
-    carry no estimation error while large ones never hold an exact set.
-    ``extra`` are further aggregate expressions for the first pass.
+#: Base-2 logarithm of the hashes a sketch keeps; smaller groups are counted exactly.
+SKETCH_SIZE = 14
+
+
+def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str, extra: Sequence = ()) -> DataFrame:
+    """Distinct ``col`` per ``keys`` in one pass, by a theta sketch per group.
+
+    Sketches have a fixed size and merge map-side. Groups of up to about
+    16,000 values are exact, larger ones off by about one percent. ``extra``
+    are further aggregate expressions for the same pass.
     """
-    keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"), *extra)
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys, col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*keys)
-        .agg(F.count(col).alias("_exact"))
-    )
-    out = est.join(exact, keys, "left").withColumn(name, F.coalesce("_exact", "_est").cast("bigint"))
-    return out.drop("_est", "_exact")
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(col, SKETCH_SIZE)).cast("bigint")
+    return df.groupBy(*keys).agg(estimate.alias(name), *extra)
 
 
 def heavy_hitter_candidates(df: DataFrame, col: str, k: int) -> DataFrame:

@@ -38,37 +38,6 @@ def materialize(df: DataFrame, count_where: Column | None = None) -> tuple[DataF
     return saved, n
 
 
-class GrowingSet:
-    """A set that grows by one delta per round, kept as checkpointed pieces.
-
-    Each delta is materialised once; every ``fan_in`` pieces are merged into
-    one, so reading the whole set never opens an unbounded union.
-    """
-
-    def __init__(self, first: DataFrame, fan_in: int = 8):
-        self.fan_in = fan_in
-        self._pieces = [materialize(first)[0]]
-
-    def current(self) -> DataFrame:
-        out = self._pieces[0]
-        for piece in self._pieces[1:]:
-            out = out.unionByName(piece)
-        return out
-
-    def add(self, delta: DataFrame) -> tuple[DataFrame, int]:
-        """Materialise and add ``delta``; return it and its row count."""
-        kept, n = materialize(delta)
-        if n:
-            self._pieces.append(kept)
-            if len(self._pieces) > self.fan_in:
-                self._pieces = [materialize(self.current())[0]]
-        return kept, n
-
-    def finish(self) -> DataFrame:
-        """The whole set as one DataFrame (the union of its pieces)."""
-        return self.current()
-
-
 WORK_DATABASE = "millrace_work"
 
 
@@ -82,11 +51,11 @@ def save_bucketed(df: DataFrame, key: str | list[str], buckets: int) -> tuple[Da
     partitioned on ``key`` into ``buckets`` partitions, so that each task
     writes one file. Tables are registered in a work database located in the
     checkpoint folder; returns the DataFrame and the table name, which
-    ``drop_work_table`` unregisters (the files stay, like checkpoint files).
+    ``drop_work_table`` deletes with its files.
     """
     import uuid
 
-    from millrace.session import checkpoint_root, work_dir
+    from millrace.session import checkpoint_root
 
     spark = df.sparkSession
     location = f"{checkpoint_root(spark)}/millrace/catalog"
@@ -97,12 +66,11 @@ def save_bucketed(df: DataFrame, key: str | list[str], buckets: int) -> tuple[Da
         df.write.format("parquet")
         .bucketBy(buckets, *keys)
         .sortBy(*keys)
-        .option("path", work_dir(spark, "tables"))
         .saveAsTable(name)
     )
     return spark.table(name), name
 
 
 def drop_work_table(spark, name: str) -> None:
-    """Unregister a table made by ``save_bucketed``; its files are left in place."""
+    """Delete a table made by ``save_bucketed`` with its files."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

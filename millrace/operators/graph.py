@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import drop_work_table, save_bucketed
-from millrace.session import checkpoint_root
+from millrace.operators.common import drop_work_table, materialize, save_bucketed
+from millrace.operators.ranking import value_positions
+from millrace.session import checkpoint_root, work_dir
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
 
@@ -90,18 +91,13 @@ def with_edge_targets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.select("id", "distance", "state").unionByName(missing)
 
 
-def bucket_count(spark, rows: int, rows_per_bucket: int = 1_000_000) -> int:
-    """Buckets for a table of ``rows`` rows: one per ``rows_per_bucket``, at most the shuffle partitions."""
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-rows // rows_per_bucket)))
-
-
 def iterate_to_fixpoint(
     vertices: DataFrame,
     edges: DataFrame,
     max_rounds: int | None = None,
     on_round=None,
     start_round: int = 0,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Relax until the frontier is empty; return the final ``id, distance, state``.
 
@@ -110,8 +106,8 @@ def iterate_to_fixpoint(
     round's state as a table bucketed by ``id`` (``save_bucketed``), so a
     round joins and updates without shuffling either table: only the
     pre-aggregated offers move. Each written round also ends lineage. The
-    bucket count grows with the vertex count (``bucket_count``), so small
-    graphs do not write hundreds of tiny files per round.
+    tables have ``buckets`` buckets, by default as many as the session has
+    shuffle partitions, so every round spreads over the cluster.
 
     ``max_rounds`` defaults to the vertex count plus one, the most a graph
     without negative cycles can need; passing it raises
@@ -122,7 +118,7 @@ def iterate_to_fixpoint(
     spark = vertices.sparkSession
     checkpoint_root(spark)
     n_vertices = vertices.count()
-    buckets = bucket_count(spark, n_vertices)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges, edge_table = save_bucketed(edges.select("src", "dst", "weight").repartition(buckets, "src"), "src", buckets)
     in_frontier = F.col("state") == FRONTIER
     state, state_table = save_bucketed(vertices.select("id", "distance", "state").repartition(buckets, "id"), "id", buckets)
@@ -176,72 +172,43 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, max_rounds: int | None
     return final.select("id", F.col("distance").alias("hops"))
 
 
-def reachable_counts(vertices: DataFrame, edges: DataFrame, fan_in: int = 8) -> DataFrame:
+def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per frontier vertex: ``source, reachable, max_hops``.
 
-    A breadth-first search runs from every source at once over
-    (source, vertex) pairs; each level keeps only pairs not seen before, so
-    the work is proportional to the pairs that are reachable. The links are
-    a table bucketed by ``src`` and the pairs seen so far are tables
-    bucketed by (source, vertex): a level's join shuffles only the level,
-    and its anti-joins against the seen pairs shuffle only the new pairs.
-    Every ``fan_in`` levels the seen tables are merged into one.
+    A breadth-first search runs from every source at once. Sources are numbered
+    and packed 64 to a bit mask, so a vertex holds one row per 64 sources that
+    reach it, and an edge passes all of them on together. Each round sends
+    only bits that are new to a vertex.
     """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
     links = edges.select("src", "dst").distinct()
-    n_links = links.count()
-    link_buckets = bucket_count(spark, n_links)
-    links, links_table = save_bucketed(links.repartition(link_buckets, "src"), "src", link_buckets)
     sources = vertices.where(F.col("state") == FRONTIER).select(F.col("id").alias("source")).distinct()
-    n_sources = sources.count()
-    pair_keys = ["source", "vertex"]
-    buckets = bucket_count(spark, max(n_links, 1) * max(n_sources, 1))
-
-    def save_pairs(df: DataFrame) -> tuple[DataFrame, str]:
-        return save_bucketed(df.repartition(buckets, *pair_keys), pair_keys, buckets)
-
-    start = sources.select("source", F.col("source").alias("vertex"), F.lit(0).cast("bigint").alias("hops"))
-    first, first_table = save_pairs(start)
-    pieces, tables, retired = [first], [first_table], []
-    level = first
-    hops = 0
+    places, _ = value_positions(sources, "source")
+    number = F.col("start") - 1
+    sources, _ = materialize(
+        places.select("source", F.floor(number / 64).alias("slot"), (number % 64).cast("int").alias("bit"))
+    )
+    bit = F.expr("shiftleft(1L, bit)")
+    seen = sources.select(F.col("source").alias("vertex"), "slot", bit.alias("mask"), bit.alias("fresh"))
+    levels, hops = work_dir(spark, "levels"), 0
     while True:
-        step = (
-            level.select("source", F.col("vertex").alias("src"))
-            .join(links, "src")
-            .select("source", F.col("dst").alias("vertex"))
-            .distinct()
-            .repartition(buckets, *pair_keys)
+        level = seen.where("fresh <> 0")
+        level.groupBy("slot").agg(F.bit_or("fresh").alias("fresh")).write.parquet(f"{levels}/hops={hops}")
+        sent = level.select(F.col("vertex").alias("src"), "slot", "fresh").join(links, "src")
+        sent = sent.groupBy(F.col("dst").alias("vertex"), "slot").agg(F.bit_or("fresh").alias("sent"))
+        merged = seen.select("vertex", "slot", "mask").join(sent, ["vertex", "slot"], "full_outer").fillna(0, ["mask", "sent"])
+        seen, n_fresh = materialize(
+            merged.selectExpr("vertex", "slot", "mask | sent AS mask", "sent & ~mask AS fresh"), F.col("fresh") != 0
         )
-        for piece in pieces:
-            step = step.join(piece.select(*pair_keys), pair_keys, "left_anti")
-        level, level_table = save_pairs(step.withColumn("hops", F.lit(hops + 1).cast("bigint")))
-        if level.isEmpty():
-            drop_work_table(spark, level_table)
+        if not n_fresh:
             break
-        pieces.append(level)
-        tables.append(level_table)
         hops += 1
-        if len(pieces) > fan_in:
-            merged = pieces[0]
-            for piece in pieces[1:]:
-                merged = merged.unionByName(piece)
-            merged_df, merged_table = save_pairs(merged)
-            retired.extend(tables)
-            pieces, tables = [merged_df], [merged_table]
-    seen = pieces[0]
-    for piece in pieces[1:]:
-        seen = seen.unionByName(piece)
-    for name in [*retired, links_table]:
-        drop_work_table(spark, name)
-    reached = seen.where(F.col("vertex") != F.col("source")).groupBy("source").agg(
-        F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops")
-    )
-    return sources.join(reached, "source", "left").select(
-        "source",
-        F.coalesce("reachable", F.lit(0)).cast("bigint").alias("reachable"),
-        F.coalesce("max_hops", F.lit(0)).cast("bigint").alias("max_hops"),
+    by_bit = [F.sum(F.getbit("mask", F.lit(i))).alias(f"n{i}") for i in range(64)]
+    counts = seen.groupBy("slot").agg(F.array(*by_bit).alias("counts"))
+    far = spark.read.parquet(levels).select("slot", "fresh", "hops").join(sources, "slot")
+    far = far.where(F.getbit("fresh", F.col("bit")) == 1).groupBy("source").agg(F.max("hops").cast("bigint").alias("max_hops"))
+    return sources.join(counts, "slot").join(far, "source").select(
+        "source", (F.get("counts", F.col("bit")) - 1).alias("reachable"), "max_hops"
     )
 
 

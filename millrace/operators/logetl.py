@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.time import hour_bucket, parse_wall_clock
+from millrace.session import work_dir
 
 EVENT_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
 
 
 def load_table_overwrite(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Create ``table`` if absent and replace its contents with ``df``.
+    """Create ``table`` if absent and replace its contents with ``df``; return the rows written.
 
-    Without ``path`` the table is managed and lives in the session's
-    warehouse; with ``path`` it is an external table whose files are there.
+    Each load writes a new folder (below the shared work folder, or ``path``)
+    and then points the table at it. So a load works in any session, whatever
+    files an earlier one left, and rows returned by an earlier load stay readable.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}" if path else work_dir(spark, "tables")
+    df.write.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
-def reload_table(spark: SparkSession, df: DataFrame, table: str, ddl: str, path: str | None = None) -> int:
-    """Drop and re-create ``table`` with ``ddl`` columns, append ``df``, count it back.
+def reload_table(df: DataFrame, table: str, ddl: str, path: str | None = None) -> tuple[DataFrame, int]:
+    """Drop and re-create ``table`` with ``ddl`` columns, load ``df``, read it back and count it.
 
-    Running it twice gives the same table, because it is dropped first.
-    Use a managed table (no ``path``) for that guarantee: dropping an
-    external table leaves its files in place.
+    Running it twice gives the same table, because every load starts from an
+    empty folder.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    location = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{location}")
-    df.write.insertInto(table)
-    return spark.table(table).count()
+    typed = df.to(StructType.fromDDL(ddl))
+    rows = load_table_overwrite(typed, table, path)
+    return rows, rows.count()
 
 
 def rows_at_level(log: DataFrame, level: str = "WARN") -> DataFrame:
@@ -70,14 +73,10 @@ def scan_table(spark: SparkSession, table: str, columns=()) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-def load_table_append(df: DataFrame, table: str, recreate_ddl: str | None = None) -> DataFrame:
-    """Append ``df`` to ``table``; with ``recreate_ddl``, drop and re-create it first."""
-    spark = df.sparkSession
-    if recreate_ddl:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({recreate_ddl}) USING parquet")
+def load_table_append(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to ``table`` and return its rows."""
     df.write.insertInto(table)
-    return spark.table(table)
+    return df.sparkSession.table(table)
 
 
 def count_rows(df: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def event_starts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_start", F.col("line").rlike(EVENT_START) & stamp.isNotNull())
 
 
-def event_records(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
-    """Rebuild multi-line events: ``file, offset, head, extra_lines, trace, first_extra``.
+def event_lines(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
+    """Lines with the offset of the event they belong to: ``file, offset, line, owner``.
 
     Every line that is not an event start belongs to the nearest start
     before it in the same file. The owner is found per (file, offset chunk)
@@ -119,11 +118,18 @@ def event_records(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_last.select("file", "_chunk", F.max("_last").over(earlier).alias("_carry"))
     owned = rows.join(carry, ["file", "_chunk"]).withColumn("owner", F.coalesce("_local", "_carry"))
-    owned = owned.where(F.col("owner").isNotNull())
+    return owned.where(F.col("owner").isNotNull()).select("file", "offset", "line", "owner")
+
+
+def _head() -> Column:
+    return F.max(F.when(F.col("offset") == F.col("owner"), F.col("line"))).alias("head")
+
+
+def event_records(lines: DataFrame) -> DataFrame:
+    """Rebuild multi-line events: ``file, offset, head, extra_lines, trace``."""
     extra = F.when(F.col("offset") != F.col("owner"), F.struct("offset", "line"))
-    events = owned.groupBy("file", F.col("owner").alias("offset")).agg(
-        F.max(F.when(F.col("offset") == F.col("owner"), F.col("line"))).alias("head"),
-        F.array_sort(F.collect_list(extra)).alias("_extra"),
+    events = event_lines(lines).groupBy("file", F.col("owner").alias("offset")).agg(
+        _head(), F.array_sort(F.collect_list(extra)).alias("_extra")
     )
     return events.select(
         "file",
@@ -131,18 +137,18 @@ def event_records(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
         "head",
         F.size("_extra").cast("int").alias("extra_lines"),
         F.array_join(F.transform("_extra", lambda x: x["line"]), "\n").alias("trace"),
-        F.get(F.col("_extra"), 0)["line"].alias("first_extra"),
     )
 
 
-def exception_counts(events: DataFrame) -> DataFrame:
+def exception_counts(lines: DataFrame) -> DataFrame:
     """``exception, level, n`` over events with continuation lines.
 
     The exception is the first continuation line up to its first colon; the
-    level is field 2 of the event line.
+    level is field 2 of the event line. Only that one line of a trace is kept.
     """
-    with_trace = events.where(F.col("extra_lines") >= 1)
-    return with_trace.groupBy(
+    follows = F.when(F.col("offset") != F.col("owner"), F.col("offset"))
+    events = event_lines(lines).groupBy("file", "owner").agg(_head(), F.min_by("line", follows).alias("first_extra"))
+    return events.where(F.col("first_extra").isNotNull()).groupBy(
         F.substring_index("first_extra", ":", 1).alias("exception"),
         F.get(F.split("head", " ", -1), 2).alias("level"),
     ).agg(F.count(F.lit(1)).alias("n"))

@@ -111,7 +111,3 @@ def ordinal_within(
         .withColumn(name, F.col("_base") + F.row_number().over(local))
         .drop("_chunk", "_base")
     )
-
-
-def order_columns(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]

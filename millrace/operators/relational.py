@@ -81,8 +81,7 @@ def subscriber_daily_traffic(records: DataFrame) -> DataFrame:
         "day", F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
     )
     return (
-        rows.where(F.col("day").isNotNull())
-        .groupBy("msisdn", "day")
+        rows.groupBy("msisdn", "day")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("up_bytes").alias("up_bytes"),
@@ -178,33 +177,27 @@ def children_counts(pairs: DataFrame) -> DataFrame:
 def ancestors(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Every (person, ancestor) with the fewest generations between them.
 
-    Path doubling: after round ``k`` the table holds every pair joined by a
-    chain of at most ``2**k`` links, each with its smallest depth, because a
-    round joins the table with itself on the middle person and keeps the
-    minimum depth per pair. Pairs only appear and depths only fall, so equal
-    pair counts and depth sums in two successive rounds mean nothing changed;
-    a deep hierarchy needs about log2(depth) rounds, and a cycle ends too.
-    Each round is written once with a reliable checkpoint, so lineage stays
-    one round long.
+    Path doubling: once all pairs up to ``span`` generations apart are known,
+    every pair up to twice as far goes through a person exactly ``span``
+    above its start. So a round extends only the pairs of that depth, and the
+    search ends when there are none; a deep hierarchy needs about log2(depth)
+    rounds, and a cycle ends too. Each round is written once with a reliable
+    checkpoint, so lineage stays one round long.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     links = pairs.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select(
         F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
     )
-    known, _ = materialize(links.distinct())
-    before = known.agg(F.count(F.lit(1)), F.sum("depth")).first()
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
+    known, farthest = materialize(links.distinct())
+    span = 1
+    while farthest:
+        if max_rounds is not None and span >= 2**max_rounds:
             raise RuntimeError(f"ancestor closure did not finish within {max_rounds} rounds")
-        left = known.select("person", F.col("ancestor").alias("mid"), F.col("depth").alias("d1"))
-        right = known.select(F.col("person").alias("mid"), "ancestor", F.col("depth").alias("d2"))
-        longer = left.join(right, "mid").select("person", "ancestor", (F.col("d1") + F.col("d2")).alias("depth"))
+        left = known.where(F.col("depth") == span).select("person", F.col("ancestor").alias("mid"))
+        right = known.select(F.col("person").alias("mid"), "ancestor", (F.col("depth") + span).alias("depth"))
+        longer = left.join(right, "mid").select("person", "ancestor", "depth")
         merged = known.unionByName(longer).groupBy("person", "ancestor").agg(F.min("depth").alias("depth"))
-        known, _ = materialize(merged)
-        after = known.agg(F.count(F.lit(1)), F.sum("depth")).first()
-        rounds += 1
-        if tuple(after) == tuple(before):
-            return known
-        before = after
+        span *= 2
+        known, farthest = materialize(merged, F.col("depth") == span)
+    return known

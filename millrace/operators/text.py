@@ -68,7 +68,7 @@ def inverted_index(tf: DataFrame, bucket_docs: int = 4096) -> DataFrame:
     and each word joins its pieces in bucket order. A word in every document
     is therefore never sorted in one task; only its finished row is assembled there.
     """
-    docs, _ = value_positions(tf.select("doc"), "doc")
+    docs, _ = value_positions(tf.select("doc").distinct(), "doc")
     numbered = docs.select("doc", (F.floor((F.col("start") - 1) / bucket_docs)).alias("bucket"), F.col("start").alias("doc_no"))
     entries = tf.join(numbered, "doc").select(
         "word", "bucket", "doc_no", F.concat(F.col("doc"), F.lit(":"), F.col("tf").cast("string"), F.lit(";")).alias("entry")

@@ -16,28 +16,26 @@ from millrace.plans.weblog import parsed_access_log
 
 
 def approx_unique_ips(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct client addresses per tracked page by HyperLogLog (small pages exact)."""
+    """Distinct client addresses per tracked page by sketch."""
     rows = weblog.tracked_pages(parsed_access_log(spark, root, keep=()))
     return ops.approx_distinct(rows, ["request"], "remote_addr", "unique_ips")
 
 
 def approx_daily_unique_ips(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct visitors per day by HyperLogLog, with exact requests."""
+    """Distinct visitors per day by sketch, with exact requests."""
     rows = weblog.timed_requests(parsed_access_log(spark, root, keep=()))
     out = ops.approx_distinct(rows, ["day"], "remote_addr", "unique_ips", extra=[F.count(F.lit(1)).alias("pv")])
     return out.select("day", "unique_ips", "pv")
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    """``words`` (HyperLogLog++ estimate) and exact ``tokens`` in one pass."""
+    """``words`` (sketch estimate) and exact ``tokens`` in one pass."""
     words = token_lines(spark, root).select(F.explode(java_split(F.col("line"), "\t")).alias("word"))
-    return words.agg(
-        F.approx_count_distinct("word", ops.DEFAULT_RSD).cast("bigint").alias("words"), F.count(F.lit(1)).alias("tokens")
-    )
+    return ops.approx_distinct(words, [], "word", "words", extra=[F.count(F.lit(1)).alias("tokens")])
 
 
 def approx_subscriber_count(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct subscribers per site type by HyperLogLog, with exact records."""
+    """Distinct subscribers per site type by sketch, with exact records."""
     rows = usage_records(spark, root).where(F.col("well_formed"))
     out = ops.approx_distinct(rows, ["site_type"], "msisdn", "subscribers", extra=[F.count(F.lit(1)).alias("records")])
     return out.select("site_type", "subscribers", "records")

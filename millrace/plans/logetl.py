@@ -3,6 +3,8 @@ relational database, the user table reload, and event rebuilding."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import logetl as ops
@@ -11,6 +13,8 @@ from millrace.sources.lines import read_line_table, read_lines, table_path
 from millrace.sources.records import parse_userinfo
 from millrace.sources.sinks import export_jdbc
 
+log = logging.getLogger(__name__)
+
 LOG_TABLE = "loginfo"
 USER_TABLE = "userinfo"
 USER_DDL = "key INT, value STRING"
@@ -30,13 +34,12 @@ def daemon_log_load(spark: SparkSession, root: str, table: str = LOG_TABLE) -> D
 def loginfo_first_column(spark: SparkSession, root: str, table: str = LOG_TABLE) -> DataFrame:
     """Load the log table, then read its first column back from the catalog."""
     daemon_log_load(spark, root, table)
-    return spark.table(table).select("rdate")
+    return ops.scan_table(spark, table, ["rdate"])
 
 
 def warn_log_export(spark: SparkSession, root: str, table: str = LOG_TABLE) -> DataFrame:
     """The WARN rows of the log table in the export shape."""
-    daemon_log_load(spark, root, table)
-    return ops.logs_at_level(spark.table(table), "WARN")
+    return ops.logs_at_level(daemon_log_load(spark, root, table), "WARN")
 
 
 def warn_counts_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -51,12 +54,12 @@ def log_level_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daemon_log_records(spark: SparkSession, root: str) -> DataFrame:
     """Multi-line events: each event line with its continuation lines."""
-    return ops.event_records(daemon_lines(spark, root)).drop("first_extra")
+    return ops.event_records(daemon_lines(spark, root))
 
 
 def exception_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per exception type and level, read from their traces."""
-    return ops.exception_counts(ops.event_records(daemon_lines(spark, root)))
+    return ops.exception_counts(daemon_lines(spark, root))
 
 
 def error_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +70,9 @@ def error_bursts(spark: SparkSession, root: str) -> DataFrame:
 def userinfo_reload_count(spark: SparkSession, root: str, table: str = USER_TABLE) -> DataFrame:
     """Drop, re-create and load the user table, then return its rows."""
     rows = parse_userinfo(read_line_table(spark, table_path(root, "userinfo_lines")))
-    ops.reload_table(spark, rows, table, USER_DDL)
-    return spark.table(table)
+    loaded, n = ops.reload_table(rows, table, USER_DDL)
+    log.info("%s: %d rows", table, n)
+    return loaded
 
 
 # ---------------------------------------------------------------------------
@@ -104,7 +108,7 @@ def run_warn_export(
 def run_user_reload(spark: SparkSession, input_path: str, table: str = USER_TABLE, path: str | None = None, fmt: str = "text") -> int:
     """Drop, re-create and load the user table from its file; return the row count."""
     rows = parse_userinfo(read_lines(spark, input_path, fmt))
-    return ops.reload_table(spark, rows, table, USER_DDL, path)
+    return ops.reload_table(rows, table, USER_DDL, path)[1]
 
 
 # ---------------------------------------------------------------------------

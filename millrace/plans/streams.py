@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.session import work_dir
 from millrace.sources.lines import read_line_table, table_path
 from millrace.sources.sinks import merge_new_rows
-from millrace.sources.access_log import ACCESS_COLUMNS, parse_access_log
+from millrace.sources.access_log import ACCESS_COLUMNS, access_log_rows
 from millrace.streaming import jobs
 from millrace.plans import weblog as _weblog
 
@@ -73,8 +73,7 @@ def run_incremental_load(spark: SparkSession, lines: DataFrame, target: str, buc
     Re-loading the same files, loading them in any split, or resuming after a
     stop leaves the same table.
     """
-    parsed = parse_access_log(lines, keep=("file", "offset")).select("file", "offset", *ACCESS_COLUMNS)
-    return merge_new_rows(parsed, target, ["file", "offset"], "file", buckets)
+    return merge_new_rows(access_log_rows(lines), target, ["file", "offset"], "file", buckets)
 
 
 ACCESS_LOG_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM (" + _weblog.ACCESS_LOG_PARSE_ORACLE_SQL + ")"

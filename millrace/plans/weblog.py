@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.weblog import TRACKED_PAGES
 from millrace.operators import weblog as ops
-from millrace.sources.access_log import ACCESS_COLUMNS, parse_access_log
+from millrace.sources.access_log import access_log_rows, parse_access_log
 from millrace.sources.lines import read_line_table, spread_if_narrow, table_path
 from millrace.sources.sinks import write_delimited
 
@@ -22,7 +22,7 @@ def parsed_access_log(spark: SparkSession, root: str, keep=("file", "offset")) -
 
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every access-log row with its parsed fields and validity flag."""
-    return parsed_access_log(spark, root).select("file", "offset", *ACCESS_COLUMNS)
+    return access_log_rows(spread_if_narrow(read_line_table(spark, table_path(root, ACCESS_TABLE))))
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:

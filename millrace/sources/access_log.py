@@ -96,3 +96,9 @@ def reject_reason(parsed: DataFrame) -> DataFrame:
         .when(F.col("status").isNull(), F.lit("bad_status"))
         .otherwise(F.lit("http_error")),
     )
+
+
+def access_log_rows(lines: DataFrame) -> DataFrame:
+    """Every parsed field of each line with its ``file`` and ``offset``; ``ts`` is a session-zone timestamp."""
+    parsed = parse_access_log(lines, keep=("file", "offset"))
+    return parsed.withColumn("ts", F.col("ts").cast("timestamp")).select("file", "offset", *ACCESS_COLUMNS)

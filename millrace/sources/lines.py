@@ -8,6 +8,8 @@ as Parquet, so a job reads only the columns it needs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -37,13 +39,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw text files (one file, or every file of a folder) as lines.
+    """Read raw text files (one file, or every file below a folder) as lines.
 
-    ``file`` is the file name; the text reader gives no byte offsets, so
-    ``offset`` is NULL. Jobs that need offsets read line tables instead.
+    ``file`` is the path relative to ``path`` (the file name if that is a
+    file); the text reader gives no byte offsets, so ``offset`` is NULL. Jobs
+    that need offsets read line tables instead.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file"),
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.substr(full, F.instr(full, root) + F.lit(len(root) + 1))
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.when(relative != "", relative).otherwise(F.col("_metadata.file_name")).alias("file"),
         F.lit(None).cast("bigint").alias("offset"),
         F.col("value").alias("line"),
     )
@@ -58,13 +64,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unknown line format {fmt!r}")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, offset): copies of a delivered line collapse to one."""
-    return lines.dropDuplicates(["file", "offset"])
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` tagged with its document (file name): ``doc, line``."""
+    """Every line of every file under ``path`` tagged with its document (relative path): ``doc, line``."""
     return read_text_lines(spark, path).select(F.col("file").alias("doc"), "line")
 
 

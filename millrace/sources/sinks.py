@@ -61,14 +61,6 @@ def write_routed(df: DataFrame, path: str, route: str = "route", mode: str = "ov
     )
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet dataset, optionally partitioned."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def export_jdbc(
     df: DataFrame,
     url: str,

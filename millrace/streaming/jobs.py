@@ -90,7 +90,7 @@ def start_access_log_ingest(spark: SparkSession, folder: str, out: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_access_log(batch, keep=("file", "offset", "line")).cache()
         try:
-            merge_new_rows(parsed.select("file", "offset", *ACCESS_COLUMNS), f"{out}/table", ["file", "offset"], "file", buckets)
+            merge_new_rows(parsed.withColumn("ts", F.col("ts").cast("timestamp")).select("file", "offset", *ACCESS_COLUMNS), f"{out}/table", ["file", "offset"], "file", buckets)
             merge_new_rows(weblog.quarantine(parsed), f"{out}/quarantine", ["file", "offset"], "file", buckets)
         finally:
             parsed.unpersist()

@@ -13,12 +13,10 @@ def line_stream(
     """Stream of line-table rows from Parquet files arriving in ``folder``.
 
     Sub-folders are searched too, so each delivery may land in its own
-    folder. ``glob`` restricts the file names read (for a folder shared by
-    several tables); files may arrive in any order.
+    folder. ``glob`` names the table to read in a folder shared by several,
+    whether it is one file or a folder of part files; files may arrive in any order.
     """
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)

@@ -58,7 +58,7 @@ def test_approx_subscribers_and_words(spark, sf):
 
 def test_approx_distinct_large_groups(spark):
     df = spark.range(0, 50_000).select((F.col("id") % 3).alias("g"), F.col("id").cast("string").alias("v"))
-    got = {r.g: r.d for r in approx.approx_distinct(df, ["g"], "v", "d", exact_below=100).collect()}
+    got = {r.g: r.d for r in approx.approx_distinct(df, ["g"], "v", "d").collect()}
     assert all(abs(got[g] - 50_000 / 3) <= 0.05 * 50_000 / 3 for g in range(3))
 
 

@@ -154,10 +154,10 @@ def test_reachable_counts_match_bfs_on_test_graph(spark):
     assert got == reach_brute_force(texts)
 
 
-def test_reachable_counts_merge_seen_tables(spark):
+def test_reachable_counts_of_long_chains(spark):
     # Made-up chain long enough to merge the seen tables several times.
     n = 12
     texts = [f"{i}\t{'0|1|' if i in (0, 5) else 'MAX|0|'}{i + 1},1," for i in range(n)] + [f"{n}\tMAX|0|"]
     v, e = parse_graph(lines_df(spark, texts))
-    got = sorted(tuple(r) for r in ops.reachable_counts(v, e, fan_in=2).collect())
+    got = sorted(tuple(r) for r in ops.reachable_counts(v, e).collect())
     assert got == [(0, n, n), (5, n - 5, n - 5)]

@@ -1,9 +1,12 @@
 """Small sources, sinks and helpers used by the jobs."""
 
+import os
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from millrace.functions.parse import lenient_int
 from millrace.operators import logetl
 from millrace.sources import records
 from millrace.sources.lines import read_documents, read_lines
@@ -38,9 +41,25 @@ def test_text_round_trip_and_documents(spark, scratch_dir):
     assert all(r.doc.startswith("part-") for r in docs)
 
 
+def test_text_folders_keep_same_named_files_apart(spark, scratch_dir):
+    for folder in ("web 1", "web+2"):
+        os.makedirs(f"{scratch_dir}/{folder}")
+        with open(f"{scratch_dir}/{folder}/a.log", "w") as out:
+            out.write(f"from {folder}\n")
+    for root in (scratch_dir, f"file://{scratch_dir}/"):
+        got = sorted((r.doc, r.line) for r in read_documents(spark, root).collect())
+        assert got == [("web 1/a.log", "from web 1"), ("web+2/a.log", "from web+2")]
+    assert read_lines(spark, f"{scratch_dir}/web 1/a.log", "text").first().file == "a.log"
+
+
+def test_numbers_with_a_line_break_are_rejected(spark):
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "v string")
+    assert [r.n for r in df.select(lenient_int("v").alias("n")).collect()] == [12, None, None]
+
+
 def test_table_append_scan_and_count(spark):
     rows = spark.createDataFrame([(1, "x"), (2, "y")], "key int, value string")
-    logetl.load_table_append(rows, "inv_user", recreate_ddl="key INT, value STRING")
+    logetl.load_table_overwrite(rows, "inv_user")
     logetl.load_table_append(rows, "inv_user")
     assert logetl.count_rows(logetl.scan_table(spark, "inv_user")).first().n == 4
     logetl.load_table_overwrite(rows, "inv_user")

@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import pytest
 
 from millrace.operators import logetl as ops
@@ -67,26 +71,47 @@ def test_events_attach_continuations_across_chunks(spark):
         "2024-13-01 10:00:01,456 INFO not a real date",
     ]
     df = lines_df(spark, texts)
-    for chunk in (8, 64 << 20):
-        got = {r.offset: (r.extra_lines, r.trace) for r in ops.event_records(df, chunk=chunk).collect()}
-        assert len(got) == 2
-        first, second = sorted(got)
-        assert got[first] == (3, "java.io.IOException: disk gone\n\tat a.b.C.d(C.java:1)\nCaused by: x")
-        assert got[second] == (1, "2024-13-01 10:00:01,456 INFO not a real date")
-    ex = {(r.exception, r.level): r.n for r in ops.exception_counts(ops.event_records(df, chunk=8)).collect()}
+    got = {r.offset: (r.extra_lines, r.trace) for r in ops.event_records(df).collect()}
+    assert len(got) == 2
+    first, second = sorted(got)
+    assert got[first] == (3, "java.io.IOException: disk gone\n\tat a.b.C.d(C.java:1)\nCaused by: x")
+    assert got[second] == (1, "2024-13-01 10:00:01,456 INFO not a real date")
+    whole, pieces = ([tuple(r) for r in ops.event_lines(df, chunk=c).orderBy("offset").collect()] for c in (64 << 20, 8))
+    assert whole == pieces
+    ex = {(r.exception, r.level): r.n for r in ops.exception_counts(df).collect()}
     assert ex == {("java.io.IOException", "ERROR"): 1, ("2024-13-01 10", "INFO"): 1}
 
 
-def test_load_overwrites_and_reload_recreates(spark, scratch_dir):
+def test_load_overwrites_and_reload_recreates(spark):
     df = parse_daemon_log(lines_df(spark, SAMPLE))
-    ops.load_table_overwrite(df, "t_log", f"{scratch_dir}/t_log")
-    ops.load_table_overwrite(df, "t_log", f"{scratch_dir}/t_log")
-    assert spark.table("t_log").count() == 4
+    first = ops.load_table_overwrite(df, "t_log")
+    ops.load_table_overwrite(df.limit(1), "t_log")
+    assert spark.table("t_log").count() == 1 and first.count() == 4
     users = spark.createDataFrame([(1, "x"), (2, "y")], "key int, value string")
-    assert ops.reload_table(spark, users, "t_user", "key INT, value STRING") == 2
+    assert ops.reload_table(users, "t_user", "key INT, value STRING")[1] == 2
     users.write.insertInto("t_user")
     assert spark.table("t_user").count() == 4
-    assert ops.reload_table(spark, users, "t_user", "key INT, value STRING") == 2
+    assert ops.reload_table(users, "t_user", "key INT, value STRING")[1] == 2
+
+
+LOADER = """
+import sys
+from millrace.session import build_session
+from millrace.plans import logetl
+spark = build_session("local[2]", "load", {"spark.sql.shuffle.partitions": "2",
+    "spark.sql.warehouse.dir": sys.argv[1] + "/warehouse", "spark.checkpoint.dir": sys.argv[1] + "/shared"})
+names = ("daemon_log_load", "loginfo_first_column", "warn_log_export", "userinfo_reload_count")
+print("ROWS", *[getattr(logetl, name)(spark, sys.argv[2]).count() for name in names])
+"""
+
+
+def test_tables_reload_in_a_new_session(scratch_dir):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = lambda: subprocess.run(
+        [sys.executable, "-c", LOADER, scratch_dir, data_root("sf0.001")], cwd=repo, capture_output=True, text=True
+    ).stdout.partition("ROWS")[2].split()
+    first = run()
+    assert len(first) == 4 and first == run()
 
 
 def test_userinfo_keys(spark):

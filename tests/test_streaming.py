@@ -111,3 +111,12 @@ def test_changelog_compaction_keeps_latest_rows(spark, scratch_dir):
     assert table._latest_snapshot(spark) == 4
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 4), ("c", 3)]
     assert sorted(tuple(r) for r in table._fold(spark, upto=2).collect()) == [("a", 2), ("b", 1), ("c", 3)]
+
+
+@pytest.mark.parametrize("name,batch", PAIRS[:1] + PAIRS[3:4], ids=[n for n, _ in PAIRS[:1] + PAIRS[3:4]])
+def test_streams_read_tables_of_many_part_files(spark, scratch_dir, name, batch):
+    for table in ("access_log", "token_files"):
+        rows = spark.read.parquet(f"{data_root('sf0.001')}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    got = bag(getattr(streams, name)(spark, scratch_dir))
+    assert got and got == bag(batch(spark, scratch_dir))

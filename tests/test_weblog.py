@@ -128,3 +128,15 @@ def test_sessions_cross_bucket_boundaries(spark):
          ("b", "2026-04-06 11:00:01", 2)]
     )
     assert got == want
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    line = '1.1.1.1 - - [08/Mar/2026:02:30:00 +0000] "GET /about HTTP/1.1" 200 5 "-" "Agent/1 (x)"'
+    df = spark.createDataFrame([("f", 0, line)], "file string, offset bigint, line string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        from millrace.operators import weblog as ops
+
+        assert [tuple(r) for r in ops.hourly_views(parse_access_log(df)).collect()] == [("2026030802", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
