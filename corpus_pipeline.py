@@ -43,8 +43,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix with ``taken``, the words to take from each, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"))
-    return docs.drop("taken").join(saved(taken), "doc_id")
+    return mix_sources(docs).where("taken > 0").select(*[c for c in docs.columns if c != "taken"], "taken")
 
 
 STAGES = [

@@ -65,6 +65,8 @@ def drop_repeated_lines(
     bitmaps = saved(repeated_line_bitmaps(docs, min_chars, min_docs, id_col, text_col)).select(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped")
     )
+    # A merge join at every size: the bitmaps grow with the documents.
+    bitmaps = bitmaps.hint("merge")
     text = F.coalesce(F.col(text_col), F.lit(""))
     marked = docs.drop("n_lines", "n_dropped").join(
         bitmaps, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left"

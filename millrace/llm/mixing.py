@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.llm.tables import count_words, saved
 
 #: Documents of one source that are ordered together in one task, on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 4_000
 
 
 def cleanliness(text: Column, size: Column) -> Column:
@@ -59,56 +59,58 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Words that a weighted mix takes from every document.
+    """``docs`` with the words that a weighted mix takes from each: ``size, source_size, target, taken``.
 
-    Returns ``<id>, size, source_size, target, taken``. A source gives whole
-    epochs first; the rest of its target comes from the documents with the
-    smallest keys ``-ln(u) / quality``, where ``u`` is drawn from a hash of the
-    document and ``seed``, so reruns agree. The last document chosen gives only
-    the words still missing, so every source meets its target.
+    A source gives whole epochs first; the rest of its target comes from the
+    documents with the smallest keys ``-ln(u) / quality``, where ``u`` is drawn
+    from a hash of the document and ``seed``, so reruns agree. The last document
+    chosen gives only the words still missing, so every source meets its target.
 
     Ordering within a source runs over slices of the key range, whose number
     follows the number of documents, so a source of any size spreads over many
-    tasks. A null text has size 0, null sources form one source, null ids
-    and repeated rows take part like any other row, other columns are not
-    read, and an empty table gives an empty mix.
+    tasks. It yields one boundary key a source, against which every document
+    is then judged where it lies, without moving its text.
+
+    A null text has size 0, null sources form one source, and null ids take
+    part like any other. Rows that repeat each other in id and text get equal
+    shares. Other columns are passed on, save that the four new ones are
+    replaced. An empty table gives an empty mix.
     """
-    text, size = F.col(text_col), F.col("size")
-    sized = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        count_words(text).alias("size"),
-        text.alias("text"),
-        F.xxhash64(F.lit(seed), F.col(id_col), text).alias("draw"),
-    )
-    uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
-    rows = saved(
-        sized.select("id", "source", "size", "draw", (-F.log(uniform) / cleanliness(F.col("text"), size)).alias("key"))
-    )
-    targets = saved(source_targets(rows, weights, max_epochs)).withColumnRenamed("source", "of")
-    epochs = F.floor(F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0)))
-    targets = targets.withColumn("epochs", epochs).withColumn(
-        "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
+    text, size = F.col(text_col), F.col("_size")
+    uniform = (F.shiftrightunsigned("_draw", 11) + 0.5) / float(1 << 53)
+    sized = docs.withColumns(
+        {"_size": count_words(text), "_draw": F.xxhash64(F.lit(seed), F.col(id_col), text), "_source": F.col(source_col)}
+    ).withColumn("_key", -F.log(uniform) / cleanliness(text, size))
+    rows = saved(sized.select(F.col("_source").alias("source"), size.alias("size"), F.struct("_key", "_draw").alias("at")))
+    targets = saved(source_targets(rows, weights, max_epochs))
+    epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+    targets = targets.withColumn("epochs", epochs).select(
+        F.col("source").alias("of"), "n_docs", "source_size", "target", "epochs",
+        F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long").alias("rest"),
     )
-    n_slices = F.ceil(F.col("n_docs") / SLICE_ROWS)
     sliced = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("key"))) * n_slices)
+        "slice", F.floor((1 - F.exp(-F.col("at._key"))) * F.ceil(F.col("n_docs") / SLICE_ROWS))
     )
-    slices = sliced.groupBy("of", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("of").alias("slice_of"), F.col("slice").alias("slice_no"),
-        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("slice_start"),
-    )
-    placed = sliced.join(
-        saved(slices), F.col("of").eqNullSafe(F.col("slice_of")) & (F.col("slice") == F.col("slice_no"))
-    )
-    within = (
-        Window.partitionBy("of", "slice").orderBy("key", "draw", "id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    partial = F.greatest(F.lit(0), F.least(size, F.col("rest") - start))
-    return placed.select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        (size * F.col("epochs") + partial).cast("long").alias("taken"),
+    slices = sliced.groupBy("of", "slice", "rest").agg(F.sum("size").alias("words"))
+    slices = slices.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    last = slices.where("before < rest AND rest <= before + words").select(
+        F.col("of").alias("last_of"), F.col("slice").alias("last_slice"), "before"
     )
+    chosen = sliced.join(saved(last), F.col("of").eqNullSafe(F.col("last_of")) & (F.col("slice") == F.col("last_slice")))
+    within = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    boundary = chosen.withColumn("missing", F.col("rest") - start).where("0 < missing AND missing <= size")
+    boundary = boundary.select(F.col("of").alias("source"), "at", "missing")
+    limits = saved(targets.join(boundary, F.col("of").eqNullSafe(F.col("source")), "left").drop("source", "n_docs", "rest"))
+    here = F.struct("_key", "_draw")
+    partial = F.when(here < F.col("_limits.at"), size).when(here == F.col("_limits.at"), F.col("_limits.missing")).otherwise(0)
+    new = {
+        "size": size,
+        "source_size": F.col("_limits.source_size"),
+        "target": F.col("_limits.target"),
+        "taken": (size * F.col("_limits.epochs") + partial).cast("long"),
+    }
+    limits = limits.select(F.struct("*").alias("_limits"))
+    judged = sized.drop(*new).join(limits, F.col("_source").eqNullSafe(F.col("_limits.of")))
+    return judged.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], *[c.alias(n) for n, c in new.items()])

@@ -65,7 +65,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 5:2:1 mix of the sources takes from every document."""
-    return mix_sources(_table(spark, folder, "documents"))
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

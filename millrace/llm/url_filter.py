@@ -67,7 +67,7 @@ class UrlTrie:
             for segment in whole:
                 node = node.setdefault(segment, {})
             known = node.setdefault(None, {})
-            if known.get(last, rule).verdict != "block":
+            if last not in known or rule.verdict == "block":
                 known[last] = rule
 
     def match(self, host: str, path: str) -> UrlRule | None:
