@@ -37,3 +37,9 @@ def hour_index(hour) -> Column:
     h = F.col(hour) if isinstance(hour, str) else hour
     day = F.unix_date(F.to_date(F.substring(h, 1, 8), "yyyyMMdd"))
     return day.cast("long") * 24 + F.substring(h, 9, 2).cast("int")
+
+
+def wall_seconds(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, whatever the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root, work_dir
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in ``rank_col``.
@@ -38,6 +40,18 @@ def materialize(df: DataFrame, count_where: Column | None = None) -> tuple[DataF
     return saved, n
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back.
+
+    That computes it once, cuts its lineage, survives lost executors, and
+    gives the planner its true size, so only tables that really are small
+    get broadcast in later joins.
+    """
+    path = work_dir(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 WORK_DATABASE = "millrace_work"
 
 
@@ -55,8 +69,6 @@ def save_bucketed(df: DataFrame, key: str | list[str], buckets: int) -> tuple[Da
     """
     import uuid
 
-    from millrace.session import checkpoint_root
-
     spark = df.sparkSession
     location = f"{checkpoint_root(spark)}/millrace/catalog"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")

@@ -8,10 +8,11 @@ them with an executor; only a frontier count per round reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import drop_work_table, materialize, save_bucketed
+from millrace.operators.common import drop_work_table, materialize, save_bucketed, saved
+from millrace.operators.components import components
 from millrace.operators.ranking import value_positions
 from millrace.session import checkpoint_root, work_dir
 
@@ -143,10 +144,12 @@ def iterate_to_fixpoint(
     return state
 
 
-def converged_state(final: DataFrame) -> DataFrame:
-    """State column of a converged graph: expanded when reached, unreached otherwise."""
-    return final.select(
-        "id", "distance", F.when(F.col("distance").isNotNull(), F.lit(EXPANDED)).otherwise(F.lit(UNREACHED)).alias("state")
+def converged_state(final: DataFrame, given: DataFrame) -> DataFrame:
+    """State column of a converged graph: expanded when reached or ``given`` as frontier, unreached otherwise."""
+    frontier = given.where(F.col("state") == FRONTIER).select("id", F.lit(True).alias("_given")).distinct()
+    expanded = F.col("distance").isNotNull() | F.col("_given").isNotNull()
+    return final.join(frontier, "id", "left").select(
+        "id", "distance", F.when(expanded, F.lit(EXPANDED)).otherwise(F.lit(UNREACHED)).alias("state")
     )
 
 
@@ -160,6 +163,64 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, max_rounds: int | None
     return final.select("id", "distance")
 
 
+#: Factor between a distance and a hop in the combined cost of a route.
+HOPS = 1 << 40
+
+
+def shortest_routes(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """The cheapest route to every reached vertex: ``id, distance, route``.
+
+    Among equally cheap routes the one with the fewest edges counts, then the
+    one with the smaller id at the first difference, read backwards. Weights
+    may be zero or negative; a reachable cycle of negative weight raises
+    ``RoundLimitExceeded``.
+
+    Distance and hops are one exact number, ``distance * HOPS + hops``, so the
+    shortest-path loop settles both at once. The vertex before each one is then
+    the smallest whose edge fits that cost, and routes are put together by
+    doubling: every round joins each unfinished piece to the piece before it,
+    so a route of ``n`` edges takes about ``log2(n)`` rounds.
+    """
+
+    def scaled(value: str) -> Column:
+        return F.col(value).cast("decimal(38,0)") * F.lit(HOPS).cast("decimal(13,0)")
+
+    def exact(cost: Column) -> Column:
+        return cost.cast("decimal(38,0)")
+
+    start = vertices.select("id", exact(scaled("distance")).alias("distance"), "state")
+    start = start.withColumn("distance", F.when(F.col("state") == FRONTIER, F.col("distance")))
+    steps = edges.select("src", "dst", exact(scaled("weight") + 1).alias("weight"))
+    final = iterate_to_fixpoint(with_edge_targets(start, steps), steps, max_rounds)
+    costs = saved(final.where("distance IS NOT NULL").select("id", F.col("distance").alias("cost")))
+    offers = costs.withColumnRenamed("id", "src").join(steps, "src")
+    offers = offers.select("src", F.col("dst").alias("id"), exact(F.col("cost") + F.col("weight")).alias("cost"))
+    before = offers.join(costs, ["id", "cost"]).groupBy("id").agg(F.min("src").alias("before"))
+    hops = F.pmod("cost", F.lit(HOPS).cast("decimal(38,0)"))
+    distance = F.expr(f"(cost - pmod(cost, CAST({HOPS} AS DECIMAL(38,0)))) div {HOPS}")
+    routes = saved(
+        costs.join(before, "id", "left").select(
+            "id", distance.alias("distance"), F.when(hops > 0, F.col("before")).alias("before"), F.array("id").alias("route")
+        )
+    )
+    while not routes.where("before IS NOT NULL").isEmpty():
+        earlier = routes.select(
+            F.col("id").alias("before"), F.col("before").alias("_before"), F.col("route").alias("_route")
+        )
+        joined = routes.join(earlier, "before", "left")
+        whole = F.when(F.col("before").isNull(), F.col("route")).otherwise(F.concat("_route", "route"))
+        routes = saved(joined.select("id", "distance", F.col("_before").alias("before"), whole.alias("route")))
+    return routes.select("id", "distance", "route")
+
+
+def graph_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The separate parts of the graph, directions ignored: ``id, component`` (its smallest id)."""
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    ids = vertices.select("id").union(edges.select("dst")).distinct()
+    least = components(links).withColumnRenamed("high", "id")
+    return ids.join(least, "id", "left").select("id", F.coalesce("low", "id").alias("component"))
+
+
 def hop_distances(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Fewest edges from any frontier vertex: ``id, hops`` (0 for sources)."""
     start = vertices.select(

@@ -154,6 +154,24 @@ def exception_counts(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def message_patterns(lines: DataFrame) -> DataFrame:
+    """Events by masked message: ``type, relateclass, pattern, n, first_seen, last_seen``.
+
+    Every run of digits in the message becomes ``#``. Only event lines are
+    read, so continuation lines need no owner, and groups collapse before the
+    shuffle. Times compare as text, which orders them as written.
+    """
+    events = event_starts(lines.select("line")).where("is_start").select(
+        F.substring("line", 1, 23).alias("seen"), F.split("line", " ", 5).alias("fields")
+    )
+    message = F.coalesce(F.get("fields", F.lit(4)), F.lit(""))
+    return events.groupBy(
+        F.get("fields", F.lit(2)).alias("type"),
+        F.get("fields", F.lit(3)).alias("relateclass"),
+        F.regexp_replace(message, "[0-9]+", "#").alias("pattern"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+
 def error_bursts(log: DataFrame, levels=("ERROR", "FATAL"), threshold: int = 5) -> DataFrame:
     """Hours in which one class logged more than ``threshold`` events at ``levels``.
 

@@ -2,50 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.time import wall_seconds
+from millrace.operators.common import saved
+
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800, bucket: str = "hour") -> DataFrame:
-    """Add ``session``: 1, 2, ... per ``key`` in time order.
+def visits(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Summarise visits: ``key, session, start, end, requests, pages, duration_seconds``.
 
-    A row starts a new session when more than ``gap_seconds`` passed since
-    the key's previous row (rows with equal times share a session). Rows are
-    ordered inside (key, time bucket) windows, so one very busy key is
-    spread over many tasks; two small per-bucket tables carry the previous
-    bucket's last time and the number of sessions started before each bucket.
-    The running count uses a range frame, so rows with equal times always
-    get the same session whatever their order among themselves.
+    A row starts a new visit when more than ``gap_seconds`` passed since the
+    key's previous row; visits are numbered from 1 in time order and ``pages``
+    counts distinct ``item`` values. Rows are cut into pieces inside (key, time
+    bucket) windows and counted per piece and item, so a very busy key spreads
+    over many tasks. Only the ends of the pieces are then put in order per key,
+    to join pieces that a bucket's edge cut apart.
     """
-    rows = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     local = Window.partitionBy(key, "_bucket").orderBy(ts)
-    rows = rows.withColumn("_prev", F.lag(ts).over(local))
-    last = rows.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    carry = last.select(key, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
-    rows = rows.join(carry, [key, "_bucket"]).withColumn("_prev", F.coalesce("_prev", "_carry"))
-    gap = F.timestamp_diff("SECOND", F.col("_prev"), F.col(ts))
-    rows = rows.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), 1).otherwise(0))
-    running = Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_local", F.sum("_start").over(running))
-    starts = rows.groupBy(key, "_bucket").agg(F.sum("_start").alias("_n"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    return (
-        rows.join(offsets, [key, "_bucket"])
-        .withColumn("session", (F.col("_base") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_prev", "_carry", "_start", "_local", "_base")
+    timed = rows.select(key, ts, item, wall_seconds(ts).alias("_s")).withColumn("_bucket", F.floor(F.col("_s") / bucket_seconds))
+    cut = timed.withColumn("_cut", F.when(F.col("_s") - F.lag("_s").over(local) > gap_seconds, 1).otherwise(0))
+    counted = saved(
+        cut.withColumn("_piece", F.sum("_cut").over(local))
+        .groupBy(key, "_bucket", "_piece", item)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
-
-
-def session_summary(sessions: DataFrame, key: str, ts: str, item: str) -> DataFrame:
-    """Per (key, session): ``start, end, requests, pages, duration_seconds``.
-
-    Counted per (key, session, item) first, so a long session of a busy key
-    is combined map-side before it is summarised.
-    """
-    per_item = sessions.groupBy(key, "session", item).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last")
+    pieces = counted.groupBy(key, "_bucket", "_piece").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
+    in_order = Window.partitionBy(key).orderBy("_from")
+    idle = wall_seconds("_from") - F.lag(wall_seconds("_to")).over(in_order)
+    begins = pieces.withColumn("_begins", F.when(idle <= gap_seconds, 0).otherwise(1))
+    numbered = begins.select(key, "_bucket", "_piece", F.sum("_begins").over(in_order).alias("session"))
+    per_item = counted.join(numbered, [key, "_bucket", "_piece"]).groupBy(key, "session", item).agg(
+        F.sum("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
     out = per_item.groupBy(key, "session").agg(
         F.min("_first").alias("start"),
@@ -53,4 +43,36 @@ def session_summary(sessions: DataFrame, key: str, ts: str, item: str) -> DataFr
         F.sum("_n").cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("pages"),
     )
-    return out.withColumn("duration_seconds", F.timestamp_diff("SECOND", F.col("start"), F.col("end")))
+    return out.withColumn("duration_seconds", wall_seconds("end") - wall_seconds("start"))
+
+
+def first_steps(
+    rows: DataFrame,
+    key: str,
+    ts: str,
+    row_id: Sequence[str],
+    item: str,
+    gap_seconds: int = 1800,
+    span_seconds: int = 4 * 3600,
+) -> DataFrame:
+    """The first row of every visit of two or more rows, with the ``item`` of the second as ``next_item``.
+
+    Rows are ordered by ``ts`` and then ``row_id``, which also names copies of
+    one row; they count once. Each key's time line is cut into spans that are
+    ordered apart. Rows within ``gap_seconds`` of a span's edge also serve the
+    neighbouring span as context, so a busy key spreads over many tasks and no
+    second pass has to stitch the spans.
+    """
+    s = F.col("_s")
+    around = F.array_distinct(F.array(*[F.floor((s + d) / span_seconds) for d in (-gap_seconds, 0, gap_seconds)]))
+    placed = rows.withColumn("_s", wall_seconds(ts)).withColumn("_span", F.explode(around)).repartition(key, "_span")
+    order = Window.partitionBy(key, "_span").orderBy(ts, *row_id)
+    seen = (
+        placed.dropDuplicates([key, "_span", *row_id])
+        .withColumn("_before", F.lag("_s").over(order))
+        .withColumn("_after", F.lead(F.struct("_s", item)).over(order))
+    )
+    starts = F.col("_before").isNull() | (s - F.col("_before") > gap_seconds)
+    goes_on = F.col("_after._s") - s <= gap_seconds
+    found = seen.where((F.col("_span") == F.floor(s / span_seconds)) & starts & goes_on)
+    return found.select(*rows.columns, F.col(f"_after.{item}").alias("next_item"))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import java_split
-from millrace.operators.common import materialize, top_k
+from millrace.operators.common import materialize, saved, top_k
 from millrace.operators.ranking import ordinal_within, value_positions
 
 WATCH_WORDS = ("Hello", "hello")
@@ -154,6 +154,67 @@ def duplicate_documents(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
     return confirmed.join(copies, "first_doc").select(F.col("file").alias("doc"), "first_doc", "copies")
 
 
+def delivery_check(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
+    """Lost, repeated and renamed deliveries: ``file, lines, repeated_rows, missing_bytes, first_file``.
+
+    Rows equal in file and offset are copies of one line, which covers its
+    bytes and one newline. ``missing_bytes`` counts the positions before the end
+    of the file's last line that no line covers. ``first_file`` is the smallest
+    file with the same lines in the same order. Coverage is measured per
+    ``chunk`` bytes, with lines cut at chunk edges, so a huge file spreads over
+    many tasks.
+    """
+    end = F.col("offset") + F.col("size") + 1
+    distinct = lines.groupBy("file", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.octet_length("line")).alias("size")
+    )
+    first, last = F.floor(F.col("offset") / chunk), F.floor((end - 1) / chunk)
+    parts = distinct.select("file", "offset", "copies", end.alias("end"), F.explode(F.sequence(first, last)).alias("chunk"))
+    parts = parts.select(
+        "file",
+        "chunk",
+        F.when(F.col("offset") >= F.col("chunk") * chunk, F.col("copies")).alias("copies"),
+        F.greatest("offset", F.col("chunk") * chunk).alias("start"),
+        F.least("end", (F.col("chunk") + 1) * chunk).alias("stop"),
+    )
+    before = Window.partitionBy("file", "chunk").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col("stop") - F.greatest(F.col("start"), F.max("stop").over(before))
+    files = parts.withColumn("covered", F.greatest(fresh, F.lit(0))).groupBy("file").agg(
+        F.count("copies").alias("lines"),
+        (F.sum("copies") - F.count("copies")).alias("repeated_rows"),
+        (F.max("stop") - F.sum("covered")).alias("missing_bytes"),
+    )
+    same = duplicate_documents(lines, chunk).select(F.col("doc").alias("file"), "first_doc")
+    return files.join(same, "file", "left").select(
+        "file", "lines", "repeated_rows", "missing_bytes", F.coalesce("first_doc", "file").alias("first_file")
+    )
+
+
+def word_pairs(lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """Neighbouring tokens of a line: ``left_word, right_word, n, lift``.
+
+    ``lift`` is how much more often the pair occurs than its words would meet
+    by chance, ``n * N / (L * R)`` with the number of all pairs, of pairs with
+    this left word and of pairs with this right word.
+    """
+    words = F.col("words")
+    pairs = lines.select(java_split(F.col("line"), sep).alias("words")).where(F.size(words) > 1).select(
+        F.explode(
+            F.zip_with(
+                F.slice(words, F.lit(1), F.size(words) - 1),
+                F.slice(words, F.lit(2), F.size(words) - 1),
+                lambda left, right: F.struct(left.alias("left_word"), right.alias("right_word")),
+            )
+        ).alias("pair")
+    )
+    counts = saved(pairs.groupBy("pair.left_word", "pair.right_word").agg(F.count(F.lit(1)).alias("n")))
+    lefts = counts.groupBy("left_word").agg(F.sum("n").alias("n_left"))
+    rights = counts.groupBy("right_word").agg(F.sum("n").alias("n_right"))
+    total = float(counts.agg(F.sum("n")).first()[0] or 0)
+    lift = F.col("n") * F.lit(total) / (F.col("n_left").cast("double") * F.col("n_right"))
+    return counts.join(lefts, "left_word").join(rights, "right_word").select("left_word", "right_word", "n", lift.alias("lift"))
+
+
 def count_documents(lines: DataFrame) -> int:
     """Number of distinct files (one number to the driver)."""
     return lines.select("file").distinct().count()

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import day_bucket, hour_bucket
 from millrace.functions.weblog import TRACKED_PAGES, referrer_domain
-from millrace.operators.common import top_k
+from millrace.operators.common import saved, top_k
+from millrace.operators.sessions import first_steps, visits
 from millrace.sources.access_log import reject_reason
 
 
@@ -188,7 +189,43 @@ def visitor_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     Over valid rows with a readable time: ``remote_addr, session, start, end,
     requests, pages, duration_seconds`` (sessions numbered from 1 in time order).
     """
-    from millrace.operators.sessions import session_summary, sessionize
+    rows = valid_requests(parsed).where(F.col("ts").isNotNull())
+    return visits(rows, "remote_addr", "ts", "request", gap_seconds)
 
-    rows = valid_requests(parsed).where(F.col("ts").isNotNull()).select("remote_addr", "ts", "request")
-    return session_summary(sessionize(rows, "remote_addr", "ts", gap_seconds), "remote_addr", "ts", "request")
+
+def page_referrer_paths(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How visits begin: ``day, domain, landing_page, next_page, visits, rank``.
+
+    ``parsed`` must carry ``file`` and ``offset``; rows equal in both count
+    once. A path's rank is one more than the number of the day's paths with
+    more visits. It is read off the day's distinct visit counts, which are
+    few, so the paths of a day are never sorted in one task.
+    """
+    rows = valid_requests(parsed).where(F.col("ts").isNotNull())
+    rows = rows.select("file", "offset", "remote_addr", "ts", "request", "http_referer")
+    begun = first_steps(rows, "remote_addr", "ts", ["file", "offset"], "request", gap_seconds).select(
+        day_bucket("ts").alias("day"),
+        referrer_domain("http_referer").alias("domain"),
+        F.col("request").alias("landing_page"),
+        F.col("next_item").alias("next_page"),
+    )
+    paths = saved(begun.groupBy(*begun.columns).agg(F.count(F.lit(1)).alias("visits")))
+    above = Window.partitionBy("day").orderBy(F.desc("visits")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = paths.groupBy("day", "visits").agg(F.count(F.lit(1)).alias("n")).select(
+        "day", "visits", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank")
+    )
+    return paths.join(ranks, ["day", "visits"]).select(*begun.columns, "visits", "rank")
+
+
+def visitor_retention(parsed: DataFrame) -> DataFrame:
+    """Visitors who come back: ``first_day, days_later, visitors``.
+
+    A visitor is a client address, first seen on ``first_day``. Days are
+    gathered per address as a set, so repeated requests collapse before the
+    shuffle and a set never exceeds the days that the log covers.
+    """
+    rows = valid_requests(parsed).where(F.col("ts").isNotNull())
+    days = rows.groupBy("remote_addr").agg(F.collect_set(F.col("ts").cast("date")).alias("days"))
+    seen = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    counts = seen.groupBy("first", F.date_diff("day", "first").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    return counts.select(day_bucket("first").alias("first_day"), "days_later", "visitors")

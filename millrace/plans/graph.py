@@ -11,6 +11,7 @@ from millrace.sources.graph import format_graph, parse_graph
 from millrace.sources.lines import read_line_table, read_lines, read_text_lines, table_path
 
 GRAPH_TABLE = "graph_lines"
+ROAD_TABLE = "road_lines"
 
 
 def graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,18 @@ def graph_export(spark: SparkSession, root: str) -> DataFrame:
     """Converged state as adjacency lines: ``id, line``."""
     vertices, edges = graph(spark, root)
     final = ops.iterate_to_fixpoint(ops.with_edge_targets(vertices, edges), edges)
-    return format_graph(ops.converged_state(final), vertices)
+    return format_graph(ops.converged_state(final, vertices), vertices)
+
+
+def shortest_path_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest route to every reached vertex of the link and road graphs together."""
+    links, roads = (read_line_table(spark, table_path(root, name)) for name in (GRAPH_TABLE, ROAD_TABLE))
+    return ops.shortest_routes(*parse_graph(links.union(roads)))
+
+
+def graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """The separate parts of the graph: the smallest connected id of every vertex."""
+    return ops.graph_components(*graph(spark, root))
 
 
 def graph_degree_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +117,7 @@ def run_shortest_paths(
         return parse_graph(read_text_lines(spark, path))[0].select("id", "distance", "state")
 
     final = ops.iterate_to_fixpoint(state, edges, max_rounds, on_round=persist, start_round=done)
-    format_graph(ops.converged_state(final), edge_text).select("line").write.mode("overwrite").text(output)
+    format_graph(ops.converged_state(final, vertices), edge_text).select("line").write.mode("overwrite").text(output)
     return final.select("id", "distance")
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import logetl as ops
 from millrace.sources.daemon_log import parse_daemon_log
@@ -75,6 +76,21 @@ def userinfo_reload_count(spark: SparkSession, root: str, table: str = USER_TABL
     return loaded
 
 
+def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the log and user tables, then count what each holds: ``name, n``."""
+    daemon_log_load(spark, root)
+    userinfo_reload_count(spark, root)
+    log_rows, user_rows = (
+        ops.count_rows(ops.scan_table(spark, table)).select(F.lit(table).alias("name"), "n") for table in (LOG_TABLE, USER_TABLE)
+    )
+    return log_rows.union(user_rows)
+
+
+def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Log events grouped by their message with the numbers masked."""
+    return ops.message_patterns(daemon_lines(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Batch jobs.
 
@@ -158,3 +174,12 @@ ERROR_BURSTS_SQL = _LOG + (
     "WHERE regexp_full_match(stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "AND try_strptime(stamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 5"
 )
+WAREHOUSE_ROW_COUNTS_SQL = (
+    "SELECT 'loginfo' AS name, count(*) AS n FROM daemon_log UNION ALL SELECT 'userinfo', count(*) FROM userinfo_lines"
+)
+LOG_MESSAGE_PATTERNS_SQL = _EVENTS + (
+    ", f AS (SELECT head, string_split(head, ' ') AS f FROM ev) "
+    "SELECT f[3] AS type, f[4] AS relateclass, "
+    "regexp_replace(coalesce(array_to_string(f[5:], ' '), ''), '[0-9]+', '#', 'g') AS pattern, count(*) AS n, "
+    "min(substr(head, 1, 23)) AS first_seen, max(substr(head, 1, 23)) AS last_seen FROM f GROUP BY 1, 2, 3"
+)

@@ -57,6 +57,11 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     return ops.tf_idf(ops.term_frequency(lines), ops.count_documents(lines))
 
 
+def word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring tokens and how much more often than chance they meet."""
+    return ops.word_pairs(token_lines(spark, root))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines, tokens and distinct tokens of each document."""
     return ops.document_token_counts(token_lines(spark, root))
@@ -138,3 +143,9 @@ DUPLICATE_DOCUMENTS_SQL = (
     "g AS (SELECT content, min(file) AS first_doc, count(*) AS copies FROM c GROUP BY content HAVING count(*) > 1) "
     "SELECT c.file AS doc, g.first_doc, g.copies FROM c JOIN g USING (content)"
 )
+WORD_PAIRS_SQL = _TOKENS + (
+    ", p AS (SELECT unnest(tok[:len(tok) - 1]) AS left_word, unnest(tok[2:]) AS right_word FROM toks WHERE len(tok) > 1), "
+    "c AS (SELECT left_word, right_word, count(*) AS n FROM p GROUP BY 1, 2) "
+    "SELECT left_word, right_word, n, CAST(n AS DOUBLE) * sum(n) OVER () / (CAST(sum(n) OVER (PARTITION BY left_word) AS DOUBLE) "
+    "* sum(n) OVER (PARTITION BY right_word)) AS lift FROM c"
+)

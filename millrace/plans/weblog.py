@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.weblog import TRACKED_PAGES
 from millrace.operators import weblog as ops
+from millrace.operators.text import delivery_check
 from millrace.sources.access_log import access_log_rows, parse_access_log
 from millrace.sources.lines import read_line_table, spread_if_narrow, table_path
 from millrace.sources.sinks import write_delimited
@@ -115,6 +116,21 @@ def browser_hourly_views(spark: SparkSession, root: str) -> DataFrame:
     return ops.browser_hourly_views(parsed_access_log(spark, root, keep=()))
 
 
+def page_referrer_paths(spark: SparkSession, root: str) -> DataFrame:
+    """How visits begin: referring domain, landing page and next page, ranked per day."""
+    return ops.page_referrer_paths(parsed_access_log(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors first seen on a day who come back on each later day."""
+    return ops.visitor_retention(parsed_access_log(spark, root, keep=()))
+
+
+def access_log_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """Lost parts, repeated lines and second names of every delivered log file."""
+    return delivery_check(read_line_table(spark, table_path(root, ACCESS_TABLE)))
+
+
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits per client address, split at more than 30 idle minutes."""
     return ops.visitor_sessions(parsed_access_log(spark, root, keep=()))
@@ -278,3 +294,26 @@ VISITOR_SESSIONS_SQL = _WITH + (
     "SELECT remote_addr, CAST(session AS BIGINT) AS session, min(ts) AS start, max(ts) AS \"end\", count(*) AS requests, "
     "count(DISTINCT request) AS pages, date_diff('second', min(ts), max(ts)) AS duration_seconds FROM s GROUP BY 1, 2"
 )
+PAGE_REFERRER_PATHS_SQL = _WITH + (
+    f", v AS (SELECT DISTINCT file, \"offset\", remote_addr, ts, request, {_DOMAIN} AS domain FROM parsed WHERE valid AND ts IS NOT NULL), "
+    "s AS (SELECT *, lag(ts) OVER w AS prev, lead(ts) OVER w AS next, lead(request) OVER w AS next_page FROM v "
+    "WINDOW w AS (PARTITION BY remote_addr ORDER BY ts, file, \"offset\")), "
+    "p AS (SELECT strftime(ts, '%Y%m%d') AS day, domain, request AS landing_page, next_page, count(*) AS visits FROM s "
+    "WHERE (prev IS NULL OR date_diff('second', prev, ts) > 1800) AND date_diff('second', ts, next) <= 1800 GROUP BY ALL) "
+    "SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY visits DESC) AS INTEGER) AS rank FROM p"
+)
+VISITOR_RETENTION_SQL = _WITH + (
+    ", d AS (SELECT DISTINCT remote_addr, CAST(ts AS DATE) AS day FROM parsed WHERE valid AND ts IS NOT NULL), "
+    "f AS (SELECT remote_addr, min(day) AS first FROM d GROUP BY 1) "
+    "SELECT strftime(first, '%Y%m%d') AS first_day, CAST(day - first AS INTEGER) AS days_later, count(*) AS visitors "
+    "FROM d JOIN f USING (remote_addr) GROUP BY 1, 2"
+)
+ACCESS_LOG_DELIVERY_CHECK_SQL = (
+    "WITH c AS (SELECT file, \"offset\", any_value(line) AS line, count(*) AS n FROM access_log GROUP BY 1, 2), "
+    "e AS (SELECT *, \"offset\" + octet_length(encode(line)) + 1 AS stop FROM c), "
+    "g AS (SELECT *, greatest(0, \"offset\" - coalesce(max(stop) OVER (PARTITION BY file ORDER BY \"offset\" "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS gap FROM e), "
+    "s AS (SELECT file, count(*) AS lines, CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, CAST(sum(gap) AS BIGINT) AS missing_bytes, "
+    "list(line ORDER BY \"offset\") AS content FROM g GROUP BY file) "
+    "SELECT file, lines, repeated_rows, missing_bytes, min(file) OVER (PARTITION BY content) AS first_file FROM s"
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -42,17 +42,39 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files (one file, or every file below a folder) as lines.
 
     ``file`` is the path relative to ``path`` (the file name if that is a
-    file); the text reader gives no byte offsets, so ``offset`` is NULL. Jobs
-    that need offsets read line tables instead.
+    file); ``offset`` is NULL. ``load_line_tree`` finds offsets as well.
     """
+    return _text_rows(spark, path).select("file", F.lit(None).cast("bigint").alias("offset"), "line")
+
+
+def _text_rows(spark: SparkSession, path: str, *more: str, **options: str) -> DataFrame:
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substr(full, F.instr(full, root) + F.lit(len(root) + 1))
-    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+    return spark.read.options(recursiveFileLookup="true", **options).text(path).select(
         F.when(relative != "", relative).otherwise(F.col("_metadata.file_name")).alias("file"),
-        F.lit(None).cast("bigint").alias("offset"),
         F.col("value").alias("line"),
+        *[F.expr(column) for column in more],
+    )
+
+
+def load_line_tree(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file below ``path`` with the byte offset where it starts.
+
+    Lines end only at a newline. Within one block of a file, rows come in file
+    order, so their lengths add up to offsets; the lengths of earlier blocks,
+    one row each, are added to that. A huge file is therefore numbered by as
+    many tasks as it has blocks.
+    """
+    lines = _text_rows(spark, path, "_metadata.file_block_start AS block", lineSep="\n").withColumns(
+        {"order": F.monotonically_increasing_id(), "size": F.octet_length("line") + F.lit(1).cast("bigint")}
     )
+    blocks = lines.groupBy("file", "block").agg(F.sum("size").alias("total"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = blocks.select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    upto = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.withColumn("within", F.coalesce(F.sum("size").over(upto), F.lit(0)))
+    return placed.join(bases, ["file", "block"]).select("file", (F.col("base") + F.col("within")).alias("offset"), "line")
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

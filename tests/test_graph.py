@@ -2,8 +2,10 @@ import heapq
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import graph as ops
+from millrace.operators.components import components
 from millrace.plans import graph as plans
 from millrace.sources.graph import parse_graph
 from millrace.sources.lines import read_text_lines
@@ -161,3 +163,65 @@ def test_reachable_counts_of_long_chains(spark):
     v, e = parse_graph(lines_df(spark, texts))
     got = sorted(tuple(r) for r in ops.reachable_counts(v, e).collect())
     assert got == [(0, n, n), (5, n - 5, n - 5)]
+
+
+def test_chain_is_one_component(spark):
+    links = spark.range(1, 60).select(F.col("id").alias("high"), (F.col("id") - 1).alias("low"))
+    assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 60)}
+
+
+def brute_routes(texts):
+    """Bellman-Ford over whole routes: cheapest, then shortest, then smallest read backwards."""
+    edges, best = [], {}
+    for text in texts:
+        vid, rest = text.split("\t")
+        distance, state, targets = rest.split("|")
+        numbers = [int(x) for x in targets.split(",") if x]
+        edges += [(int(vid), dst, w) for dst, w in zip(numbers[::2], numbers[1::2])]
+        if state == "1" and distance != "MAX":
+            best[int(vid)] = (int(distance), 1, (int(vid),))
+    changed = True
+    while changed:
+        changed = False
+        for src, dst, weight in edges:
+            if src in best:
+                distance, hops, back = best[src]
+                offer = (distance + weight, hops + 1, (dst, *back))
+                if dst not in best or offer < best[dst]:
+                    best[dst], changed = offer, True
+    return {vid: (distance, list(back[::-1])) for vid, (distance, _, back) in best.items()}
+
+
+def test_routes_match_whole_route_search(spark):
+    # Made-up roads with ties, a free cycle, a downhill edge and a negative cycle out of reach.
+    tricky = ["1\t0|1|2,1,3,1,4,2,", "2\tMAX|0|4,1,5,3,", "3\tMAX|0|4,1,1,-1,", "4\tMAX|0|5,0,", "5\tMAX|0|4,0,6,-7,", "7\t9|1|6,1,",
+              "8\tMAX|0|9,-1,", "9\tMAX|0|8,-1,1,5,", "10\tMAX|1|1,1,"]
+    got = {r.id: (r.distance, r.route) for r in ops.shortest_routes(*parse_graph(lines_df(spark, tricky))).collect()}
+    assert got == brute_routes(tricky)
+    root = data_root("sf0.01")
+    texts = [r.line for name in ("graph_lines", "road_lines") for r in spark.read.parquet(f"{root}/{name}.parquet").collect()]
+    got = {r.id: (r.distance, r.route) for r in plans.shortest_path_routes(spark, root).collect()}
+    assert got == brute_routes(texts)
+
+
+def test_components_match_union_find(spark):
+    root = data_root("odd")
+    _, edges = plans.graph(spark, root)
+    ids = {r.id for r in plans.graph_degree_stats(spark, root).collect()}
+    parent = {i: i for i in ids}
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for edge in edges.collect():
+        low, high = sorted((find(edge.src), find(edge.dst)))
+        parent[high] = low
+    assert {r.id: r.component for r in plans.graph_components(spark, root).collect()} == {i: find(i) for i in ids}
+
+
+def test_unreached_frontier_is_exported_as_expanded(spark, scratch_dir):
+    lines_df(spark, ["1\t0|1|2,4,", "3\tMAX|1|2,1,", "5\tMAX|2|"]).write.parquet(f"{scratch_dir}/graph_lines.parquet")
+    got = {r.id: r.line for r in plans.graph_export(spark, scratch_dir).collect()}
+    assert got == {1: "1\t0|2|2,4,", 2: "2\t4|2|", 3: "3\tMAX|2|2,1,", 5: "5\tMAX|0|"}

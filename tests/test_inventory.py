@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from millrace.functions.parse import lenient_int
 from millrace.operators import logetl
 from millrace.sources import records
-from millrace.sources.lines import read_documents, read_lines
+from millrace.sources.lines import load_line_tree, read_documents, read_lines
 from millrace.sources.sinks import write_delimited
 
 
@@ -73,3 +73,23 @@ def test_export_rows_separator(spark):
     )
     got = [tuple(r) for r in logetl.log_export_rows(logetl.rows_at_level(log), sep=" ").collect()]
     assert got == [("2024-01-01", "10:00:00", "WARN", "c:", "a b")]
+
+
+def test_raw_lines_get_their_byte_offsets(spark, scratch_dir):
+    texts = {"a/x.log": "één\n\ntab\t\r\n" + "long line \n" * 500, "b/c/x.log": "no newline at the end"}
+    want = set()
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"))
+        with open(f"{scratch_dir}/{name}", "w", newline="") as out:
+            out.write(text)
+        at = 0
+        for line in text.removesuffix("\n").split("\n"):
+            want.add((name, at, line))
+            at += len(line.encode()) + 1
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = [tuple(r) for r in load_line_tree(spark, scratch_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert len(got) == len(want) and set(got) == want

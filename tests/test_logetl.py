@@ -19,6 +19,8 @@ ORACLE = [
     ("daemon_log_records", plans.DAEMON_LOG_RECORDS_SQL),
     ("exception_counts", plans.EXCEPTION_COUNTS_SQL),
     ("userinfo_reload_count", plans.USERINFO_RELOAD_COUNT_SQL),
+    ("warehouse_row_counts", plans.WAREHOUSE_ROW_COUNTS_SQL),
+    ("log_message_patterns", plans.LOG_MESSAGE_PATTERNS_SQL),
 ]
 
 

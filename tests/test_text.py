@@ -18,6 +18,7 @@ ORACLE = [
     ("tf_idf", plans.TF_IDF_SQL),
     ("document_token_counts", plans.DOCUMENT_TOKEN_COUNTS_SQL),
     ("duplicate_documents", plans.DUPLICATE_DOCUMENTS_SQL),
+    ("word_pairs", plans.WORD_PAIRS_SQL),
 ]
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import weblog as ops
+from millrace.operators.sessions import visits
 from millrace.plans import weblog as plans
 from millrace.sources.access_log import parse_access_log
 from tests.conftest import data_root
@@ -27,6 +28,9 @@ ORACLE = [
     ("bytes_per_page", plans.BYTES_PER_PAGE_SQL),
     ("referrer_page_views", plans.REFERRER_PAGE_VIEWS_SQL),
     ("browser_hourly_views", plans.BROWSER_HOURLY_VIEWS_SQL),
+    ("page_referrer_paths", plans.PAGE_REFERRER_PATHS_SQL),
+    ("visitor_retention", plans.VISITOR_RETENTION_SQL),
+    ("access_log_delivery_check", plans.ACCESS_LOG_DELIVERY_CHECK_SQL),
 ]
 
 
@@ -111,23 +115,18 @@ def test_sessions_match_duckdb(spark):
 
 
 def test_sessions_cross_bucket_boundaries(spark):
-    from millrace.operators.sessions import sessionize
-
     # Made-up visit times for two addresses; gaps straddle hour and day boundaries.
     times = {
         "a": ["2026-04-06 09:50:00", "2026-04-06 10:10:00", "2026-04-06 10:41:00", "2026-04-06 23:59:00", "2026-04-07 00:20:00"],
         "b": ["2026-04-06 10:00:00", "2026-04-06 10:00:00", "2026-04-06 10:30:00", "2026-04-06 11:00:01"],
     }
-    rows = [(k, t) for k, ts in times.items() for t in ts]
-    df = spark.createDataFrame(rows, "k string, t string").select("k", F.to_timestamp_ntz("t").alias("t"))
-    got = sorted((r.k, str(r.t), r.session) for r in sessionize(df, "k", "t", 1800).collect())
-    want = sorted(
-        [("a", "2026-04-06 09:50:00", 1), ("a", "2026-04-06 10:10:00", 1), ("a", "2026-04-06 10:41:00", 2),
-         ("a", "2026-04-06 23:59:00", 3), ("a", "2026-04-07 00:20:00", 3),
-         ("b", "2026-04-06 10:00:00", 1), ("b", "2026-04-06 10:00:00", 1), ("b", "2026-04-06 10:30:00", 1),
-         ("b", "2026-04-06 11:00:01", 2)]
-    )
-    assert got == want
+    rows = [(k, t, t[-5:-3]) for k, ts in times.items() for t in ts]
+    df = spark.createDataFrame(rows, "k string, t string, page string").withColumn("t", F.to_timestamp_ntz("t"))
+    got = sorted((r.k, r.session, str(r.start)[11:], r.requests, r.pages, r.duration_seconds) for r in visits(df, "k", "t", "page").collect())
+    assert got == [
+        ("a", 1, "09:50:00", 2, 2, 1200), ("a", 2, "10:41:00", 1, 1, 0), ("a", 3, "23:59:00", 2, 2, 1260),
+        ("b", 1, "10:00:00", 3, 2, 1800), ("b", 2, "11:00:01", 1, 1, 0),
+    ]
 
 
 def test_hours_do_not_depend_on_the_session_zone(spark):
