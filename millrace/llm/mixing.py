@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import count_words, saved
+from millrace.llm.tables import count_words
+from millrace.operators.common import saved
 
 #: Documents of one source that are ordered together in one task, on average.
 SLICE_ROWS = 4_000

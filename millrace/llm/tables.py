@@ -1,28 +1,13 @@
-"""Intermediate tables and text helpers shared by the corpus operators."""
+"""Text helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.session import work_dir
-
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back.
-
-    That computes it once, cuts its lineage, survives lost executors, and
-    gives the planner its true size, so only tables that really are small
-    get broadcast in later joins.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, "corpus")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def count_words(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
