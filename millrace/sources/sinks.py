@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -84,38 +84,32 @@ def export_jdbc(
     writer.save()
 
 
-def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str], bucket_of: str, buckets: int = 64) -> int:
+def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str], file_col: str, buckets: int = 64) -> int:
     """Upsert-by-key into a Parquet table at ``path``: append rows whose key is new.
 
-    The table is partitioned by ``bucket = pmod(xxhash64(bucket_of), buckets)``.
-    Only the buckets present in ``df`` are read for the anti-join (their ids,
-    at most ``buckets`` numbers, reach the driver), so a load that touches a
-    few files reads a small part of a large table. Rows repeated within
-    ``df`` collapse to one. Loading the same rows again adds nothing, which
-    makes re-runs and replays after a failure safe. Returns rows added.
+    ``file_col``, one of the keys, names the source file of a row. The table is
+    partitioned by a hash of it into ``buckets``, a number that must stay the same
+    for one table: choose it so that a bucket is small against a load. Only
+    the buckets of the files in ``df`` are read (their ids, at most ``buckets``
+    numbers, reach the driver), and of those only the keys of these files are
+    compared. Rows repeated within ``df`` collapse to one. Loading the same
+    rows again adds nothing, which makes re-runs and replays after a failure
+    safe. Returns rows added.
     """
     spark = df.sparkSession
-    batch = (
-        df.dropDuplicates(list(keys))
-        .withColumn("bucket", F.pmod(F.xxhash64(F.col(bucket_of)), F.lit(buckets)).cast("int"))
-        .cache()
-    )
+    bucket = F.pmod(F.xxhash64(F.col(file_col)), F.lit(buckets)).cast("int").alias("bucket")
+    touched = [r.bucket for r in df.select(bucket).distinct().collect()]
+    if not touched:
+        return 0
+    new = df.dropDuplicates(list(keys))
     try:
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return 0
-        try:
-            existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select("bucket", *keys)
-            new = batch.join(existing, ["bucket", *keys], "left_anti")
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            new = batch
-        new = new.select(*df.columns, "bucket").cache()
-        added = new.count()
-        if added:
-            new.write.mode("append").partitionBy("bucket").parquet(path)
-        new.unpersist()
-        return added
-    finally:
-        batch.unpersist()
+        existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*keys)
+        known = existing.join(df.select(file_col).distinct(), file_col, "left_semi")
+        new = new.join(known, list(keys), "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    added = Observation()
+    counted = new.observe(added, F.count(F.lit(1)).alias("n"))
+    counted.select(*df.columns, bucket).hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)
+    return added.get["n"]

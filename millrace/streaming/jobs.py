@@ -2,7 +2,7 @@
 
 With ``available_now=True`` the query processes every file present and
 stops (a scheduled incremental run); otherwise it keeps polling the folder
-every ``interval``. ``out`` holds the job's tables; ``checkpoint`` holds
+every ``interval``. A batch takes a bounded number of files. ``out`` holds the job's tables; ``checkpoint`` holds
 its progress and state and must stay with it across restarts.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators import logetl, relational, text, weblog
-from millrace.sources.access_log import ACCESS_COLUMNS, parse_access_log
+from millrace.sources.access_log import ACCESS_COLUMNS, access_log_rows, parse_access_log
 from millrace.sources.daemon_log import parse_daemon_log
 from millrace.sources.records import parse_traffic
 from millrace.sources.sinks import export_jdbc, merge_new_rows
-from millrace.streaming.sinks import BatchTable, ChangelogTable
+from millrace.streaming.sinks import BatchTable, SumTable
 from millrace.streaming.sources import line_stream
 
 HOURLY = ("hour", "hour string, pv bigint")
@@ -28,20 +28,21 @@ TOTALS = ("msisdn", "msisdn string, up_packets bigint, down_packets bigint, up_b
 WARN_SCHEMA = "rdate string, time string, type string, relateclass string, information string"
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def _changelog(out: str, spec) -> ChangelogTable:
+def _sums(out: str, spec) -> SumTable:
     keys, schema = spec
-    return ChangelogTable(out, [keys] if isinstance(keys, str) else list(keys), schema)
+    return SumTable(out, [keys] if isinstance(keys, str) else list(keys), schema)
 
 
-def _aggregate(spark, agg: DataFrame, out: str, spec, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
-    table = _changelog(out, spec)
-    return _start(agg, table.write_batch, checkpoint, "update", available_now, interval)
+def _add_up(lines: DataFrame, aggregate, out: str, spec, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Apply ``aggregate`` to the lines of each batch and add the result to the table at ``out``."""
+    table = _sums(out, spec)
+    return _start(lines, lambda batch, i: table.write_batch(aggregate(batch), i), checkpoint, available_now, interval)
 
 
 # -- access log ---------------------------------------------------------------
@@ -49,34 +50,42 @@ def _aggregate(spark, agg: DataFrame, out: str, spec, checkpoint: str, available
 
 def start_hourly_views(spark: SparkSession, folder: str, out: str, checkpoint: str, glob=None, available_now=True, interval="1 minute"):
     """Running request count per wall-clock hour."""
-    parsed = parse_access_log(line_stream(spark, folder, glob), keep=())
-    agg = weblog.hourly_views(parsed)
-    return _aggregate(spark, agg, out, HOURLY, checkpoint, available_now, interval)
+
+    def views(batch: DataFrame) -> DataFrame:
+        return weblog.hourly_views(parse_access_log(batch, keep=()))
+
+    return _add_up(line_stream(spark, folder, glob), views, out, HOURLY, checkpoint, available_now, interval)
 
 
 def hourly_views_result(spark: SparkSession, out: str) -> DataFrame:
-    return _changelog(out, HOURLY).current(spark)
+    return _sums(out, HOURLY).current(spark)
 
 
 def start_page_views(spark: SparkSession, folder: str, out: str, checkpoint: str, glob=None, available_now=True, interval="1 minute"):
     """Running view count per tracked page."""
-    parsed = parse_access_log(line_stream(spark, folder, glob), keep=())
-    return _aggregate(spark, weblog.page_views(parsed), out, PAGES, checkpoint, available_now, interval)
+
+    def views(batch: DataFrame) -> DataFrame:
+        return weblog.page_views(parse_access_log(batch, keep=()))
+
+    return _add_up(line_stream(spark, folder, glob), views, out, PAGES, checkpoint, available_now, interval)
 
 
 def page_views_result(spark: SparkSession, out: str) -> DataFrame:
-    return _changelog(out, PAGES).current(spark)
+    return _sums(out, PAGES).current(spark)
 
 
 def start_daily_unique_ips(spark: SparkSession, folder: str, out: str, checkpoint: str, glob=None, available_now=True, interval="1 minute"):
-    """Running exact visitors per day, kept as per (day, address) counts in state."""
-    rows = weblog.timed_requests(parse_access_log(line_stream(spark, folder, glob), keep=()))
-    agg = rows.groupBy("day", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
-    return _aggregate(spark, agg, out, DAY_ADDR, checkpoint, available_now, interval)
+    """Running exact visitors per day, kept as counts per (day, address)."""
+
+    def requests(batch: DataFrame) -> DataFrame:
+        rows = weblog.timed_requests(parse_access_log(batch, keep=()))
+        return rows.groupBy("day", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
+
+    return _add_up(line_stream(spark, folder, glob), requests, out, DAY_ADDR, checkpoint, available_now, interval)
 
 
 def daily_unique_ips_result(spark: SparkSession, out: str) -> DataFrame:
-    per_addr = _changelog(out, DAY_ADDR).current(spark)
+    per_addr = _sums(out, DAY_ADDR).current(spark)
     return per_addr.groupBy("day").agg(F.count(F.lit(1)).alias("unique_ips"), F.sum("n").cast("bigint").alias("pv"))
 
 
@@ -88,14 +97,11 @@ def start_access_log_ingest(spark: SparkSession, folder: str, out: str, checkpoi
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_log(batch, keep=("file", "offset", "line")).cache()
-        try:
-            merge_new_rows(parsed.withColumn("ts", F.col("ts").cast("timestamp")).select("file", "offset", *ACCESS_COLUMNS), f"{out}/table", ["file", "offset"], "file", buckets)
-            merge_new_rows(weblog.quarantine(parsed), f"{out}/quarantine", ["file", "offset"], "file", buckets)
-        finally:
-            parsed.unpersist()
+        rejects = weblog.quarantine(parse_access_log(batch, keep=("file", "offset", "line")))
+        merge_new_rows(access_log_rows(batch), f"{out}/table", ["file", "offset"], "file", buckets)
+        merge_new_rows(rejects, f"{out}/quarantine", ["file", "offset"], "file", buckets)
 
-    return _start(line_stream(spark, folder, glob), sink, checkpoint, "append", available_now, interval)
+    return _start(line_stream(spark, folder, glob), sink, checkpoint, available_now, interval)
 
 
 def ingest_result(spark: SparkSession, out: str) -> DataFrame:
@@ -111,12 +117,11 @@ def quarantine_result(spark: SparkSession, out: str) -> DataFrame:
 
 def start_word_count(spark: SparkSession, folder: str, out: str, checkpoint: str, glob=None, available_now=True, interval="1 minute"):
     """Running occurrences of every token."""
-    agg = text.word_count(line_stream(spark, folder, glob))
-    return _aggregate(spark, agg, out, WORDS, checkpoint, available_now, interval)
+    return _add_up(line_stream(spark, folder, glob), text.word_count, out, WORDS, checkpoint, available_now, interval)
 
 
 def word_count_result(spark: SparkSession, out: str) -> DataFrame:
-    return _changelog(out, WORDS).current(spark)
+    return _sums(out, WORDS).current(spark)
 
 
 # -- daemon log -----------------------------------------------------------------
@@ -156,7 +161,7 @@ def start_warn_export(spark: SparkSession, folder: str, out: str, checkpoint: st
     """
     rows = logetl.logs_at_level(parse_daemon_log(line_stream(spark, folder, glob)), "WARN")
     write = sink or BatchTable(out, WARN_SCHEMA).write_batch
-    return _start(rows, write, checkpoint, "append", available_now, interval)
+    return _start(rows, write, checkpoint, available_now, interval)
 
 
 def warn_export_result(spark: SparkSession, out: str) -> DataFrame:
@@ -171,19 +176,19 @@ def start_traffic_totals(spark: SparkSession, folder: str, out: str, checkpoint:
 
     Returns the two queries (totals, quarantine); each has its own progress.
     """
-    parsed = parse_traffic(line_stream(spark, folder, glob))
-    agg = (
-        parsed.where(F.col("well_formed"))
-        .groupBy("msisdn")
-        .agg(*[F.sum(c).alias(c) for c in ("up_packets", "down_packets", "up_bytes", "down_bytes")])
-    )
-    totals = _aggregate(spark, agg, f"{out}/totals", TOTALS, f"{checkpoint}/totals", available_now, interval)
-    bad = relational.malformed_records(parsed)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        counters = ("up_packets", "down_packets", "up_bytes", "down_bytes")
+        return parse_traffic(batch).where(F.col("well_formed")).groupBy("msisdn").agg(*[F.sum(c).alias(c) for c in counters])
+
+    lines = line_stream(spark, folder, glob)
+    totals = _add_up(lines, sums, f"{out}/totals", TOTALS, f"{checkpoint}/totals", available_now, interval)
+    bad = relational.malformed_records(parse_traffic(lines))
     writer = bad.writeStream.format("parquet").option("path", f"{out}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return totals, writer.start()
 
 
 def traffic_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    current = _changelog(f"{out}/totals", TOTALS).current(spark)
+    current = _sums(f"{out}/totals", TOTALS).current(spark)
     return current.withColumn("route", F.when(F.length("msisdn") == 11, 0).otherwise(1))

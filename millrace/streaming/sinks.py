@@ -9,17 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class ChangelogTable:
-    """A keyed table kept as a log of per-batch updates plus snapshots.
-
-    Each micro-batch writes the new values of the keys it changed into the
-    partition ``batch=<id>`` with dynamic partition overwrite, so a replayed
-    batch replaces its own partition instead of adding to it. Every
-    ``compact_every`` batches the current rows are written to
-    ``snapshot-<id>`` and then recorded in a small index; reads take the
-    latest recorded snapshot and only the log partitions after it, so read
-    cost stays bounded however long the stream runs. A failure between the
-    two writes leaves the previous snapshot in use, which is still correct.
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written so far with their ``batch``; none if nothing was written yet."""
+    schema = f"{schema}, batch bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_partition(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write ``df`` as the partition ``batch=<id>``, replacing what an earlier try of the batch left there."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+class SumTable:
+    """A table of sums per key, kept as the partial sums of every micro-batch.
+
+    Each batch adds up its own rows and writes them to its own partition; reads
+    add up the partitions. So the stream needs no state store, however many
+    keys it meets, and a replayed batch replaces its partition instead of
+    counting twice. Every ``compact_every`` batches the sums so far are written
+    to a snapshot and recorded; reads take the latest recorded snapshot and the
+    batches after it, so their cost stays bounded. A failure in between leaves
+    the previous snapshot in use, which is still correct.
     """
 
     def __init__(self, path: str, keys: Sequence[str], schema: str, compact_every: int = 50):
@@ -28,66 +43,30 @@ class ChangelogTable:
         self.schema = schema
         self.compact_every = compact_every
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/log")
-        )
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(df.sparkSession, batch_id)
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        index = self._read(spark, f"{self.path}/snapshots")
-        if index is None:
-            return None
-        if upto is not None:
-            index = index.where(F.col("batch") <= upto)
-        return index.agg(F.max("batch")).first()[0]
-
-    def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        empty = spark.createDataFrame([], self.schema)
-        values = [c for c in empty.columns if c not in self.keys]
-        snap_id = self._latest_snapshot(spark, upto)
-        parts = []
-        if snap_id is not None:
-            snap = spark.read.parquet(f"{self.path}/snapshot-{snap_id}").select(*empty.columns)
-            parts.append(snap.withColumn("batch", F.lit(snap_id).cast("long")))
-        log = self._read(spark, f"{self.path}/log")
-        if log is not None:
-            if snap_id is not None:
-                log = log.where(F.col("batch") > snap_id)
-            if upto is not None:
-                log = log.where(F.col("batch") <= upto)
-            parts.append(log.select(*empty.columns, "batch"))
-        if not parts:
-            return empty
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-        return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
+    def write_batch(self, sums: DataFrame, batch_id: int) -> None:
+        write_partition(sums, batch_id, f"{self.path}/log")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = sums.sparkSession
+            write_partition(self._total(spark, batch_id), batch_id, f"{self.path}/snapshots")
+            write_partition(spark.createDataFrame([(True,)], "done boolean"), batch_id, f"{self.path}/recorded")
+
+    def _total(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Sums over all batches, or over those up to ``batch_id``, from the snapshot before it."""
+        batch = F.col("batch")
+        recorded = read_batches(spark, f"{self.path}/recorded", "done boolean")
+        log = read_batches(spark, f"{self.path}/log", self.schema)
+        if batch_id is not None:
+            recorded, log = recorded.where(batch < batch_id), log.where(batch <= batch_id)
+        last = recorded.agg(F.max("batch")).first()[0]
+        if last is not None:
+            snapshot = read_batches(spark, f"{self.path}/snapshots", self.schema).where(batch == last)
+            log = log.where(batch > last).union(snapshot)
+        values = [c for c in log.columns if c not in (*self.keys, "batch")]
+        return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
-        return self._fold(spark)
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the rows as of ``batch_id`` to a snapshot and record it."""
-        self._fold(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self.path}/snapshot-{batch_id}")
-        (
-            spark.createDataFrame([(batch_id, True)], "batch long, recorded boolean")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/snapshots")
-        )
+        """The sums of every key over all batches."""
+        return self._total(spark)
 
 
 class BatchTable:
@@ -102,17 +81,7 @@ class BatchTable:
         self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
+        write_partition(df, batch_id, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        empty = spark.createDataFrame([], self.schema)
-        try:
-            return spark.read.parquet(self.path).select(*empty.columns)
-        except AnalysisException:
-            return empty
+        return read_batches(spark, self.path, self.schema).drop("batch")

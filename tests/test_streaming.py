@@ -3,13 +3,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import text
 from millrace.plans import logetl as lplans
 from millrace.plans import relational as rplans
 from millrace.plans import streams
 from millrace.plans import text as tplans
 from millrace.plans import weblog as wplans
 from millrace.streaming import jobs
-from millrace.streaming.sinks import BatchTable, ChangelogTable
+from millrace.streaming.sinks import BatchTable, SumTable
 from tests.conftest import data_root
 
 PAIRS = [
@@ -88,29 +89,37 @@ def test_restart_counts_each_file_once(spark, scratch_dir):
 
 
 def test_batch_sinks_are_idempotent(spark, scratch_dir):
-    table = ChangelogTable(f"{scratch_dir}/c", ["k"], "k string, v bigint")
+    table = SumTable(f"{scratch_dir}/c", ["k"], "k string, v bigint")
+    assert table.current(spark).count() == 0
     one = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
     two = spark.createDataFrame([("a", 5)], "k string, v bigint")
-    table.write_batch(one, 0)
-    table.write_batch(two, 1)
-    table.write_batch(two, 1)
-    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 2)]
+    for batch_id, rows in [(0, one), (1, two), (1, two)]:
+        table.write_batch(rows, batch_id)
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 6), ("b", 2)]
     rows = BatchTable(f"{scratch_dir}/b", "k string, v bigint")
     rows.write_batch(one, 3)
     rows.write_batch(one, 3)
     assert rows.read(spark).count() == 2
 
 
-def test_changelog_compaction_keeps_latest_rows(spark, scratch_dir):
-    table = ChangelogTable(f"{scratch_dir}/cc", ["k"], "k string, v bigint", compact_every=2)
-    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+def test_snapshots_keep_the_sums(spark, scratch_dir):
+    table = SumTable(f"{scratch_dir}/cc", ["k"], "k string, v bigint", compact_every=2)
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)], [("a", 1)]]
     for batch_id, rows in enumerate(updates):
-        table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
-        if batch_id == 2:
+        for _ in range(1 + (batch_id == 2)):  # one batch is replayed after its snapshot
             table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
-    assert table._latest_snapshot(spark) == 4
-    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 5), ("b", 4), ("c", 3)]
-    assert sorted(tuple(r) for r in table._fold(spark, upto=2).collect()) == [("a", 2), ("b", 1), ("c", 3)]
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 9), ("b", 5), ("c", 3)]
+
+
+def test_backlog_is_taken_in_small_batches(spark, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(f"{data_root('sf0.001')}/token_files.parquet")
+    lines.repartition(5).write.parquet(f"{scratch_dir}/in")
+    stream = jobs.line_stream
+    monkeypatch.setattr(jobs, "line_stream", lambda spark, folder, glob: stream(spark, folder, glob, 2))
+    query = jobs.start_word_count(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out/log").select("batch").distinct().count() == 3
+    assert bag(jobs.word_count_result(spark, f"{scratch_dir}/out")) == bag(text.word_count(lines))
 
 
 @pytest.mark.parametrize("name,batch", PAIRS[:1] + PAIRS[3:4], ids=[n for n, _ in PAIRS[:1] + PAIRS[3:4]])
@@ -120,3 +129,13 @@ def test_streams_read_tables_of_many_part_files(spark, scratch_dir, name, batch)
         rows.repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
     got = bag(getattr(streams, name)(spark, scratch_dir))
     assert got and got == bag(batch(spark, scratch_dir))
+
+
+def test_second_load_adds_only_new_rows(spark, scratch_dir):
+    lines = spark.read.parquet(f"{data_root('odd')}/access_log.parquet")
+    first = lines.where("offset % 2 = 0")
+    n_first, n_all = (df.select("file", "offset").distinct().count() for df in (first, lines))
+    target = f"{scratch_dir}/log"
+    loads = [streams.run_incremental_load(spark, rows, target) for rows in (first, first, lines, lines.limit(0))]
+    assert loads == [n_first, 0, n_all - n_first, 0]
+    assert spark.read.parquet(target).count() == n_all
