@@ -17,6 +17,8 @@ from millrace.operators.ranking import value_positions
 from millrace.session import checkpoint_root, work_dir
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
+#: Buckets over which the edges of one vertex may spread.
+EDGE_PARTS = 4
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -51,17 +53,29 @@ def relax_round(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def spread_edges(edges: DataFrame, buckets: int) -> tuple[DataFrame, str]:
+    """Save ``edges`` bucketed by ``src`` and ``part``; returns the table and its name.
+
+    ``part`` follows the target, so the edges of one vertex lie in up to
+    ``EDGE_PARTS`` buckets and no task gets all edges of a hub.
+    """
+    parted = edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(EDGE_PARTS)).cast("int").alias("part"), "dst", "weight")
+    return save_bucketed(parted.repartition(buckets, "src", "part"), ["src", "part"], buckets)
+
+
 def relax_known(state: DataFrame, edges: DataFrame) -> DataFrame:
     """``relax_round`` for a state that already has a row for every edge target.
 
     Offers then only update existing rows, so a left outer join suffices; it
-    keeps the state's hash partitioning by ``id``, and with the edges hash
-    partitioned by ``src`` a round shuffles only the pre-aggregated offers.
+    keeps the state's hash partitioning by ``id``. With ``edges`` from
+    ``spread_edges``, a round shuffles the frontier, once per part, and the
+    pre-aggregated offers.
     """
+    parts = F.array(*[F.lit(i) for i in range(EDGE_PARTS)])
     offers = (
         state.where((F.col("state") == FRONTIER) & F.col("distance").isNotNull())
-        .select(F.col("id").alias("src"), "distance")
-        .join(edges, "src")
+        .select(F.col("id").alias("src"), F.explode(parts).alias("part"), "distance")
+        .join(edges, ["src", "part"])
         .groupBy(F.col("dst").alias("id"))
         .agg(F.min(F.col("distance") + F.col("weight")).alias("best"))
     )
@@ -103,10 +117,10 @@ def iterate_to_fixpoint(
     """Relax until the frontier is empty; return the final ``id, distance, state``.
 
     ``vertices`` must include a row for every edge target (``with_edge_targets``).
-    The edges are written once as a table bucketed by ``src`` and every
+    The edges are written once as a bucketed table (``spread_edges``) and every
     round's state as a table bucketed by ``id`` (``save_bucketed``), so a
-    round joins and updates without shuffling either table: only the
-    pre-aggregated offers move. Each written round also ends lineage. The
+    round joins and updates without shuffling either table: only frontier
+    vertices and the pre-aggregated offers move. Each written round also ends lineage. The
     tables have ``buckets`` buckets, by default as many as the session has
     shuffle partitions, so every round spreads over the cluster.
 
@@ -120,7 +134,7 @@ def iterate_to_fixpoint(
     checkpoint_root(spark)
     n_vertices = vertices.count()
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges, edge_table = save_bucketed(edges.select("src", "dst", "weight").repartition(buckets, "src"), "src", buckets)
+    edges, edge_table = spread_edges(edges, buckets)
     in_frontier = F.col("state") == FRONTIER
     state, state_table = save_bucketed(vertices.select("id", "distance", "state").repartition(buckets, "id"), "id", buckets)
     frontier = state.where(in_frontier).count()

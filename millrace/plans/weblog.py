@@ -9,7 +9,7 @@ from millrace.functions.weblog import TRACKED_PAGES
 from millrace.operators import weblog as ops
 from millrace.operators.text import delivery_check
 from millrace.sources.access_log import access_log_rows, parse_access_log
-from millrace.sources.lines import read_line_table, spread_if_narrow, table_path
+from millrace.sources.lines import read_line_table, table_path
 from millrace.sources.sinks import write_delimited
 
 ACCESS_TABLE = "access_log"
@@ -17,13 +17,13 @@ ACCESS_TABLE = "access_log"
 
 def parsed_access_log(spark: SparkSession, root: str, keep=("file", "offset")) -> DataFrame:
     """The access log of ``root`` parsed into typed fields."""
-    lines = spread_if_narrow(read_line_table(spark, table_path(root, ACCESS_TABLE)))
+    lines = read_line_table(spark, table_path(root, ACCESS_TABLE))
     return parse_access_log(lines, keep=keep)
 
 
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every access-log row with its parsed fields and validity flag."""
-    return access_log_rows(spread_if_narrow(read_line_table(spark, table_path(root, ACCESS_TABLE))))
+    return access_log_rows(read_line_table(spark, table_path(root, ACCESS_TABLE)))
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:

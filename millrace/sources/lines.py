@@ -89,16 +89,3 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` tagged with its document (relative path): ``doc, line``."""
     return read_text_lines(spark, path).select(F.col("file").alias("doc"), "line")
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Rebalance rows when the scan yields fewer tasks than the session's parallelism.
-
-    A large file written as one Parquet row group is read by one task; for a
-    parse-heavy job it pays to spread the rows first. The ``rebalance`` hint
-    lets adaptive execution choose partition sizes, so small inputs stay in
-    few partitions. Wide scans (the normal case on large data) are unchanged.
-    """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.hint("rebalance")
-    return df

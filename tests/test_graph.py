@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import graph as ops
+from millrace.operators.common import drop_work_table
 from millrace.operators.components import components
 from millrace.plans import graph as plans
 from millrace.sources.graph import parse_graph
@@ -225,3 +226,11 @@ def test_unreached_frontier_is_exported_as_expanded(spark, scratch_dir):
     lines_df(spark, ["1\t0|1|2,4,", "3\tMAX|1|2,1,", "5\tMAX|2|"]).write.parquet(f"{scratch_dir}/graph_lines.parquet")
     got = {r.id: r.line for r in plans.graph_export(spark, scratch_dir).collect()}
     assert got == {1: "1\t0|2|2,4,", 2: "2\t4|2|", 3: "3\tMAX|2|2,1,", 5: "5\tMAX|0|"}
+
+
+def test_edges_of_a_hub_lie_in_several_tasks(spark):
+    hub = spark.range(1000).select(F.lit(7).cast("bigint").alias("src"), F.col("id").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
+    edges, table = ops.spread_edges(hub, 8)
+    assert edges.count() == 1000
+    assert edges.select(F.spark_partition_id()).distinct().count() > 1
+    drop_work_table(spark, table)
