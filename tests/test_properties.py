@@ -81,12 +81,13 @@ def test_word_count_independent_of_partitions(spark, docs, parts):
     assert got == dict(want)
 
 
-def graph_lines(n, edges, sources):
+def graph_lines(n, edges, sources, first=0):
+    """Lines of a graph whose ids count from ``first``."""
     out = []
     for v in range(n):
-        es = "".join(f"{d},{w}," for s, d, w in edges if s == v)
+        es = "".join(f"{d + first},{w}," for s, d, w in edges if s == v)
         head = "0|1|" if v in sources else "MAX|0|"
-        out.append(f"{v}\t{head}{es}")
+        out.append(f"{v + first}\t{head}{es}")
     return out
 
 
@@ -118,14 +119,14 @@ graphs = st.integers(min_value=1, max_value=8).flatmap(
 )
 
 
-@SETTINGS
-@given(graphs)
-def test_shortest_paths_match_dijkstra(spark, g):
-    n, edges, sources = g
-    texts_ = graph_lines(n, edges, sources)
+@settings(SETTINGS, max_examples=4)
+@given(st.lists(graphs, min_size=5, max_size=10))
+def test_shortest_paths_match_dijkstra(spark, parts):
+    """Several random graphs side by side, so that one run of the loop checks them all."""
+    texts_ = [line for i, part in enumerate(parts) for line in graph_lines(*part, first=100 * i)]
     df = spark.createDataFrame([("g", i, t) for i, t in enumerate(texts_)], "file string, offset bigint, line string")
     v, e = parse_graph(df)
     got = {r.id: r.distance for r in gops.shortest_paths(v, e).collect()}
-    assert got == dijkstra(n, edges, sources)
+    assert got == {100 * i + id_: d for i, part in enumerate(parts) for id_, d in dijkstra(*part).items()}
     again_v, again_e = parse_graph(format_graph(v.select("id", "distance", "state"), v).withColumn("file", F.lit("g")))
     assert sorted(tuple(r) for r in again_e.collect()) == sorted(tuple(r) for r in e.collect())
