@@ -17,8 +17,10 @@ BAND = 64
 #: Bytes of benchmark text that are searched for, and broadcast, at once.
 BLOCK_BYTES = 16 << 20
 _BITS = 20
-#: Bytes of text examined at once, and the gap between its documents, wider than a band.
-CHUNK_BYTES, GAP = 1 << 20, b"\0" * 256
+#: Bytes of text examined at once.
+CHUNK_BYTES = 1 << 20
+#: Passages aligned at once.
+ALIGNED = 1_000
 
 
 def gram_codes(text: bytes) -> np.ndarray:
@@ -31,32 +33,34 @@ def gram_codes(text: bytes) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of all benchmark passages, with the places where each occurs."""
+    """The q-grams of benchmark items, with the places where each occurs.
+
+    A passage is any stretch of ``passage`` bytes of an item, wherever it
+    begins; a shorter item is one passage. Items stand one after another in
+    ``text``, and places in it name their item and byte.
+    """
 
     def __init__(self, items: list[str], passage: int, error_rate: float):
-        self.passages: list[tuple[int, bytes, int]] = []
-        for item, text in enumerate(items):
-            folded = fold_words(text.lower()).strip(b" ")
-            last = max(0, len(folded) - passage)
-            for at in sorted({*range(0, last, passage // 2), last}):
-                part = folded[at : at + passage]
-                edits = min(int(error_rate * len(part)), max(0, (len(part) - Q) // Q))
-                if len(part) >= Q:
-                    self.passages.append((item, part, edits))
-        codes = [gram_codes(part) for _, part, _ in self.passages]
-        sizes = [len(c) for c in codes]
-        flat = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
+        folded = [fold_words(text.lower()).strip(b" ") for text in items]
+        self.text = b"".join(folded)
+        sizes = np.array([len(text) for text in folded], np.int64)
+        self.begin = np.r_[0, np.cumsum(sizes)]
+        self.length = np.minimum(sizes, passage)
+        self.edits = np.minimum((error_rate * self.length).astype(np.int64), np.maximum(0, (self.length - Q) // Q))
+        self.needed = self.length - Q + 1 - Q * self.edits
+        codes = [gram_codes(text) for text in folded]
+        flat = np.concatenate([np.zeros(0, np.uint64), *codes])
         order = np.argsort(flat, kind="stable")
-        self.passage = np.repeat(np.arange(len(codes)), sizes)[order]
-        self.offset = np.concatenate([np.arange(n) for n in sizes])[order] if codes else order
-        self.codes, self.begin, self.count = np.unique(flat[order], return_index=True, return_counts=True)
+        places = [np.arange(len(c)) + at for c, at in zip(codes, self.begin)]
+        self.place = np.concatenate([np.zeros(0, np.int64), *places])[order]
+        self.codes, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << _BITS, bool)
         self.known[self.codes >> np.uint64(64 - _BITS)] = True
-        self.edits = np.array([edits for _, _, edits in self.passages], np.int64)
-        self.needed = np.array([len(part) - Q + 1 - Q * edits for _, part, edits in self.passages], np.int64)
+        #: Stands between texts; no band can span it.
+        self.gap = bytes(2 * BAND + 4 * int(self.edits.max(initial=0)))
 
-    def regions(self, text: bytes) -> list[tuple[int, int]]:
-        """``(passage, first diagonal)`` of each band with enough shared q-grams.
+    def regions(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """``(item, first diagonal, first start, last start)`` of passages that share enough q-grams with a band.
 
         ``k`` edits destroy at most ``Q * k`` of a passage's q-grams and move
         the others by at most ``k`` diagonals, so those left lie in one band.
@@ -64,69 +68,110 @@ class PassageIndex:
         codes = gram_codes(text)
         places = np.flatnonzero(self.known[codes >> np.uint64(64 - _BITS)])
         if not len(places) or not len(self.codes):
-            return []
+            return
         at = np.minimum(np.searchsorted(self.codes, codes[places]), len(self.codes) - 1)
         hit = self.codes[at] == codes[places]
         places, at = places[hit], at[hit]
-        found = []
-        for part in np.array_split(np.arange(len(at)), int(self.count[at].sum()) // 5_000_000 + 1):
-            found.append(self._bands(places[part], at[part]))
-        keys, counts = np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
-        keys, where = np.unique(keys, return_inverse=True)
-        passage, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
-        enough = np.bincount(where, counts, len(keys)) >= self.needed[passage]
-        return list(zip(passage[enough].tolist(), (band[enough] * BAND).tolist()))
-
-    def _bands(self, places: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hits counted by passage and band; a hit near the edge also counts for the band before."""
+        parts = np.array_split(np.arange(len(at)), int(self.count[at].sum()) // 5_000_000 + 1)
+        hits = np.unique(np.concatenate([self._hits(places[part], at[part]) for part in parts]))
+        band, place = (hits >> 32) - (1 << 30), hits & ((1 << 32) - 1)
+        item = np.searchsorted(self.begin, place, "right") - 1
+        # As many q-grams as needed, from one hit on, lie in every passage that begins between ``low`` and ``high``.
+        end = np.arange(len(hits)) + self.needed[item] - 1
+        end, inside = np.minimum(end, len(hits) - 1), end < len(hits)
+        low = np.maximum(place[end] - self.length[item] + Q, self.begin[item])
+        high = np.minimum(place, self.begin[item + 1] - self.length[item])
+        enough = np.flatnonzero(inside & (item[end] == item) & (band[end] == band) & (low <= high))
+        if not len(enough):
+            return
+        item, band, low, high = item[enough], band[enough], low[enough], high[enough]
+        apart = (item[1:] != item[:-1]) | (band[1:] != band[:-1]) | (low[1:] > high[:-1] + 1)
+        cuts = np.flatnonzero(np.r_[True, apart, True])
+        for a, b in zip(cuts[:-1].tolist(), (cuts[1:] - 1).tolist()):
+            start = int(self.begin[item[a]])
+            yield int(item[a]), int(band[a]) * BAND + start, int(low[a]) - start, int(high[b]) - start
+
+    def _hits(self, places: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Band and place of each shared q-gram, as one number; one near the edge also counts for the band before."""
         times = self.count[at]
-        entry = np.repeat(self.begin[at] - np.r_[0, np.cumsum(times)[:-1]], times) + np.arange(times.sum())
-        passage = self.passage[entry]
-        diagonal = np.repeat(places, times) - self.offset[entry]
+        entry = np.repeat(self.first[at] - np.r_[0, np.cumsum(times)[:-1]], times) + np.arange(times.sum())
+        place = self.place[entry]
+        diagonal = np.repeat(places, times) - place
         band = diagonal // BAND
-        shared = diagonal - band * BAND < self.edits[passage]
-        keys = np.r_[passage, passage[shared]] << 40 | np.r_[band, band[shared] - 1] + (1 << 39)
-        return np.unique(keys, return_counts=True)
+        shared = diagonal - band * BAND < self.edits[np.searchsorted(self.begin, place, "right") - 1]
+        return np.unique(np.r_[band, band[shared] - 1] + (1 << 30) << 32 | np.r_[place, place[shared]])
 
     def search(self, texts: list[bytes]) -> list[dict[int, tuple[int, int]]]:
         """For each text the items with a passage in it: number of passages and the fewest edits.
 
         The texts are searched as one, with gaps that no band can span.
         """
-        starts = np.cumsum([0, *[len(text) + len(GAP) for text in texts]])
-        joined = GAP.join(texts)
+        starts = np.cumsum([0, *[len(text) + len(self.gap) for text in texts]])
+        joined = self.gap.join(texts)
         found: list[dict[int, dict[int, int]]] = [{} for _ in texts]
-        for number, diagonal in self.regions(joined):
-            item, part, limit = self.passages[number]
-            edits, end = banded_edits(part, joined, diagonal - limit, BAND + 3 * limit, limit)
-            if edits <= limit:
-                known = found[np.searchsorted(starts, end - 1, "right") - 1].setdefault(item, {})
-                known[number] = min(edits, known.get(number, limit))
+        for item, diagonal, low, high in self.regions(joined):
+            limit, length, begin = int(self.edits[item]), int(self.length[item]), int(self.begin[item])
+            for first in range(low, high + 1, ALIGNED):
+                last = min(high, first + ALIGNED - 1)
+                stretch = self.text[begin + first : begin + last + length]
+                edits, ends = passage_edits(stretch, length, joined, diagonal + first - limit, BAND + 3 * limit, limit)
+                near = np.flatnonzero(edits <= limit)
+                holders = np.searchsorted(starts, ends[near] - 1, "right") - 1
+                for at, n, holder in zip((near + first).tolist(), edits[near].tolist(), holders.tolist()):
+                    known = found[holder].setdefault(item, {})
+                    known[at] = min(n, known.get(at, limit))
         return [{item: (len(e), min(e.values())) for item, e in items.items()} for items in found]
 
 
+def passage_edits(
+    stretch: bytes, length: int, text: bytes, diagonal: int, width: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``banded_edits`` of every passage of ``length`` bytes in ``stretch``, each begun one byte after the last."""
+    n = len(stretch) - length + 1
+    edits, ends = np.full(n, limit + 1), np.zeros(n, np.int64)
+    for i in range(n):
+        begin, end = max(0, diagonal + i), max(0, diagonal + i + width + length)
+        exact = text.find(stretch[i : i + length], begin, end)
+        if exact >= 0:
+            edits[i], ends[i] = 0, exact + length
+    changed = np.flatnonzero(edits)
+    for run in np.split(changed, np.flatnonzero(np.diff(changed) > 1) + 1):
+        if len(run):
+            part = stretch[run[0] : run[-1] + length]
+            edits[run], ends[run] = _align(part, length, text, diagonal + int(run[0]), width, limit)
+    return edits, ends
+
+
+def _align(
+    stretch: bytes, length: int, text: bytes, diagonal: int, width: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Edits and ends of all passages in ``stretch``, aligned side by side."""
+    n = len(stretch) - length + 1
+    line = np.zeros(width + len(stretch), np.uint8)
+    begin = max(0, diagonal)
+    inside = np.frombuffer(text[begin : max(0, diagonal + len(line))], np.uint8)
+    line[begin - diagonal : begin - diagonal + len(inside)] = inside
+    # Cell (k, j) of row i pairs the first i bytes of passage j with text up to diagonal + j + i + k.
+    shifted = np.lib.stride_tricks.sliding_window_view(line, n)
+    own = np.frombuffer(stretch, np.uint8)
+    steps = np.arange(width, dtype=np.int32)[:, None]
+    row = np.zeros((width, n), np.int32)
+    for i in range(length):
+        moved = row + (shifted[i : i + width] != own[i : i + n])
+        moved[:-1] = np.minimum(moved[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(moved - steps, axis=0) + steps
+        if row.min() > limit:
+            break
+    return row.min(0), diagonal + np.arange(n) + length + row.argmin(0)
+
+
 def banded_edits(part: bytes, text: bytes, diagonal: int, width: int, limit: int) -> tuple[int, int]:
     """Fewest edits between ``part`` and a stretch of ``text`` on ``width`` diagonals, and where that ends.
 
     Once more than ``limit`` are needed, the alignment stops.
     """
-    begin, end = max(0, diagonal), max(0, diagonal + width + len(part))
-    exact = text.find(part, begin, end)
-    if exact >= 0:
-        return 0, exact + len(part)
-    # Cell k of row i pairs the first i bytes of ``part`` with text up to diagonal + i + k.
-    line = np.zeros(width + len(part), np.uint8)
-    inside = np.frombuffer(text[begin:end], np.uint8)
-    line[begin - diagonal : begin - diagonal + len(inside)] = inside
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)
-    for i, byte in enumerate(part):
-        moved = row + (line[i : i + width] != byte)
-        moved[:-1] = np.minimum(moved[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(moved - steps) + steps
-        if row.min() > limit:
-            break
-    return int(row.min()), diagonal + len(part) + int(row.argmin())
+    edits, ends = passage_edits(part, len(part), text, diagonal, width, limit)
+    return int(edits[0]), int(ends[0])
 
 
 def benchmark_leaks(
@@ -141,11 +186,12 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Documents that hold passages of benchmark items: ``<id>, <item>, n_passages, edits``.
 
-    Texts are compared as lower-case words without punctuation. Items are cut
-    into overlapping passages of ``passage`` bytes (shorter items are one
-    passage), and one passage with at most ``error_rate`` edits per byte makes
-    a leak; items of fewer than 12 bytes cannot be told from chance and are not
-    searched for. The benchmark is searched for in blocks of bounded size, each
+    Texts are compared as lower-case words without punctuation. Every stretch
+    of ``passage`` bytes of an item is a passage, wherever it begins (shorter
+    items are one passage), and one passage with at most ``error_rate`` edits
+    per byte makes a leak. ``n_passages`` counts the bytes of the item at which
+    a passage found begins, ``edits`` is that of the closest. Items of fewer than
+    12 bytes cannot be told from chance and are not searched for. The benchmark is searched for in blocks of bounded size, each
     against all documents. Null texts hold nothing, null ids and repeated
     documents are reported like others, repeated items once each, and other
     columns are not read. If either table is empty, so is the result.
