@@ -19,6 +19,8 @@ SPEAKERS = {
     "user": ("user", "human", "customer", "prompter", "question", "q"),
     "assistant": ("assistant", "ai", "bot", "agent", "gpt", "model", "answer", "a"),
 }
+#: Names that hardly begin a text unless they label its speaker; the others are common headings too.
+LABELS = ("user", "human", "prompter", "assistant", "bot", "gpt")
 _NAMES = "|".join(sorted((name for names in SPEAKERS.values() for name in names), key=len, reverse=True))
 MARKER = rf"(?i)^\s*(?:#+\s*|<\|?|\[|\*\*)?({_NAMES})(?:\|?>|\]|\*\*)?\s*:\s*"
 
@@ -49,8 +51,10 @@ def role_of(name: Column) -> Column:
 def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
     """Turns with their marker, text shape and block; turns without a number go to blocks below zero."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    written = F.regexp_extract(text, MARKER, 1)
-    body = F.regexp_replace(text, MARKER, "")
+    written = F.lower(F.regexp_extract(text, MARKER, 1))
+    speaker = F.lower(F.trim(F.col(role_col)))
+    is_label = role_of(speaker).isNull() | written.isin(*LABELS) | (written == speaker)
+    body = F.when(is_label, F.regexp_replace(text, MARKER, "")).otherwise(text)
     tie = F.xxhash64(text, F.coalesce(F.col(role_col), F.lit("")))
     length = F.least(F.floor(F.log2(F.length(body) + F.lit(1))), F.lit(15)).cast("int")
     asks, long = body.rlike(r"\?\s*$").cast("int"), F.contains(body, F.lit("\n")).cast("int")
@@ -142,7 +146,9 @@ def recover_roles(
     The most likely sequence of roles of a conversation is found from speaker
     markers (the role column, or ``Name:`` before the text; both may be missing
     or wrong), text shapes and usual role changes. ``rendered`` is the turn
-    without its written marker, between ``<|role|>`` and ``<|end|>``.
+    between ``<|role|>`` and ``<|end|>``, without its written marker. Where the
+    role column names the speaker, a first word such as ``Context:`` or ``A:``
+    is a heading and stays.
 
     Conversations are decoded in blocks of ``BLOCK_TURNS`` turn numbers, so one
     endless conversation spreads over many tasks. A block also sees
