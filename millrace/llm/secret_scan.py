@@ -26,6 +26,8 @@ LOGIN = re.compile(
 )
 BARE_KEY = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+""")
+#: The user name and password that an endpoint may hold.
+USER_INFO = re.compile(r"://([^/?#:@]*):([^/?#]+)@")
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 
@@ -49,12 +51,19 @@ def strong_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def weak_spans(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Parts that mean nothing alone: login names, bare random-looking keys and endpoints."""
+    """Parts that mean nothing alone: login names, bare random-looking keys and endpoints.
+
+    The user name and password within an endpoint are a login and a key of their own.
+    """
     found = []
-    if ":" in text or "=" in text:
-        found += [("login", *m.span()) for m in LOGIN.finditer(text)]
     if "://" in text:
         found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+        inside = [m for _, *span in found for m in USER_INFO.finditer(text, *span)]
+        found += [("login", *m.span(1)) for m in inside if m[1]] + [("key", *m.span(2)) for m in inside]
+    if ":" in text or "=" in text:
+        named = Intervals([part for part in found if part[0] != "endpoint"])
+        logins = [("login", *m.span()) for m in LOGIN.finditer(text)]
+        found += [login for login in logins if not named.near(text, login, -1)]
     taken = Intervals(strong + found)
     keys = [("key", *m.span()) for m in BARE_KEY.finditer(text) if _looks_random(m[0])]
     return found + [key for key in keys if not taken.near(text, key, 0)]
