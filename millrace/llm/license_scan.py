@@ -12,18 +12,25 @@ from millrace.llm.rows import fold_words, scan_texts
 
 
 class Notice(NamedTuple):
-    """A phrase that names a license, and how many character edits it tolerates."""
+    """A phrase that names a license, and how many character edits it tolerates.
+
+    None of them may touch ``name``, which tells the license from its relatives.
+    """
 
     label: str
     phrase: str
     edits: int
+    name: str = ""
 
 
-#: Exact phrases first, then longer notices that are found despite typing errors.
+#: Exact phrases first, then the same and longer notices that are found despite typing errors.
 NOTICES = (
     Notice("mit", "under the mit license", 0),
     Notice("apache-2", "apache license version 2", 0),
     Notice("cc-by-nc", "cc by nc", 0),
+    Notice("mit", "under the mit license", 2, " mit "),
+    Notice("apache-2", "apache license version 2", 2, "2 "),
+    Notice("cc-by-nc", "cc by nc", 1, "nc "),
     Notice("mit", "released under the mit license", 2),
     Notice("apache-2", "licensed under the apache license version 2 0", 2),
     Notice("gpl", "licensed under the gnu general public license", 3),
@@ -66,7 +73,7 @@ class NoticeSearch:
                         done = begin
                         window = (max(0, begin), min(len(words), begin + length + 2 * notice.edits))
                         match = pattern.search(words, *window)
-                        if match:
+                        if match and notice.name.encode() in b" %b " % match[0]:
                             found[n, match.start()] = (match.end(), sum(match.fuzzy_counts))
                     at = words.find(seed, at + 1)
         return [(n, start, end, edits) for (n, start), (end, edits) in sorted(found.items())]
@@ -105,7 +112,7 @@ def scan_licenses(
         for n, start, end, edits in sorted(search.find(words), key=lambda hit: hit[1]):
             word, at = word + words.count(b" ", at, start), start
             last = word + words.count(b" ", start, end)
-            label, phrase, _ = notices[n]
+            label, phrase = notices[n][:2]
             places.append(
                 dict(notice=n, label=label, first_word=word, last_word=last, edits=edits, length=len(phrase))
             )
