@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,18 @@ SPEAKERS = {
 }
 #: Names that hardly begin a text unless they label its speaker; the others are common headings too.
 LABELS = ("user", "human", "prompter", "assistant", "bot", "gpt")
-_NAMES = "|".join(sorted((name for names in SPEAKERS.values() for name in names), key=len, reverse=True))
-MARKER = rf"(?i)^\s*(?:#+\s*|<\|?|\[|\*\*)?({_NAMES})(?:\|?>|\]|\*\*)?\s*:\s*"
+
+
+def _marker(names: Iterable[str]) -> str:
+    """Pattern of one of ``names`` as a speaker marker."""
+    longest_first = "|".join(sorted(names, key=len, reverse=True))
+    return rf"(?:#+\s*|<\|?|\[|\*\*)?({longest_first})(?:\|?>|\]|\*\*)?\s*:\s*"
+
+
+_ANY, _LABEL = _marker(name for names in SPEAKERS.values() for name in names), _marker((*LABELS, "system"))
+#: White space with a line break, before which a speaker's text ends.
+_BREAK = r"(?<=\S)(?=[^\S\n]*+\n)\s++"
+MARKER = rf"(?i)^\s*{_ANY}"
 
 #: Kinds of text shape that the model tells apart.
 N_SHAPES = 64
@@ -49,25 +59,45 @@ def role_of(name: Column) -> Column:
 
 
 def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """Turns with their marker, text shape and block; turns without a number go to blocks below zero."""
+    """Turns with their block and the ``parts`` of their text, each with its marker and shape.
+
+    A part begins at each line with a speaker marker. Where the role column
+    names the speaker, only a text that begins with a speaker's label is taken
+    for a transcript; others may quote one. Turns without a number go to blocks
+    below zero.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    written = F.lower(F.regexp_extract(text, MARKER, 1))
     speaker = F.lower(F.trim(F.col(role_col)))
-    is_label = role_of(speaker).isNull() | written.isin(*LABELS) | (written == speaker)
-    body = F.when(is_label, F.regexp_replace(text, MARKER, "")).otherwise(text)
     tie = F.xxhash64(text, F.coalesce(F.col(role_col), F.lit("")))
-    length = F.least(F.floor(F.log2(F.length(body) + F.lit(1))), F.lit(15)).cast("int")
-    asks, long = body.rlike(r"\?\s*$").cast("int"), F.contains(body, F.lit("\n")).cast("int")
-    return turns.select(
+    split = turns.select(
         F.col(conv_col).alias("conv"),
         F.col(turn_col).cast("long").alias("turn"),
         F.col(role_col).alias("given"),
-        body.alias("body"),
-        F.coalesce(role_of(F.col(role_col)), role_of(written), F.lit(-1)).alias("marker"),
-        (length * 4 + asks * 2 + long).alias("shape"),
+        speaker.alias("speaker"),
+        F.when(role_of(speaker).isNull(), F.split(text, rf"(?i){_BREAK}(?={_ANY})"))
+        .when(text.rlike(rf"(?i)^\s*{_LABEL}"), F.split(text, rf"(?i){_BREAK}(?={_LABEL})"))
+        .otherwise(F.array(text)).alias("texts"),
         F.coalesce(F.floor(F.col(turn_col) / BLOCK_TURNS), -1 - F.pmod(tie, F.lit(1000))).cast("long").alias("block"),
         tie.alias("tie"),
     )
+    speaker, several = F.col("speaker"), F.size("texts") > 1
+
+    def labelled(part: Column) -> Column:
+        written = F.lower(F.regexp_extract(part, MARKER, 1))
+        is_label = several | role_of(speaker).isNull() | written.isin(*LABELS) | (written == speaker)
+        marker = F.coalesce(F.when(several, role_of(written)), role_of(speaker), role_of(written), F.lit(-1))
+        body = F.when(is_label, F.regexp_replace(part, MARKER, "")).otherwise(part)
+        return F.struct(marker.alias("marker"), body.alias("body"))
+
+    def shaped(part: Column) -> Column:
+        body = part["body"]
+        length = F.least(F.floor(F.log2(F.length(body) + F.lit(1))), F.lit(15)).cast("int")
+        asks, long = body.rlike(r"\?\s*$").cast("int"), F.contains(body, F.lit("\n")).cast("int")
+        shape = (length * 4 + asks * 2 + long).alias("shape")
+        return F.struct(part["marker"].alias("marker"), shape, body.alias("body"))
+
+    parts = F.transform(F.transform("texts", labelled), shaped)
+    return split.select("conv", "turn", "given", parts.alias("parts"), "block", "tie")
 
 
 def fit_roles(
@@ -78,12 +108,16 @@ def fit_roles(
     The driver receives counts per role, pair of roles and text shape only. A
     table without marked turns gives a model in which everything is equally likely.
     """
-    marked = _observed(turns, conv_col, turn_col, role_col, text_col).where("marker >= 0")
+    observed = _observed(turns, conv_col, turn_col, role_col, text_col)
+    signs = F.transform("parts", lambda part: F.struct(part["marker"].alias("marker"), part["shape"].alias("shape")))
+    marked = observed.select("conv", "block", "turn", "tie", F.filter(signs, lambda part: part["marker"] >= 0).alias("parts"))
     order = Window.partitionBy("conv", "block").orderBy("turn", "tie")
-    before = F.coalesce(F.lag("marker").over(order), F.when(F.col("block") == 0, -1))
-    steps = marked.select(
-        "marker", "shape", F.when(F.col("turn").isNotNull(), before).alias("before")
-    ).fillna(-2, ["before"])
+    before = F.coalesce(F.lag(F.element_at("parts", -1)["marker"]).over(order), F.when(F.col("block") == 0, -1))
+    steps = marked.where(F.size("parts") > 0).select(
+        "parts", F.when(F.col("turn").isNotNull(), before).alias("first"), F.posexplode("parts").alias("at", "part")
+    )
+    earlier = F.when(F.col("at") > 0, F.get("parts", F.col("at") - 1)["marker"]).otherwise(F.col("first"))
+    steps = steps.select("part.marker", "part.shape", earlier.alias("before")).fillna(-2, ["before"])
     shape, change = np.ones((len(ROLES), N_SHAPES)), np.ones((len(ROLES) + 1, len(ROLES)))
     for role, kind, last, n in steps.groupBy("marker", "shape", "before").count().toLocalIterator():
         shape[role, kind] += n
@@ -133,6 +167,19 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _joined(batch: pa.RecordBatch, parts: pa.Array, roles: np.ndarray, kept: list[str]) -> pa.RecordBatch:
+    """The turns of a batch that belong to its block, neighbouring parts of one text and role joined."""
+    owner = pc.list_parent_indices(batch.column("parts")).to_numpy()
+    first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (roles[1:] != roles[:-1])])
+    runs = pa.ListArray.from_arrays(pa.array(np.r_[first, len(roles)], pa.int32()), pc.struct_field(parts, "body"))
+    rows = batch.take(pa.array(owner[first]))
+    place = np.arange(len(first)) - np.searchsorted(owner[first], owner[first])
+    columns = [*(rows.column(name) for name in kept), pc.binary_join(runs, "\n")]
+    columns += [pa.array(roles[first], pa.int32()), pa.array(place, pa.int32())]
+    found = pa.RecordBatch.from_arrays(columns, [*kept, "body", "number", "part"])
+    return found.filter(pc.equal(rows.column("shift"), 0))
+
+
 def recover_roles(
     turns: DataFrame,
     model: RoleModel,
@@ -141,7 +188,7 @@ def recover_roles(
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """Role and canonical form of every turn: ``<conv>, <turn>, given_role, role, rendered``.
+    """Role and canonical form of every turn: ``<conv>, <turn>, given_role, role, rendered, part``.
 
     The most likely sequence of roles of a conversation is found from speaker
     markers (the role column, or ``Name:`` before the text; both may be missing
@@ -150,6 +197,10 @@ def recover_roles(
     role column names the speaker, a first word such as ``Context:`` or ``A:``
     is a heading and stays.
 
+    A text that is itself a transcript is cut before each line with a speaker
+    marker; lines without one continue the speaker before. Neighbouring pieces
+    of one speaker are joined, and ``part`` numbers the turns of a text from 0.
+
     Conversations are decoded in blocks of ``BLOCK_TURNS`` turn numbers, so one
     endless conversation spreads over many tasks. A block also sees
     ``CONTEXT_TURNS`` turns on either side; the best path no longer depends on
@@ -170,21 +221,28 @@ def recover_roles(
     spread = observed.select("*", F.explode(F.array_compact(shifts)).alias("shift"))
     spread = spread.withColumn("block", F.col("block") + F.col("shift"))
     ordered = spread.repartition("conv", "block").sortWithinPartitions("conv", "block", "turn", "tie")
-    kept = ["conv", "turn", "given", "body"]
+    kept = ["conv", "turn", "given"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
-            scores = _evidence(model, rows["marker"].to_numpy(), rows["shape"].to_numpy())
+            pieces = [batch for batch in rows.to_batches() if batch.num_rows]
+            parts = [pc.list_flatten(batch.column("parts")) for batch in pieces]
+            marker, shape = (
+                np.concatenate([pc.struct_field(part, name).to_numpy(zero_copy_only=False) for part in parts])
+                for name in ("marker", "shape")
+            )
+            scores = _evidence(model, marker, shape)
             if rows["turn"][0].as_py() is None:
                 path = scores.argmax(1)
             else:
                 path = viterbi(model, scores, model.first if rows["block"][0].as_py() == 0 else np.zeros(len(ROLES)))
-            found = rows.select(kept).append_column("number", pa.array(path, pa.int32()))
-            yield from found.filter(pc.equal(rows["shift"], 0)).to_batches()
+            for batch, part, roles in zip(pieces, parts, np.split(path, np.cumsum([len(part) for part in parts])[:-1])):
+                yield _joined(batch, part, roles, kept)
 
-    schema = spread.select(*kept, F.lit(0).alias("number")).schema
+    schema = spread.select(*kept, F.lit("").alias("body"), F.lit(0).alias("number"), F.lit(0).alias("part")).schema
     role = F.get(F.array(*[F.lit(name) for name in ROLES]), F.col("number"))
     return ordered.mapInArrow(decode, schema).select(
         F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), F.col("given").alias("given_role"), role.alias("role"),
         F.concat(F.lit("<|"), role, F.lit("|>\n"), "body", F.lit("\n<|end|>")).alias("rendered"),
+        "part",
     )

@@ -1,4 +1,4 @@
-"""Speaker labels and headings at the start of turns."""
+"""Speaker labels, headings and transcripts in the text of turns."""
 
 from millrace.llm.chat import fit_roles, recover_roles
 
@@ -18,3 +18,16 @@ def test_headings_stay_where_the_speaker_is_known(spark):
         (1, 0): f"<|user|>\n{prompt}\n<|end|>", (1, 1): "<|assistant|>\nA: Paris\n<|end|>",
         (2, 0): "<|user|>\nhi\n<|end|>", (2, 1): "<|assistant|>\nParis\n<|end|>",
     }
+
+
+def test_transcripts_are_split_into_turns(spark):
+    # Transcripts made up for the test.
+    talk = "User: hi\nAssistant: hello\n\nthere\n\nassistant: you?\nUser: bye"
+    quote = "An example:\nUser: hi\nAssistant: hello"
+    turns = [(1, 0, None, talk), (1, 1, "assistant", quote), (2, 0, "user", talk), (3, None, None, "Q: who?\nA: Paris")]
+    table = spark.createDataFrame(turns, SCHEMA)
+    found = {(r.conv_id, r.part, r.turn): (r.role, r.rendered) for r in recover_roles(table, fit_roles(table)).collect()}
+    said = [("user", "hi"), ("assistant", "hello\n\nthere\nyou?"), ("user", "bye")]
+    want = {(conv, i, 0): turn for conv in (1, 2) for i, turn in enumerate(said)}
+    want |= {(1, 0, 1): ("assistant", quote), (3, 0, None): ("user", "who?"), (3, 1, None): ("assistant", "Paris")}
+    assert found == {at: (role, f"<|{role}|>\n{text}\n<|end|>") for at, (role, text) in want.items()}
