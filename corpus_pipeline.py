@@ -29,16 +29,30 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row`` beside a ``key`` of its own, whatever its id."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id from each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(saved(copies), "doc_id", "left_anti").select(docs.columns)
+    """One document from each group of near-duplicates: that with the smallest id, null last.
+
+    Rows with a null id or the id of another row are compared like any other.
+    """
+    rows = keyed(docs)
+    members = near_duplicates(rows.select("key", "row.text"), id_col="key")
+    members = saved(members.join(rows.select("key", "row.doc_id"), "key").select("key", "doc_id", "component_id"))
+    order = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    kept = members.groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    copies = members.join(kept, "key", "left_anti").select("key")
+    return rows.join(saved(copies), "key", "left_anti").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")
-    return docs.join(saved(leaks.distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark passage, each row judged by its own text."""
+    rows, benchmark = keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    leaks = benchmark_leaks(rows.select("key", "row.text"), benchmark, id_col="key").select("key")
+    return rows.join(saved(leaks.distinct()), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
