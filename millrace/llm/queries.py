@@ -14,7 +14,9 @@ from millrace.llm.passage_dedup import remove_repeated_passages
 from millrace.llm.quality import passes, quality_ledger
 from millrace.llm.secret_scan import scan_secrets
 from millrace.llm.simhash import near_duplicates
+from millrace.llm.token_files import read_token_files, write_token_files
 from millrace.llm.url_filter import filter_urls
+from millrace.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +109,11 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left in every document once passages of earlier documents are gone: counts and a digest."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to."""
+    files = work_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), files)
+    found = read_token_files(spark, files)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
