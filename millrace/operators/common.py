@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root, work_dir
@@ -52,6 +52,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_counted(df: DataFrame) -> tuple[DataFrame, int, str]:
+    """``saved``, with the number of rows, taken while they are written, and the folder, for ``delete_folder``."""
+    rows, path = Observation(), work_dir(df.sparkSession, "saved")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), rows.get["n"], path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``saved_counted`` made, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 WORK_DATABASE = "millrace_work"
 
 

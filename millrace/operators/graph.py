@@ -11,20 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import drop_work_table, materialize, save_bucketed, saved
+from millrace.operators.common import delete_folder, drop_work_table, materialize, save_bucketed, saved, saved_counted
 from millrace.operators.components import components
 from millrace.operators.ranking import value_positions
 from millrace.session import checkpoint_root, work_dir
 
 UNREACHED, FRONTIER, EXPANDED = 0, 1, 2
-#: Buckets over which the edges of one vertex may spread.
-EDGE_PARTS = 4
+#: Edges of one vertex that may lie in one bucket.
+PART_EDGES = 100_000
+#: Rounds after which the improved vertices are merged into the table of all.
+MERGE_ROUNDS = 8
 
 
 class RoundLimitExceeded(RuntimeError):
     """The frontier was still non-empty after the allowed number of rounds."""
 
 
+class NegativeCycle(RoundLimitExceeded):
+    """No number of rounds would do: every turn through a cycle makes its vertices cheaper."""
+
+
 def relax_round(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One relaxation round: ``id, distance, state``.
 
@@ -53,43 +59,59 @@ def relax_round(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def spread_edges(edges: DataFrame, buckets: int) -> tuple[DataFrame, str]:
+def hub_parts(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
+    """Vertices with more than ``part_edges`` outgoing edges and the number of parts for these: ``id, parts``."""
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count("*") / part_edges).cast("int").alias("parts"))
+    return degrees.where("parts > 1")
+
+
+def spread_edges(edges: DataFrame, hubs: DataFrame, buckets: int) -> tuple[DataFrame, str]:
     """Save ``edges`` bucketed by ``src`` and ``part``; returns the table and its name.
 
-    ``part`` follows the target, so the edges of one vertex lie in up to
-    ``EDGE_PARTS`` buckets and no task gets all edges of a hub.
+    The edges of a hub (``hub_parts``) are dealt to its parts by their target, so they
+    lie in as many buckets and no task gets them all. Other vertices have part 0 alone.
     """
-    parted = edges.select("src", F.pmod(F.xxhash64("dst"), F.lit(EDGE_PARTS)).cast("int").alias("part"), "dst", "weight")
+    parts = F.coalesce("parts", F.lit(1))
+    parted = edges.join(hubs.withColumnRenamed("id", "src"), "src", "left").select(
+        "src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst", "weight"
+    )
     return save_bucketed(parted.repartition(buckets, "src", "part"), ["src", "part"], buckets)
 
 
-def relax_known(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """``relax_round`` for a state that already has a row for every edge target.
+def improvements(frontier: DataFrame, edges: DataFrame, known: DataFrame, recent: DataFrame | None) -> DataFrame:
+    """Vertices that the frontier offers a smaller distance: ``id, distance, via, parts``.
 
-    Offers then only update existing rows, so a left outer join suffices; it
-    keeps the state's hash partitioning by ``id``. With ``edges`` from
-    ``spread_edges``, a round shuffles the frontier, once per part, and the
-    pre-aggregated offers.
+    ``frontier`` has ``id, distance, parts``, ``edges`` is from ``spread_edges``, and
+    ``known`` has a row for every vertex. Distances in ``recent`` count as well. ``via`` is
+    the vertex that the best offer comes from.
     """
-    parts = F.array(*[F.lit(i) for i in range(EDGE_PARTS)])
-    offers = (
-        state.where((F.col("state") == FRONTIER) & F.col("distance").isNotNull())
-        .select(F.col("id").alias("src"), F.explode(parts).alias("part"), "distance")
-        .join(edges, ["src", "part"])
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.min(F.col("distance") + F.col("weight")).alias("best"))
-    )
-    joined = state.join(offers, "id", "left")
-    improved = F.col("best").isNotNull() & (F.col("distance").isNull() | (F.col("best") < F.col("distance")))
-    return joined.select(
-        "id",
-        F.when(improved, F.col("best")).otherwise(F.col("distance")).alias("distance"),
-        F.when(improved, F.lit(FRONTIER))
-        .when(F.col("state") == FRONTIER, F.lit(EXPANDED))
-        .otherwise(F.col("state"))
-        .cast("int")
-        .alias("state"),
-    )
+    sent = frontier.select(F.col("id").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "distance")
+    offer = F.struct((F.col("distance") + F.col("weight")).alias("distance"), F.col("src").alias("via"))
+    offers = sent.join(edges, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.min(offer).alias("best"))
+    held = offers.join(known.select("id", "parts", F.col("distance").alias("held")), "id")
+    if recent is not None:
+        newer = recent.groupBy("id").agg(F.min("distance").alias("newer"))
+        held = held.join(newer, "id", "left").withColumn("held", F.least("held", "newer"))
+    better = held.where("held IS NULL OR best.distance < held")
+    return better.select("id", "best.distance", "best.via", "parts")
+
+
+def has_cycle(links: DataFrame) -> bool:
+    """Whether links that lead from each ``id`` to one other, ``via``, run in a circle anywhere.
+
+    Every round doubles the length of the steps and drops those that end. Steps as
+    long as there are links can only go round.
+    """
+    spark = links.sparkSession
+    steps, total, folder = saved_counted(links.select("id", "via"))
+    left, length = total, 1
+    while left and length <= total:
+        onward = steps.select(F.col("id").alias("via"), F.col("via").alias("_next"))
+        longer, left, made = saved_counted(steps.join(onward, "via").select("id", F.col("_next").alias("via")))
+        delete_folder(spark, folder)
+        steps, folder, length = longer, made, 2 * length
+    delete_folder(spark, folder)
+    return left > 0
 
 
 def frontier_size(vertices: DataFrame) -> DataFrame:
@@ -106,6 +128,20 @@ def with_edge_targets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.select("id", "distance", "state").unionByName(missing)
 
 
+def _current(known: DataFrame, recent: DataFrame | None, newest: int) -> DataFrame:
+    """``id, distance, state, parts`` once the rounds in ``recent`` are done; the vertices of ``newest`` are the frontier."""
+    if recent is None:
+        return known
+    newer = recent.groupBy("id").agg(F.min("distance").alias("newer"), F.max("round").alias("round"))
+    state = (
+        F.when(F.col("round") == newest, FRONTIER)
+        .when(F.col("round").isNotNull() | (F.col("state") == FRONTIER), EXPANDED)
+        .otherwise(F.col("state"))
+    )
+    joined = known.join(newer, "id", "left")
+    return joined.select("id", F.coalesce("newer", "distance").alias("distance"), state.cast("int").alias("state"), "parts")
+
+
 def iterate_to_fixpoint(
     vertices: DataFrame,
     edges: DataFrame,
@@ -114,48 +150,70 @@ def iterate_to_fixpoint(
     start_round: int = 0,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Relax until the frontier is empty; return the final ``id, distance, state``.
+    """Relax until the frontier is empty; return the final ``id, distance``.
 
     ``vertices`` must include a row for every edge target (``with_edge_targets``).
-    The edges are written once as a bucketed table (``spread_edges``) and every
-    round's state as a table bucketed by ``id`` (``save_bucketed``), so a
-    round joins and updates without shuffling either table: only frontier
-    vertices and the pre-aggregated offers move. Each written round also ends lineage. The
-    tables have ``buckets`` buckets, by default as many as the session has
-    shuffle partitions, so every round spreads over the cluster.
-
-    ``max_rounds`` defaults to the vertex count plus one, the most a graph
-    without negative cycles can need; passing it raises
-    ``RoundLimitExceeded`` and returns nothing partial. ``on_round(i, state)``
-    may persist each finished round and return the DataFrame to continue
-    from; by default each round is written as a bucketed table.
+    A round writes only the vertices that it improves. Every ``MERGE_ROUNDS`` rounds
+    these are merged into the table of all vertices. That table is bucketed by ``id``
+    and the edges by their source, so a round moves only the frontier and the
+    pre-aggregated offers. There are ``buckets`` buckets, by default as many as
+    the session has shuffle partitions. All work tables are gone at the end.
+
+    More than ``max_rounds`` rounds raise ``RoundLimitExceeded``. A reachable cycle of
+    negative weight raises ``NegativeCycle``: the vertices on it are improved again and
+    again, each from the one before it, so the links between the vertices improved
+    lately run in a circle. They are searched after 16, 32, 64, ... rounds, if there are
+    negative weights at all. Nothing partial is returned.
+
+    ``on_round(i, state)`` may write every round's ``id, distance, state`` and return
+    them as read back.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    n_vertices = vertices.count()
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges, edge_table = spread_edges(edges, buckets)
-    in_frontier = F.col("state") == FRONTIER
-    state, state_table = save_bucketed(vertices.select("id", "distance", "state").repartition(buckets, "id"), "id", buckets)
-    frontier = state.where(in_frontier).count()
-    limit = max_rounds if max_rounds is not None else n_vertices + 1
-    done = start_round
+    hubs, _, hub_folder = saved_counted(hub_parts(edges))
+    edges, edge_table = spread_edges(edges, hubs, buckets)
+    negative = not edges.where("weight < 0").isEmpty()
+    tables, folders = [edge_table], [hub_folder]
+
+    def with_parts(state: DataFrame) -> DataFrame:
+        return state.join(hubs, "id", "left").select("id", "distance", "state", F.coalesce("parts", F.lit(1)).alias("parts"))
+
+    def keep(state: DataFrame) -> DataFrame:
+        table, name = save_bucketed(state.repartition(buckets, "id"), "id", buckets)
+        for old in tables[1:]:
+            drop_work_table(spark, old)
+        tables[1:] = [name]
+        return table
+
     try:
-        while frontier > 0:
-            if done >= limit:
-                raise RoundLimitExceeded(f"frontier not empty after {limit} rounds")
-            nxt = relax_known(state, edges)
+        known = keep(with_parts(vertices))
+        frontier = known.where((F.col("state") == FRONTIER) & F.col("distance").isNotNull()).select("id", "distance", "parts")
+        going, done, checked, recent, links = not frontier.isEmpty(), start_round, start_round, None, None
+        while going:
+            if max_rounds is not None and done >= max_rounds:
+                raise RoundLimitExceeded(f"frontier not empty after {max_rounds} rounds")
             done += 1
+            better = improvements(frontier, edges, known, recent).withColumn("round", F.lit(done))
+            better, going, folder = saved_counted(better)
+            folders.append(folder)
+            frontier = better.select("id", "distance", "parts")
+            recent = better if recent is None else recent.union(better)
+            links = better if links is None else links.union(better)
             if on_round:
-                state = on_round(done, nxt)
-            else:
-                previous = state_table
-                state, state_table = save_bucketed(nxt, "id", buckets)
-                drop_work_table(spark, previous)
-            frontier = state.where(in_frontier).count()
+                known, recent = with_parts(on_round(done, _current(known, recent, done).drop("parts"))), None
+            elif going and done % MERGE_ROUNDS == 0:
+                known, recent = keep(_current(known, recent, done)), None
+            if negative and going and done - start_round >= max(16, 2 * (checked - start_round)):
+                if has_cycle(links.groupBy("id").agg(F.max_by("via", "round").alias("via"))):
+                    raise NegativeCycle(f"a cycle of negative weight is reachable; found after {done} rounds")
+                checked, links = done, None
+        return saved(_current(known, recent, done).select("id", "distance"))
     finally:
-        drop_work_table(spark, edge_table)
-    return state
+        for table in tables:
+            drop_work_table(spark, table)
+        for folder in folders:
+            delete_folder(spark, folder)
 
 
 def converged_state(final: DataFrame, given: DataFrame) -> DataFrame:
@@ -187,7 +245,7 @@ def shortest_routes(vertices: DataFrame, edges: DataFrame, max_rounds: int | Non
     Among equally cheap routes the one with the fewest edges counts, then the
     one with the smaller id at the first difference, read backwards. Weights
     may be zero or negative; a reachable cycle of negative weight raises
-    ``RoundLimitExceeded``.
+    ``NegativeCycle``.
 
     Distance and hops are one exact number, ``distance * HOPS + hops``, so the
     shortest-path loop settles both at once. The vertex before each one is then

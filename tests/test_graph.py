@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import graph as ops
-from millrace.operators.common import drop_work_table
+from millrace.operators.common import WORK_DATABASE, drop_work_table
 from millrace.operators.components import components
 from millrace.plans import graph as plans
 from millrace.sources.graph import parse_graph
@@ -82,6 +82,24 @@ def test_negative_cycle_raises(spark):
         ops.shortest_paths(v, e).collect()
 
 
+def test_negative_cycle_is_found_early(spark):
+    # Made-up graph: a long chain, and a cycle of ten vertices beside its source.
+    chain = [f"{i}\t{'0|1' if i == 0 else 'MAX|0'}|{i + 1},1," for i in range(10_000)]
+    chain[0] += "20000,5,"
+    cycle = [f"{20_000 + i}\tMAX|0|{20_000 + (i + 1) % 10},{-10 if i == 4 else 1}," for i in range(10)]
+    vertices, edges = parse_graph(lines_df(spark, chain + cycle))
+    with pytest.raises(ops.NegativeCycle):
+        ops.shortest_paths(vertices, edges, max_rounds=50)
+    assert spark.sql(f"SHOW TABLES IN {WORK_DATABASE}").isEmpty()
+
+
+def test_links_in_a_circle(spark):
+    chain = [(i, i - 1) for i in range(1, 40)]
+    assert not ops.has_cycle(spark.createDataFrame(chain, "id long, via long"))
+    assert ops.has_cycle(spark.createDataFrame([*chain, (0, 7)], "id long, via long"))
+    assert ops.has_cycle(spark.createDataFrame([(1, 1)], "id long, via long"))
+
+
 def test_matches_dijkstra_on_test_graph(spark):
     root = data_root("sf0.01")
     texts = [r.line for r in spark.read.parquet(f"{root}/graph_lines.parquet").collect()]
@@ -230,7 +248,9 @@ def test_unreached_frontier_is_exported_as_expanded(spark, scratch_dir):
 
 def test_edges_of_a_hub_lie_in_several_tasks(spark):
     hub = spark.range(1000).select(F.lit(7).cast("bigint").alias("src"), F.col("id").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
-    edges, table = ops.spread_edges(hub, 8)
+    hubs = ops.hub_parts(hub.union(hub.select("dst", "src", "weight")), part_edges=100)
+    assert [tuple(r) for r in hubs.collect()] == [(7, 11)]
+    edges, table = ops.spread_edges(hub, hubs, 8)
     assert edges.count() == 1000
     assert edges.select(F.spark_partition_id()).distinct().count() > 1
     drop_work_table(spark, table)
