@@ -18,14 +18,20 @@ def load_table_overwrite(df: DataFrame, table: str, path: str | None = None) ->
     """Create ``table`` if absent and replace its contents with ``df``; return the rows written.
 
     Each load writes a new folder (below the shared work folder, or ``path``)
-    and then points the table at it. So a load works in any session, whatever
-    files an earlier one left, and rows returned by an earlier load stay readable.
+    and then points the table at it, in one step if it has the same columns, so that
+    readers always find the table, with the old rows or the new ones. A load works in
+    any session, whatever files an earlier one left, and rows returned by an earlier
+    load stay readable.
     """
     spark = df.sparkSession
     folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}" if path else work_dir(spark, "tables")
     df.write.parquet(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(table) and [(f.name, f.dataType) for f in spark.table(table).schema] == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -102,6 +108,15 @@ def event_starts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_start", F.col("line").rlike(EVENT_START) & stamp.isNotNull())
 
 
+def error_events(lines: DataFrame, levels=("ERROR", "FATAL")) -> DataFrame:
+    """Events at ``levels``: ``time, file, offset, class``; the class is as written, null if the line ends before it."""
+    events = event_starts(lines.select("file", "offset", "line")).where("is_start").withColumn("part", F.split("line", " ", -1))
+    time = F.to_timestamp_ntz(F.substring("line", 1, 23), F.lit("yyyy-MM-dd HH:mm:ss,SSS"))
+    return events.where(F.get("part", F.lit(2)).isin(list(levels))).select(
+        time.alias("time"), "file", "offset", F.get("part", F.lit(3)).alias("class")
+    )
+
+
 def event_lines(lines: DataFrame, chunk: int = 64 << 20) -> DataFrame:
     """Lines with the offset of the event they belong to: ``file, offset, line, owner``.
 

@@ -201,3 +201,16 @@ def ancestors(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
         span *= 2
         known, farthest = materialize(merged, F.col("depth") == span)
     return known
+
+
+def copies_compared(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows that two tables of the same columns don't hold equally often, with ``first_copies`` and ``second_copies``.
+
+    Nulls equal each other. Copies are counted before the shuffle, so a row that
+    occurs very often travels as one count per task.
+    """
+    rows = first.withColumn("_second", F.lit(0)).unionByName(second.withColumn("_second", F.lit(1)))
+    counts = rows.groupBy(*first.columns).agg(
+        F.count_if(F.col("_second") == 0).alias("first_copies"), F.count_if(F.col("_second") == 1).alias("second_copies")
+    )
+    return counts.where("first_copies <> second_copies")

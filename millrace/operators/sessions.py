@@ -11,24 +11,30 @@ from millrace.functions.time import wall_seconds
 from millrace.operators.common import saved
 
 
-def visits(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
-    """Summarise visits: ``key, session, start, end, requests, pages, duration_seconds``.
+BUCKET_SECONDS = 3600
 
-    A row starts a new visit when more than ``gap_seconds`` passed since the
-    key's previous row; visits are numbered from 1 in time order and ``pages``
-    counts distinct ``item`` values. Rows are cut into pieces inside (key, time
-    bucket) windows and counted per piece and item, so a very busy key spreads
-    over many tasks. Only the ends of the pieces are then put in order per key,
-    to join pieces that a bucket's edge cut apart.
+
+def visit_pieces(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 1800) -> DataFrame:
+    """Rows counted per piece of a visit and item: ``key, _bucket, _piece, item, _n, _first, _last``.
+
+    Pieces are cut inside (key, hour) windows, so a very busy key spreads over many tasks.
     """
     local = Window.partitionBy(key, "_bucket").orderBy(ts)
-    timed = rows.select(key, ts, item, wall_seconds(ts).alias("_s")).withColumn("_bucket", F.floor(F.col("_s") / bucket_seconds))
+    timed = rows.select(key, ts, item, wall_seconds(ts).alias("_s")).withColumn("_bucket", F.floor(F.col("_s") / BUCKET_SECONDS))
     cut = timed.withColumn("_cut", F.when(F.col("_s") - F.lag("_s").over(local) > gap_seconds, 1).otherwise(0))
-    counted = saved(
+    return (
         cut.withColumn("_piece", F.sum("_cut").over(local))
         .groupBy(key, "_bucket", "_piece", item)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
+
+
+def join_pieces(counted: DataFrame, key: str, item: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits from their pieces: ``key, session, start, end, requests, pages, duration_seconds``.
+
+    Only the ends of the pieces are put in order per key, to join pieces that an
+    hour's edge cut apart. ``counted`` is read twice.
+    """
     pieces = counted.groupBy(key, "_bucket", "_piece").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
     in_order = Window.partitionBy(key).orderBy("_from")
     idle = wall_seconds("_from") - F.lag(wall_seconds("_to")).over(in_order)
@@ -46,6 +52,16 @@ def visits(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 180
     return out.withColumn("duration_seconds", wall_seconds("end") - wall_seconds("start"))
 
 
+def visits(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 1800) -> DataFrame:
+    """Summarise visits: ``key, session, start, end, requests, pages, duration_seconds``.
+
+    A row starts a new visit when more than ``gap_seconds`` passed since the
+    key's previous row; visits are numbered from 1 in time order and ``pages``
+    counts distinct ``item`` values.
+    """
+    return join_pieces(saved(visit_pieces(rows, key, ts, item, gap_seconds)), key, item, gap_seconds)
+
+
 def first_steps(
     rows: DataFrame,
     key: str,

@@ -45,6 +45,11 @@ def stream_access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_result(spark, _run(spark, "stream_access_log_ingest", jobs.start_access_log_ingest, root, "access_log"))
 
 
+def stream_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per client address kept by a streaming job over arriving log files."""
+    return jobs.visits_result(spark, _run(spark, "stream_visits", jobs.start_visits, root, "access_log"))
+
+
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Token counts kept by a streaming job over arriving token files."""
     return jobs.word_count_result(spark, _run(spark, "stream_word_count", jobs.start_word_count, root, "token_files"))

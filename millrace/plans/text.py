@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from millrace.operators import text as ops
-from millrace.sources.lines import read_line_table, read_lines, table_path
+from millrace.sources.lines import read_documents, read_line_table, read_lines, table_path
 from millrace.sources.sinks import write_delimited
 
 TOKEN_TABLE = "token_files"
@@ -98,7 +98,10 @@ def run_dedup(spark: SparkSession, input_path: str, output: str, fmt: str = "par
 
 def run_inverted_index(spark: SparkSession, input_path: str, output: str, fmt: str = "parquet") -> None:
     """Write ``word<TAB>postings``, taking each file as a document."""
-    lines = read_lines(spark, input_path, fmt)
+    if fmt == "text":
+        lines = read_documents(spark, input_path).withColumnRenamed("doc", "file")
+    else:
+        lines = read_lines(spark, input_path, fmt)
     write_delimited(ops.inverted_index(ops.term_frequency(lines)), output)
 
 

@@ -15,8 +15,42 @@ from millrace.functions.parse import is_integer_text, lenient_int, strict_int, s
 from millrace.functions.text import java_split, split_fields
 
 
-def _fields(lines: DataFrame, keep=("file", "offset")) -> DataFrame:
-    return lines.select(*keep, "line", java_split(F.col("line"), "\t").alias("_f"))
+def drop_non_data_lines(lines: DataFrame, markers=(), first_field_markers=()) -> DataFrame:
+    """Drop empty lines and header lines.
+
+    A line is a header when it contains any of ``markers`` or when its first
+    tab-separated field equals one of ``first_field_markers``.
+    """
+    keep = F.col("line") != ""
+    for m in markers:
+        keep = keep & ~F.col("line").contains(m)
+    if first_field_markers:
+        keep = keep & ~F.substring_index(F.col("line"), "\t", 1).isin(list(first_field_markers))
+    return lines.where(keep)
+
+
+def read_delimited(lines: DataFrame, fields, sep: str = "\t", permissive: bool = False, keep=()) -> DataFrame:
+    """Typed columns picked by position from delimited lines; surplus fields ignored.
+
+    ``fields`` is a list of ``(index, name, type)`` with ``type`` one of
+    ``'string'``, ``'int'`` or ``'bigint'``. Numbers must be an optional sign
+    and digits: a bad or missing number fails the job, or is NULL when
+    ``permissive``. Fields are split with Java semantics (trailing empty
+    fields dropped).
+    """
+    f = F.col("_f")
+    cols = []
+    for index, name, kind in fields:
+        raw = F.get(f, index)
+        if kind == "string":
+            cols.append(raw.alias(name))
+        elif permissive:
+            cols.append(lenient_int(raw, kind, allow_plus=True).alias(name))
+        elif kind == "int":
+            cols.append(strict_int(raw, allow_plus=True).alias(name))
+        else:
+            cols.append(strict_long(raw, allow_plus=True).alias(name))
+    return derive_once(lines, keep, java_split(F.col("line"), sep).alias("_f"), cols)
 
 
 def parse_scores(lines: DataFrame) -> DataFrame:
@@ -24,8 +58,7 @@ def parse_scores(lines: DataFrame) -> DataFrame:
 
     A non-empty line without an integer second field fails the job.
     """
-    f = _fields(lines.where(F.col("line") != ""), keep=())
-    return f.select(F.get("_f", 0).alias("name"), strict_int(F.get("_f", 1), allow_plus=True).alias("score"))
+    return read_delimited(drop_non_data_lines(lines), [(0, "name", "string"), (1, "score", "int")])
 
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
@@ -35,8 +68,7 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
     """``first, second`` 64-bit integers from ``first<TAB>second``; bad lines fail the job."""
-    f = _fields(lines, keep=())
-    return f.select(strict_long(F.get("_f", 0)).alias("first"), strict_long(F.get("_f", 1)).alias("second"))
+    return read_delimited(lines, [(0, "first", "bigint"), (1, "second", "bigint")])
 
 
 COUNTER_FIELDS = {"up_packets": 6, "down_packets": 7, "up_bytes": 8, "down_bytes": 9}
@@ -79,20 +111,17 @@ def split_relations(
     A line starting with a digit is an address ``address_id, addressname``;
     any other line is a factory ``factoryname, address_id``.
     """
-    keep = F.col("line") != ""
-    for m in markers:
-        keep = keep & ~F.col("line").contains(m)
-    f = _fields(lines.where(keep), keep=())
+    rows = drop_non_data_lines(lines, markers)
     is_address = F.col("line").rlike("^[0-9]")
-    addresses = f.where(is_address).select(F.get("_f", 0).alias("address_id"), F.get("_f", 1).alias("addressname"))
-    factories = f.where(~is_address).select(F.get("_f", 0).alias("factoryname"), F.get("_f", 1).alias("address_id"))
+    addresses = read_delimited(rows.where(is_address), [(0, "address_id", "string"), (1, "addressname", "string")])
+    factories = read_delimited(rows.where(~is_address), [(0, "factoryname", "string"), (1, "address_id", "string")])
     return factories, addresses
 
 
 def parse_family(lines: DataFrame, header: str = "child") -> DataFrame:
     """``child, parent`` pairs; empty lines and header lines (field 0 = ``header``) dropped."""
-    f = _fields(lines.where(F.col("line") != ""), keep=())
-    return f.where(F.get("_f", 0) != header).select(F.get("_f", 0).alias("child"), F.get("_f", 1).alias("parent"))
+    rows = read_delimited(drop_non_data_lines(lines, first_field_markers=[header]), [(0, "child", "string"), (1, "parent", "string")])
+    return rows.where("child IS NOT NULL")
 
 
 def parse_userinfo(lines: DataFrame) -> DataFrame:
@@ -103,41 +132,3 @@ def parse_userinfo(lines: DataFrame) -> DataFrame:
         F.when(is_integer_text(key, allow_plus=True), key.try_cast("int")).alias("key"),
         F.get("_f", 1).alias("value"),
     )
-
-
-def drop_non_data_lines(lines: DataFrame, markers=(), first_field_markers=()) -> DataFrame:
-    """Drop empty lines and header lines.
-
-    A line is a header when it contains any of ``markers`` or when its first
-    tab-separated field equals one of ``first_field_markers``.
-    """
-    keep = F.col("line") != ""
-    for m in markers:
-        keep = keep & ~F.col("line").contains(m)
-    if first_field_markers:
-        keep = keep & ~F.substring_index(F.col("line"), "\t", 1).isin(list(first_field_markers))
-    return lines.where(keep)
-
-
-def read_delimited(lines: DataFrame, fields, sep: str = "\t", permissive: bool = False, keep=()) -> DataFrame:
-    """Typed columns picked by position from delimited lines; surplus fields ignored.
-
-    ``fields`` is a list of ``(index, name, type)`` with ``type`` one of
-    ``'string'``, ``'int'`` or ``'bigint'``. Numbers must be an optional sign
-    and digits: a bad or missing number fails the job, or is NULL when
-    ``permissive``. Fields are split with Java semantics (trailing empty
-    fields dropped).
-    """
-    f = F.col("_f")
-    cols = []
-    for index, name, kind in fields:
-        raw = F.get(f, index)
-        if kind == "string":
-            cols.append(raw.alias(name))
-        elif permissive:
-            cols.append(lenient_int(raw, kind, allow_plus=True).alias(name))
-        elif kind == "int":
-            cols.append(strict_int(raw, allow_plus=True).alias(name))
-        else:
-            cols.append(strict_long(raw, allow_plus=True).alias(name))
-    return derive_once(lines, keep, java_split(F.col("line"), sep).alias("_f"), cols)

@@ -17,7 +17,7 @@ from millrace.sources.access_log import ACCESS_COLUMNS, access_log_rows, parse_a
 from millrace.sources.daemon_log import parse_daemon_log
 from millrace.sources.records import parse_traffic
 from millrace.sources.sinks import export_jdbc, merge_new_rows
-from millrace.streaming.sinks import BatchTable, SumTable
+from millrace.streaming.sinks import BatchTable, SumTable, VisitTable
 from millrace.streaming.sources import line_stream
 
 HOURLY = ("hour", "hour string, pv bigint")
@@ -112,6 +112,21 @@ def quarantine_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("file", "offset", "line", "reason")
 
 
+def start_visits(spark: SparkSession, folder: str, out: str, checkpoint: str, glob=None, available_now=True, interval="1 minute"):
+    """Visits per client address, closed after 30 idle minutes; late rows still count."""
+    table = VisitTable(out)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(weblog.timed_requests(parse_access_log(batch)), batch_id)
+
+    return _start(line_stream(spark, folder, glob), sink, checkpoint, available_now, interval)
+
+
+def visits_result(spark: SparkSession, out: str) -> DataFrame:
+    found = VisitTable(out).current(spark)
+    return found.withColumns({c: F.col(c).cast("timestamp") for c in ("start_ts", "end_ts")})
+
+
 # -- token files --------------------------------------------------------------
 
 

@@ -1,6 +1,7 @@
 import os
 import subprocess
 import sys
+import threading
 
 import pytest
 
@@ -98,6 +99,7 @@ def test_load_overwrites_and_reload_recreates(spark):
 
 LOADER = """
 import sys
+import threading
 from millrace.session import build_session
 from millrace.plans import logetl
 spark = build_session("local[2]", "load", {"spark.sql.shuffle.partitions": "2",
@@ -128,3 +130,26 @@ def test_userinfo_keys(spark):
 def test_error_bursts_match_duckdb(spark, sf):
     root = data_root(sf)
     assert_same_rows(plans.error_bursts(spark, root), root, plans.ERROR_BURSTS_SQL)
+
+
+def test_readers_find_the_table_during_a_reload(spark):
+    small, large = spark.range(3).selectExpr("id"), spark.range(50).selectExpr("id")
+    ops.load_table_overwrite(small, "always_there")
+    counts, errors, over = set(), [], threading.Event()
+
+    def poll():
+        while not over.is_set():
+            try:
+                counts.add(spark.table("always_there").count())
+            except Exception as error:
+                errors.append(error)
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for rows in (large, small, large, small, large):
+        ops.load_table_overwrite(rows, "always_there")
+    over.set()
+    reader.join()
+    assert not errors and counts <= {3, 50} and spark.table("always_there").count() == 50
+    ops.load_table_overwrite(small.selectExpr("id", "id AS other"), "always_there")
+    assert spark.table("always_there").columns == ["id", "other"]
