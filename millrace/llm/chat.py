@@ -58,6 +58,11 @@ def role_of(name: Column) -> Column:
     return found
 
 
+def role_name(number: Column) -> Column:
+    """Name of a role by its number."""
+    return F.get(F.array(*[F.lit(name) for name in ROLES]), number)
+
+
 def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
     """Turns with their block and the ``parts`` of their text, each with its marker and shape.
 
@@ -81,6 +86,7 @@ def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, tex
         tie.alias("tie"),
     )
     speaker, several = F.col("speaker"), F.size("texts") > 1
+    stated = F.when(~several & (speaker != ""), F.coalesce(role_name(role_of(speaker)), speaker))
 
     def labelled(part: Column) -> Column:
         written = F.lower(F.regexp_extract(part, MARKER, 1))
@@ -97,7 +103,7 @@ def _observed(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, tex
         return F.struct(part["marker"].alias("marker"), shape, body.alias("body"))
 
     parts = F.transform(F.transform("texts", labelled), shaped)
-    return split.select("conv", "turn", "given", parts.alias("parts"), "block", "tie")
+    return split.select("conv", "turn", "given", stated.alias("stated"), parts.alias("parts"), "block", "tie")
 
 
 def fit_roles(
@@ -191,10 +197,10 @@ def recover_roles(
     """Role and canonical form of every turn: ``<conv>, <turn>, given_role, role, rendered, part``.
 
     The most likely sequence of roles of a conversation is found from speaker
-    markers (the role column, or ``Name:`` before the text; both may be missing
-    or wrong), text shapes and usual role changes. ``rendered`` is the turn
+    markers (the role column, or ``Name:`` before the text; both may be missing), text shapes and usual role changes. ``rendered`` is the turn
     between ``<|role|>`` and ``<|end|>``, without its written marker. Where the
-    role column names the speaker, a first word such as ``Context:`` or ``A:``
+    role column names the speaker, that stays the role, whatever the model would say, also
+    if it is one that the model doesn't know, such as ``tool``; a first word such as ``Context:`` or ``A:``
     is a heading and stays.
 
     A text that is itself a transcript is cut before each line with a speaker
@@ -221,7 +227,7 @@ def recover_roles(
     spread = observed.select("*", F.explode(F.array_compact(shifts)).alias("shift"))
     spread = spread.withColumn("block", F.col("block") + F.col("shift"))
     ordered = spread.repartition("conv", "block").sortWithinPartitions("conv", "block", "turn", "tie")
-    kept = ["conv", "turn", "given"]
+    kept = ["conv", "turn", "given", "stated"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
@@ -240,7 +246,7 @@ def recover_roles(
                 yield _joined(batch, part, roles, kept)
 
     schema = spread.select(*kept, F.lit("").alias("body"), F.lit(0).alias("number"), F.lit(0).alias("part")).schema
-    role = F.get(F.array(*[F.lit(name) for name in ROLES]), F.col("number"))
+    role = F.coalesce("stated", role_name(F.col("number")))
     return ordered.mapInArrow(decode, schema).select(
         F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), F.col("given").alias("given_role"), role.alias("role"),
         F.concat(F.lit("<|"), role, F.lit("|>\n"), "body", F.lit("\n<|end|>")).alias("rendered"),

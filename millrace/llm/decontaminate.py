@@ -48,6 +48,11 @@ class PassageIndex:
         self.length = np.minimum(sizes, passage)
         self.edits = np.minimum((error_rate * self.length).astype(np.int64), np.maximum(0, (self.length - Q) // Q))
         self.needed = self.length - Q + 1 - Q * self.edits
+        self.short: dict[int, dict[tuple[bytes, ...], list[int]]] = {}
+        for item, text in enumerate(folded):
+            if 0 < len(text) < Q:
+                words = tuple(text.split())
+                self.short.setdefault(len(words), {}).setdefault(words, []).append(item)
         codes = [gram_codes(text) for text in folded]
         flat = np.concatenate([np.zeros(0, np.uint64), *codes])
         order = np.argsort(flat, kind="stable")
@@ -101,6 +106,14 @@ class PassageIndex:
         shared = diagonal - band * BAND < self.edits[np.searchsorted(self.begin, place, "right") - 1]
         return np.unique(np.r_[band, band[shared] - 1] + (1 << 30) << 32 | np.r_[place, place[shared]])
 
+    def short_items(self, folded: bytes) -> set[int]:
+        """Items too short for q-grams that stand in a text as whole words."""
+        words, found = folded.split() if self.short else [], set()
+        for n, phrases in self.short.items():
+            for phrase in {*zip(*(words[i:] for i in range(n)))} & phrases.keys():
+                found.update(phrases[phrase])
+        return found
+
     def search(self, texts: list[bytes]) -> list[dict[int, tuple[int, int]]]:
         """For each text the items with a passage in it: number of passages and the fewest edits.
 
@@ -191,8 +204,9 @@ def benchmark_leaks(
     items are one passage), and one passage with at most ``error_rate`` edits
     per byte makes a leak. ``n_passages`` counts the bytes of the item at which
     a passage found begins, ``edits`` is that of the closest. Items of fewer than
-    12 bytes cannot be told from chance and are not searched for. The benchmark is searched for in blocks of bounded size, each
-    against all documents. Null texts hold nothing, null ids and repeated
+    12 bytes must stand as whole words without edits and count one passage; items
+    without words are not searched for. The benchmark is searched for in blocks of
+    bounded size, each against all documents. Null texts hold nothing, null ids and repeated
     documents are reported like others, repeated items once each, and other
     columns are not read. If either table is empty, so is the result.
     """
@@ -214,7 +228,8 @@ def benchmark_leaks(
             folded = [fold_words(text.lower()) for text in texts]
             chunks = np.cumsum([len(text) for text in folded]) // CHUNK_BYTES
             for rows in np.split(np.arange(len(folded)), np.flatnonzero(np.diff(chunks)) + 1):
-                for leaks in index.search([folded[i] for i in rows]):
+                for leaks, words in zip(index.search([folded[i] for i in rows]), (folded[i] for i in rows)):
+                    leaks = leaks | {item: (1, 0) for item in index.short_items(words)}
                     yield ([{"item": names[i], "n_passages": n, "edits": e} for i, (n, e) in sorted(leaks.items())],)
 
         leaks = scan_text_batches(docs, id_col, text_col, scan, StructType([StructField("_leaks", ArrayType(leak))]))

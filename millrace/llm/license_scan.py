@@ -14,15 +14,19 @@ from millrace.llm.rows import fold_words, scan_texts
 class Notice(NamedTuple):
     """A phrase that names a license, and how many character edits it tolerates.
 
-    None of them may touch ``name``, which tells the license from its relatives.
+    None of them may touch ``name``, which tells the license from its relatives, and
+    nothing in ``unless`` may follow, which would make it one of them.
     """
 
     label: str
     phrase: str
     edits: int
     name: str = ""
+    unless: tuple[str, ...] = ()
 
 
+#: Beginnings of what may follow "attribution" in the names of other licenses.
+NOT_PLAIN = ("noncom", "non ", "nc ", "noderiv", "no deriv", "nd ", "share", "sa ")
 #: Exact phrases first, then the same and longer notices that are found despite typing errors.
 NOTICES = (
     Notice("mit", "under the mit license", 0),
@@ -31,15 +35,17 @@ NOTICES = (
     Notice("mit", "under the mit license", 2, " mit "),
     Notice("apache-2", "apache license version 2", 2, "2 "),
     Notice("cc-by-nc", "cc by nc", 1, "nc "),
-    Notice("mit", "released under the mit license", 2),
-    Notice("apache-2", "licensed under the apache license version 2 0", 2),
-    Notice("gpl", "licensed under the gnu general public license", 3),
+    Notice("mit", "released under the mit license", 2, " mit "),
+    Notice("apache-2", "licensed under the apache license version 2 0", 2, " 2 "),
+    Notice("gpl", "licensed under the gnu general public license", 3, " gnu "),
     Notice("bsd", "redistribution and use in source and binary forms", 3),
-    Notice("mpl", "subject to the terms of the mozilla public license", 3),
-    Notice("cc-by", "licensed under a creative commons attribution", 3),
+    Notice("mpl", "subject to the terms of the mozilla public license", 3, "moz"),
+    Notice("cc-by", "licensed under a creative commons attribution", 3, unless=NOT_PLAIN),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial", 3, "commercial"),
     Notice("all-rights-reserved", "all rights reserved", 1),
 )
 
+
 class NoticeSearch:
     """Seeds and verifiers of a list of notices.
 
@@ -64,7 +70,8 @@ class NoticeSearch:
         """``(notice number, label number start byte, end byte, edits)`` of each place, without repeats."""
         found = {}
         for n, (notice, length, seeds, pattern) in enumerate(self.searches):
-            done = -1
+            follow = tuple(word.encode() for word in notice.unless)
+            done = None
             for seed, offset in seeds:
                 at = words.find(seed)
                 while at >= 0:
@@ -73,7 +80,7 @@ class NoticeSearch:
                         done = begin
                         window = (max(0, begin), min(len(words), begin + length + 2 * notice.edits))
                         match = pattern.search(words, *window)
-                        if match and notice.name.encode() in b" %b " % match[0]:
+                        if match and notice.name.encode() in b" %b " % match[0] and not words.startswith(follow, match.end() + 1):
                             found[n, match.start()] = (match.end(), sum(match.fuzzy_counts))
                     at = words.find(seed, at + 1)
         return [(n, start, end, edits) for (n, start), (end, edits) in sorted(found.items())]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import count_words
+from millrace.llm.tables import count_words, whole_row
 from millrace.operators.common import saved
 
 #: Documents of one source that are ordered together in one task, on average.
@@ -74,14 +74,16 @@ def mix_sources(
 
     A null text has size 0, null sources form one source, and null ids take
     part like any other. Rows that repeat each other in id and text get equal
-    shares. Other columns are passed on, save that the four new ones are
-    replaced. An empty table gives an empty mix.
+    shares. Other columns are passed on, save that those named like the four new
+    ones, in any case of letters, are replaced. An empty table gives an empty mix.
     """
     text, size = F.col(text_col), F.col("_size")
+    new_names = ("size", "source_size", "target", "taken")
     uniform = (F.shiftrightunsigned("_draw", 11) + 0.5) / float(1 << 53)
-    sized = docs.withColumns(
-        {"_size": count_words(text), "_draw": F.xxhash64(F.lit(seed), F.col(id_col), text), "_source": F.col(source_col)}
-    ).withColumn("_key", -F.log(uniform) / cleanliness(text, size))
+    sized = docs.select(
+        whole_row(docs, new_names).alias("_row"), text.alias("_text"), F.col(source_col).alias("_source"),
+        count_words(text).alias("_size"), F.xxhash64(F.lit(seed), F.col(id_col), text).alias("_draw"),
+    ).withColumn("_key", -F.log(uniform) / cleanliness(F.col("_text"), size)).drop("_text")
     rows = saved(sized.select(F.col("_source").alias("source"), size.alias("size"), F.struct("_key", "_draw").alias("at")))
     targets = saved(source_targets(rows, weights, max_epochs))
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
@@ -106,12 +108,8 @@ def mix_sources(
     limits = saved(targets.join(boundary, F.col("of").eqNullSafe(F.col("source")), "left").drop("source", "n_docs", "rest"))
     here = F.struct("_key", "_draw")
     partial = F.when(here < F.col("_limits.at"), size).when(here == F.col("_limits.at"), F.col("_limits.missing")).otherwise(0)
-    new = {
-        "size": size,
-        "source_size": F.col("_limits.source_size"),
-        "target": F.col("_limits.target"),
-        "taken": (size * F.col("_limits.epochs") + partial).cast("long"),
-    }
     limits = limits.select(F.struct("*").alias("_limits"))
-    judged = sized.drop(*new).join(limits, F.col("_source").eqNullSafe(F.col("_limits.of")))
-    return judged.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], *[c.alias(n) for n, c in new.items()])
+    judged = sized.join(limits, F.col("_source").eqNullSafe(F.col("_limits.of")))
+    taken = (size * F.col("_limits.epochs") + partial).cast("long")
+    new = (size, F.col("_limits.source_size"), F.col("_limits.target"), taken)
+    return judged.select("_row.*", *[column.alias(name) for name, column in zip(new_names, new)])

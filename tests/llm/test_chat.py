@@ -31,3 +31,13 @@ def test_transcripts_are_split_into_turns(spark):
     want = {(conv, i, 0): turn for conv in (1, 2) for i, turn in enumerate(said)}
     want |= {(1, 0, 1): ("assistant", quote), (3, 0, None): ("user", "who?"), (3, 1, None): ("assistant", "Paris")}
     assert found == {at: (role, f"<|{role}|>\n{text}\n<|end|>") for at, (role, text) in want.items()}
+
+
+def test_stated_roles_stay(spark):
+    # Turns made up for the test; two assistants in a row are unusual, and the model knows no tools.
+    turns = [(c, t, role, "Fine.") for c in range(9) for t, role in enumerate(["user", "assistant"] * 3)]
+    turns += [(20, 0, "assistant", "Well?"), (20, 1, "assistant", "Fine."), (20, 2, " Tool ", "42"), (20, 3, "human", "Ok"), (20, 4, " ", "Fine.")]
+    table = spark.createDataFrame(turns, SCHEMA)
+    found = recover_roles(table, fit_roles(table)).where("conv_id = 20").orderBy("turn").collect()
+    assert [r.role for r in found] == ["assistant", "assistant", "tool", "user", "assistant"]
+    assert found[2].rendered == "<|tool|>\n42\n<|end|>"

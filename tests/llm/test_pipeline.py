@@ -2,7 +2,9 @@
 
 import random
 
-from corpus_pipeline import drop_leaks, keep_one_of_each
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_leaks, keep_one_of_each, run
 
 
 def test_rows_without_own_ids_are_removed_too(spark, scratch_dir):
@@ -17,3 +19,28 @@ def test_rows_without_own_ids_are_removed_too(spark, scratch_dir):
     rows = [(None, f"{prose(5)} {item}"), (None, copied), (5, item), (5, twice)]
     clean = drop_leaks(spark, spark.createDataFrame(rows, "doc_id int, text string"), scratch_dir)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([rows[1], rows[3]], key=str)
+
+
+def test_every_stage_and_the_whole(spark, scratch_dir):
+    # Prose made up for the test, with one line that many documents repeat.
+    draw = random.Random(3)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    shared, item = "This line stands in every one of these documents.", prose(40)
+    leak = f"{prose(30)} {item}"
+    rows = [(n, f"{prose(50)}\n{shared}", ["a", None][n % 2], 0, n) for n in range(12)]
+    rows += [(20, "too short", "a", 0, 1), (21, None, "a", 0, 1), (22, leak, "a", 0, 1), (23, leak, "a", 0, 1)]
+    schema = "doc_id int, text string, source string, n_chars long, `_size.of N` int"
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+
+    left = [set(range(12)) | {22, 23}, set(range(12)) | {22, 23}, set(range(12)) | {22}, set(range(12)), set(range(12))]
+    for (_, stage), ids in zip(STAGES, left):
+        docs = stage(spark, docs, scratch_dir)
+        assert {r.doc_id for r in docs.collect()} == ids
+        assert docs.columns[:5] == ["doc_id", "text", "source", "n_chars", "_size.of N"]
+        empty = spark.createDataFrame([], schema)
+        assert stage(spark, empty, scratch_dir).count() == 0
+    whole = run(spark, scratch_dir)
+    assert {r.doc_id for r in whole.collect()} == left[-1] and whole.columns[-1] == "taken"
+    assert whole.where(F.contains("text", F.lit(shared))).count() == 1
