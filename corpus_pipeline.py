@@ -15,18 +15,28 @@ from millrace.llm.line_dedup import drop_repeated_lines
 from millrace.llm.mixing import mix_sources
 from millrace.llm.quality import passes, quality_ledger
 from millrace.llm.simhash import near_duplicates
+from millrace.llm.tables import whole_row
 from millrace.operators.common import saved
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the standard quality policy."""
+    """Documents that pass the standard quality policy; texts that are null or empty fail it.
+
+    Every stage passes an empty table on as an empty one, judges repeated rows alike
+    unless it says otherwise, and leaves other columns alone.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
     return quality_ledger(rows, id_col="row").where(passes("standard")).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many of them repeat."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without the lines that many of them repeat; rows with one id, or none, count as one document."""
+    kept = drop_repeated_lines(docs.select(whole_row(docs).alias("row"), "doc_id", "text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    row = F.col("row")
+    for name in new.keys() & set(docs.columns):
+        row = row.withField(name, new[name])
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -56,8 +66,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix with ``taken``, the words to take from each, repeats counted."""
-    return mix_sources(docs).where("taken > 0").select(*[c for c in docs.columns if c != "taken"], "taken")
+    """The documents of the mix with ``taken``, the words to take from each, repeats counted.
+
+    Null sources form one source; a column ``taken`` is replaced.
+    """
+    rows = docs.select(whole_row(docs, ["taken"]).alias("row"), "doc_id", "text", "source")
+    return mix_sources(rows).where("taken > 0").select("row.*", "taken")
 
 
 STAGES = [
