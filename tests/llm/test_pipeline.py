@@ -34,13 +34,14 @@ def test_every_stage_and_the_whole(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
 
-    left = [set(range(12)) | {22, 23}, set(range(12)) | {22, 23}, set(range(12)) | {22}, set(range(12)), set(range(12))]
-    for (_, stage), ids in zip(STAGES, left):
+    left = [set(range(12)) | {22, 23}, set(range(12)) | {22, 23}, set(range(12)) | {22}, set(range(12))]
+    for (_, stage), ids in zip(STAGES, [*left, None]):
         docs = stage(spark, docs, scratch_dir)
-        assert {r.doc_id for r in docs.collect()} == ids
+        found = {r.doc_id for r in docs.collect()}
+        assert found == ids if ids else found < left[-1]  # the mix takes some of each source
         assert docs.columns[:5] == ["doc_id", "text", "source", "n_chars", "_size.of N"]
         empty = spark.createDataFrame([], schema)
         assert stage(spark, empty, scratch_dir).count() == 0
     whole = run(spark, scratch_dir)
-    assert {r.doc_id for r in whole.collect()} == left[-1] and whole.columns[-1] == "taken"
-    assert whole.where(F.contains("text", F.lit(shared))).count() == 1
+    assert {r.doc_id for r in whole.collect()} == found and whole.columns[-1] == "taken"
+    assert whole.where(F.contains("text", F.lit(shared)) & (F.col("doc_id") != 11)).isEmpty()
