@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.common import materialize, top_k
@@ -214,3 +214,31 @@ def copies_compared(first: DataFrame, second: DataFrame) -> DataFrame:
         F.count_if(F.col("_second") == 0).alias("first_copies"), F.count_if(F.col("_second") == 1).alias("second_copies")
     )
     return counts.where("first_copies <> second_copies")
+
+
+def allowance_used_up(records: DataFrame, allowance: int = 10_000_000) -> DataFrame:
+    """When each subscriber's traffic of a UTC month reaches ``allowance`` bytes.
+
+    ``msisdn, month, used_up_at, file, offset, extra_bytes``: time and place of the first
+    record at which the running total is at least the allowance, and the bytes of the
+    month beyond it. Running totals are taken per hour and start from the sums of the
+    hours before, so a very busy number spreads over many tasks.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("report_ms") / F.lit(86_400_000)).try_cast("int"))
+    rows = records.where(F.col("well_formed") & F.col("report_ms").isNotNull()).select(
+        "msisdn", F.date_format(day, "yyyy-MM").alias("month"), F.floor(F.col("report_ms") / F.lit(3_600_000)).alias("hour"),
+        "report_ms", "file", "offset", (F.col("up_bytes") + F.col("down_bytes")).alias("sent"),
+    )
+    month = Window.partitionBy("msisdn", "month")
+    before = F.coalesce(F.sum("sent").over(month.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = rows.groupBy("msisdn", "month", "hour").agg(F.sum("sent").alias("sent")).select(
+        "msisdn", "month", "hour", before.alias("before"), F.sum("sent").over(month).alias("whole")
+    )
+    order = Window.partitionBy("msisdn", "month", "hour").orderBy("report_ms", "file", "offset")
+    running = F.sum("sent").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = rows.withColumn("running", running).join(hours, ["msisdn", "month", "hour"]).where(F.col("before") + F.col("running") >= allowance)
+    first = reached.groupBy("msisdn", "month").agg(F.min(F.struct("report_ms", "file", "offset")).alias("at"), F.max("whole").alias("whole"))
+    return first.select(
+        "msisdn", "month", F.timestamp_millis("at.report_ms").alias("used_up_at"), "at.file", "at.offset",
+        (F.col("whole") - allowance).alias("extra_bytes"),
+    )

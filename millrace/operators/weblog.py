@@ -229,3 +229,47 @@ def visitor_retention(parsed: DataFrame) -> DataFrame:
     seen = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
     counts = seen.groupBy("first", F.date_diff("day", "first").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
     return counts.select(day_bucket("first").alias("first_day"), "days_later", "visitors")
+
+
+def pages_viewed_together(parsed: DataFrame, percent: int = 1) -> DataFrame:
+    """Pairs of pages that at least ``percent`` of all visitors view: ``page_a, page_b, visitors, lift``.
+
+    ``lift`` tells how much more often than chance. Only pages that so many visitors
+    view can be in such a pair. Visitors who view the same ones of these are counted
+    together before pairs are made, so pairs grow with the different habits, not the visitors.
+    """
+    views = saved(valid_requests(parsed).select("remote_addr", "request").distinct())
+    everyone = views.select("remote_addr").distinct().count()
+    pages = saved(views.groupBy("request").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= everyone * percent))
+    habits = views.join(pages, "request").groupBy("remote_addr").agg(F.sort_array(F.collect_list("request")).alias("pages"))
+    habits = habits.groupBy("pages").agg(F.count("*").alias("n")).select("n", "pages", F.posexplode("pages").alias("at", "page_a"))
+    pairs = habits.select("n", "page_a", F.explode(F.expr("slice(pages, at + 2, size(pages))")).alias("page_b"))
+    pairs = pairs.groupBy("page_a", "page_b").agg(F.sum("n").alias("visitors")).where(F.col("visitors") * 100 >= everyone * percent)
+    for side in ("a", "b"):
+        pairs = pairs.join(pages.select(F.col("request").alias(f"page_{side}"), F.col("n").alias(f"n_{side}")), f"page_{side}")
+    lift = F.col("visitors").cast("double") * everyone / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select("page_a", "page_b", "visitors", lift.alias("lift"))
+
+
+SEARCH = "/search?q="
+
+
+def site_searches(parsed: DataFrame) -> DataFrame:
+    """Searches made on the site: ``query, searches``; the query is as written in the address."""
+    asked = valid_requests(parsed).where(F.startswith("request", F.lit(SEARCH)))
+    return asked.groupBy(F.expr(f"substr(request, {len(SEARCH) + 1})").alias("query")).agg(F.count("*").alias("searches"))
+
+
+def search_results(searches: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best documents of every query: ``query, searches, rank, doc, score``.
+
+    ``weights`` has ``word, doc, tf_idf``; a document's score adds up those of the
+    query's words, which plus signs separate. Scores count to nine decimals, and the
+    smaller document comes first among equals. A query that nothing matches has one row
+    without document.
+    """
+    words = F.explode(F.array_distinct(F.filter(F.split("query", r"\+"), lambda word: word != "")))
+    scores = searches.select("query", words.alias("word")).join(weights, "word").groupBy("query", "doc").agg(F.sum("tf_idf").alias("score"))
+    best = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), "doc")
+    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return searches.join(ranked, "query", "left").select("query", "searches", "rank", "doc", "score")

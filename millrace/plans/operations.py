@@ -11,8 +11,11 @@ from millrace.functions.time import day_bucket
 from millrace.operators.logetl import error_events
 from millrace.operators.sessions import visits
 from millrace.operators.timeline import busiest_moments, last_before
+from millrace.operators import relational, weblog
 from millrace.operators.weblog import timed_requests
 from millrace.plans.logetl import daemon_lines
+from millrace.plans.relational import usage_records
+from millrace.plans.text import TF_IDF_SQL, tf_idf
 from millrace.plans.weblog import ACCESS_LOG_PARSE_SQL, parsed_access_log
 
 
@@ -64,6 +67,21 @@ def traffic_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return total.select(names.alias("grouped_by"), *SUBTOTALS, "requests", "bytes", "unique_ips")
 
 
+def pages_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of pages that the same visitors view, to suggest further reading."""
+    return weblog.pages_viewed_together(parsed_access_log(spark, root, keep=()))
+
+
+def site_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every search made on the site, and the searches that find nothing."""
+    return weblog.search_results(weblog.site_searches(parsed_access_log(spark, root, keep=())), tf_idf(spark, root))
+
+
+def allowance_used_up(spark: SparkSession, root: str) -> DataFrame:
+    """The moment each subscriber's monthly allowance is used up, and the bytes beyond it."""
+    return relational.allowance_used_up(usage_records(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over the same tables.
 
@@ -105,3 +123,30 @@ STREAM_VISITS_SQL = _PARSED + (
     "SELECT remote_addr, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS requests, count(DISTINCT request) AS pages, "
     "date_diff('second', max(ts), (SELECT max(ts) FROM v)) > 1800 AS closed FROM s GROUP BY remote_addr, session"
 )
+PAGES_VIEWED_TOGETHER_SQL = _PARSED + (
+    ", v AS (SELECT DISTINCT remote_addr, request FROM parsed WHERE valid), n AS (SELECT count(DISTINCT remote_addr) AS v FROM v), "
+    "p AS (SELECT request, count(*) AS n FROM v GROUP BY 1), "
+    "b AS (SELECT a.request AS page_a, b.request AS page_b, count(*) AS visitors FROM v a JOIN v b USING (remote_addr) "
+    "WHERE a.request < b.request GROUP BY 1, 2) "
+    "SELECT page_a, page_b, visitors, visitors::DOUBLE * n.v / (a.n::DOUBLE * c.n) AS lift FROM b "
+    "JOIN p a ON a.request = page_a JOIN p c ON c.request = page_b CROSS JOIN n WHERE visitors * 100 >= n.v"
+)
+SITE_SEARCH_RESULTS_SQL = _PARSED + (
+    f", weights AS ({TF_IDF_SQL}), q AS (SELECT substr(request, 11) AS query, count(*) AS searches FROM parsed "
+    "WHERE valid AND starts_with(request, '/search?q=') GROUP BY 1), "
+    "w AS (SELECT DISTINCT query, unnest(string_split(query, '+')) AS word FROM q), "
+    "s AS (SELECT query, doc, sum(tf_idf) AS score FROM w JOIN weights USING (word) WHERE word <> '' GROUP BY 1, 2), "
+    "r AS (SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, doc) AS INTEGER) AS rank, doc, score FROM s) "
+    "SELECT query, searches, rank, doc, score FROM q LEFT JOIN (SELECT * FROM r WHERE rank <= 10) USING (query)"
+)
+ALLOWANCE_USED_UP_SQL = (
+    "WITH f AS (SELECT file, \"offset\", string_split(rtrim(line, chr(9)), chr(9)) AS f FROM traffic_records), "
+    "r AS (SELECT file, \"offset\", f[2] AS msisdn, TRY_CAST(f[1] AS BIGINT) AS ms, TRY_CAST(f[9] AS BIGINT) + TRY_CAST(f[10] AS BIGINT) AS sent "
+    "FROM f WHERE len(f) >= 10 AND list_bool_and(list_transform(f[7:10], lambda x: regexp_full_match(x, '-?[0-9]+'))) "
+    "AND regexp_full_match(f[1], '-?[0-9]+')), "
+    "m AS (SELECT *, strftime(make_timestamp(ms * 1000), '%Y-%m') AS month FROM r WHERE ms IS NOT NULL AND sent IS NOT NULL), "
+    "t AS (SELECT *, sum(sent) OVER (PARTITION BY msisdn, month ORDER BY ms, file, \"offset\") AS running, "
+    "sum(sent) OVER (PARTITION BY msisdn, month) AS whole FROM m) "
+    "SELECT msisdn, month, make_timestamp(ms * 1000) AS used_up_at, file, \"offset\", CAST(whole - 10000000 AS BIGINT) AS extra_bytes "
+    "FROM t WHERE running >= 10000000 QUALIFY row_number() OVER (PARTITION BY msisdn, month ORDER BY ms, file, \"offset\") = 1"
+)

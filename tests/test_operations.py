@@ -15,6 +15,9 @@ REPORTS = [
     ("failed_request_errors", plans.FAILED_REQUEST_ERRORS_SQL),
     ("concurrent_visits", plans.CONCURRENT_VISITS_SQL),
     ("traffic_subtotals", plans.TRAFFIC_SUBTOTALS_SQL),
+    ("pages_viewed_together", plans.PAGES_VIEWED_TOGETHER_SQL),
+    ("site_search_results", plans.SITE_SEARCH_RESULTS_SQL),
+    ("allowance_used_up", plans.ALLOWANCE_USED_UP_SQL),
 ]
 VISITS = ["remote_addr", "start_ts", "end_ts", "requests", "pages", "closed"]
 
