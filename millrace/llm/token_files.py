@@ -156,6 +156,13 @@ class TokenFiles(DataSource):
         return TokenFilesReader(self.options["path"])
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """The folder as a full address, so that tasks find the storage that Spark would use."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end: int = 0) -> None:
     """Tokenize every text whole and write the ids, each text's followed by ``end``.
 
@@ -169,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     docs.sparkSession.dataSource.register(TokenFiles)
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.monotonically_increasing_id().alias("read"))
     ordered = rows.repartitionByRange("id", "read").sortWithinPartitions("id", "read")
-    encode_texts(ordered, tokenizer, end).write.format("packed_ids").mode("append").save(folder)
+    encode_texts(ordered, tokenizer, end).write.format("packed_ids").mode("append").save(_with_scheme(docs.sparkSession, folder))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,4 +186,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ids as little-endian unsigned 32-bit integers, with the end id.
     """
     spark.dataSource.register(TokenFiles)
-    return spark.read.format("packed_ids").load(folder).withColumnRenamed("id", "doc_id")
+    return spark.read.format("packed_ids").load(_with_scheme(spark, folder)).withColumnRenamed("id", "doc_id")
