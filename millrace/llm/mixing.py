@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.llm.tables import count_words, whole_row
 from millrace.operators.common import saved
 
-#: Documents of one source that are ordered together in one task, on average.
+#: Most documents of one source that are expected in one slice, which one task orders.
 SLICE_ROWS = 4_000
 
 
@@ -20,6 +21,11 @@ def cleanliness(text: Column, size: Column) -> Column:
     return (size + 1) / (size + symbols + 1)
 
 
+def key_slice(key: Column, n_docs: Column) -> Column:
+    """Number of the slice of a source that holds a sampling key; it grows with the key."""
+    return F.floor(F.log(F.greatest(key, F.lit(1e-20))) * F.ceil(n_docs / (math.e * SLICE_ROWS)))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
     """Words to take from each source: ``source, n_docs, source_size, target``.
 
@@ -67,9 +73,10 @@ def mix_sources(
     from a hash of the document and ``seed``, so reruns agree. The last document
     chosen gives only the words still missing, so every source meets its target.
 
-    Ordering within a source runs over slices of the key range, whose number
-    follows the number of documents, so a source of any size spreads over many
-    tasks. It yields one boundary key a source, against which every document
+    Ordering within a source runs over slices of the logarithm of the key.
+    Quality only shifts that logarithm, and its density stays below 1/e, so a
+    slice's width bounds the documents expected in it, whatever their quality, and
+    a source of any size spreads over many tasks. It yields one boundary key a source, against which every document
     is then judged where it lies, without moving its text.
 
     A null text has size 0, null sources form one source, and null ids take
@@ -92,7 +99,7 @@ def mix_sources(
         F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long").alias("rest"),
     )
     sliced = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("at._key"))) * F.ceil(F.col("n_docs") / SLICE_ROWS))
+        "slice", key_slice(F.col("at._key"), F.col("n_docs"))
     )
     earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy("of", "slice", "rest").agg(F.sum("size").alias("words"))
