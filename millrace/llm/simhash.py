@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,6 +18,10 @@ from millrace.operators.common import saved
 
 SEED = 42
 FAN_OUT = 16
+#: Fingerprints that may agree on a mask before its group is split by more bits.
+GROUP_ROWS = 100_000
+#: Times that fingerprints are split by agreeing bits: twice always, then only large groups.
+SPLITS = 4
 #: Pairs of a fingerprint and an index node examined at once, per task.
 FRONTIER = 2_000_000
 
@@ -38,17 +43,21 @@ def simhash(text: str, width: int = 3) -> int:
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def agreement_masks(max_bits: int) -> list[int]:
-    """Bit masks of which every pair within ``max_bits`` bits agrees on at least one.
+def agreement_masks(max_bits: int, depth: int = SPLITS) -> list[int]:
+    """Bit masks in a tree: every pair within ``max_bits`` bits that agrees on a mask agrees on one of its children.
 
-    Of ``max_bits + 1`` blocks one has no differing bit, and so has one of as
-    many blocks of the rest.
+    A mask's other bits form ``max_bits + 1`` blocks, of which one has no
+    differing bit; each child adds one block. The list starts with the empty
+    mask; the children of entry ``i`` are the entries from ``i * (max_bits + 1) + 1`` on.
     """
-    masks = []
-    for block in np.array_split(np.arange(64), max_bits + 1):
-        rest = np.setdiff1d(np.arange(64), block)
-        for part in np.array_split(rest, max_bits + 1):
-            masks.append(sum(1 << int(bit) for bit in (*block, *part)))
+    masks, level = [0], [0]
+    for _ in range(depth):
+        free = [[bit for bit in range(64) if not mask >> bit & 1] for mask in level]
+        level = [
+            mask | sum(1 << int(bit) for bit in block)
+            for mask, bits in zip(level, free) for block in np.array_split(bits, max_bits + 1)
+        ]
+        masks += level
     return masks
 
 
@@ -148,8 +157,33 @@ def _link_groups(max_bits: int):
     return run
 
 
+def agreeing_groups(codes: DataFrame, max_bits: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``codes`` once for every group of near ones that it belongs to, named by ``part`` and ``agreed``.
+
+    ``part`` numbers a mask and ``agreed`` holds the bits of ``fingerprint``
+    under it. Groups of more than ``group_rows`` are split by further bits. After
+    the last split 20 or 21 bits are free for the default of 3, so no group of
+    distinct fingerprints exceeds about two million, whatever the texts.
+    """
+    fan = max_bits + 1
+    masks = F.array(*[F.lit(int(np.uint64(mask).astype(np.int64))) for mask in agreement_masks(max_bits)])
+
+    def split(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        parts = rows.select(F.explode(F.sequence(first, last)).alias("part"), *codes.columns)
+        return parts.withColumn("agreed", F.col("fingerprint").bitwiseAND(F.get(masks, F.col("part"))))
+
+    groups, done = split(codes, F.lit(fan + 1), F.lit(fan + fan * fan)), []
+    for _ in range(SPLITS - 2):
+        large = saved(groups.groupBy("part", "agreed").count().where(F.col("count") > group_rows).drop("count"))
+        done.append(groups.join(large, ["part", "agreed"], "left_anti"))
+        begin = F.col("part") * fan
+        groups = split(groups.join(large, ["part", "agreed"], "left_semi"), begin + 1, begin + fan)
+    return reduce(DataFrame.unionByName, done, groups)
+
+
 def near_duplicates(
-    docs: DataFrame, width: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Fingerprint and group of every document: ``<id>, fingerprint, component_id``.
 
@@ -157,7 +191,8 @@ def near_duplicates(
     ``component_id`` is the smallest integer id that links can reach, the
     document's own included. Equal fingerprints are reduced to one before the
     search, so a text copied many times costs no more than one. The search
-    groups fingerprints by bits on which near ones must agree and builds a
+    groups fingerprints by bits on which near ones must agree, splits groups of
+    more than ``group_rows`` by further bits, and builds a
     ``GrayIndex`` over the groups of each task, which passes on a spanning set
     of links, not all pairs.
 
@@ -173,14 +208,8 @@ def near_duplicates(
     rank = F.col("fingerprint")
     for shift in (1, 2, 4, 8, 16, 32):
         rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
-    keys = F.array(
-        *[
-            F.struct(F.lit(i).alias("part"), F.expr(f"fingerprint & {np.uint64(mask).astype(np.int64)}L").alias("agreed"))
-            for i, mask in enumerate(agreement_masks(max_bits))
-        ]
-    )
     ranked = distinct.where("first is not null").select("fingerprint", "first", rank.alias("rank"))
-    grouped = ranked.select(F.inline(keys), "fingerprint", "first", "rank")
+    grouped = agreeing_groups(ranked, max_bits, group_rows).select("part", "agreed", "fingerprint", "first", "rank")
     ordered = grouped.repartition("part", "agreed").sortWithinPartitions("part", "agreed", "rank").drop("rank")
     links = ordered.mapInArrow(_link_groups(max_bits), "high long, low long")
     groups = components(links).withColumnRenamed("high", "first")
