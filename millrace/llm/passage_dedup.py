@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ GRAM = 16
 GROUP_BYTES = 8 << 20
 #: Window starts examined at once; their number fits the low bits of a rank.
 CHUNK = 1 << 20
+#: Documents with one anchor from which on its pieces are compared passage by passage, in many tasks.
+SPREAD_DOCS = 100_000
+#: Low bits of an anchor hash that carry the number of its documents, as a power of two.
+COUNT_BITS = 15
 NO_DOC = np.iinfo(np.int64).max
 
 
@@ -73,18 +78,26 @@ class Anchors:
 
 
 class Group:
-    """The documents of one task with the pieces whose anchor hash also occurs in other documents."""
+    """The documents of one task with the pieces whose anchor hash also occurs in other documents.
+
+    ``shared`` lists those hashes in order, with the lowest bit cleared where so
+    many documents have one that a single task could not compare all its
+    pieces. Distinct pieces of these are split into their passages, numbered
+    after the pieces. Passages go by their own hash, so a common phrase in
+    ever new surroundings spreads over all buckets.
+    """
 
     def __init__(self, anchors: Anchors, docs: pa.Table, shared: np.ndarray):
         self.anchors = anchors
         self.ids = docs["id"].to_numpy()
         self.texts = [text.encode("utf-8", "surrogatepass") for text in docs["text"].to_pylist()]
+        known = shared | COUNT_BITS
         places, rows = [np.zeros((0, 5), np.int64)], [np.zeros((0, anchors.columns + 2), np.uint8)]
         for number, text in enumerate(self.texts):
             pieces = anchors.pieces(text)
             if len(shared) and len(pieces):
-                at = np.minimum(np.searchsorted(shared, pieces[:, 0] | 1), len(shared) - 1)
-                pieces = pieces[shared[at] == pieces[:, 0] | 1]
+                at = np.minimum(np.searchsorted(known, pieces[:, 0] | COUNT_BITS), len(known) - 1)
+                pieces = pieces[known[at] == pieces[:, 0] | COUNT_BITS]
                 if len(pieces):
                     places.append(np.c_[pieces, np.full(len(pieces), number)])
                     rows.append(anchors.layout(text, pieces))
@@ -100,6 +113,56 @@ class Group:
         self.hashes, self.rows = self.places[one, 0], laid[one]
         self.first_doc = np.full(len(one), NO_DOC)
         np.minimum.at(self.first_doc, self.row, self.ids[self.places[:, 4]])
+        self.frequent = np.isin(self.hashes | COUNT_BITS, known[shared & 1 == 0])
+        self._split(np.flatnonzero(self.frequent))
+
+    def _split(self, rows: np.ndarray) -> None:
+        """Find the distinct passages in pieces: where they stand, an example and the first document of each."""
+        spots, examples, first_docs, count = [np.zeros((0, 3), np.int64)], [np.zeros((0, 2), np.int64)], [], 0
+        for column in range(self.anchors.starts if len(rows) else 0):
+            mine = rows[(self.rows[rows, -2] <= column) & (column < self.rows[rows, -1])]
+            if len(mine):
+                passages = np.ascontiguousarray(self.rows[mine, column : column + self.anchors.length])
+                _, one, passage = np.unique(
+                    passages.view(f"V{self.anchors.length}").ravel(), return_index=True, return_inverse=True
+                )
+                first_doc = np.full(len(one), NO_DOC)
+                np.minimum.at(first_doc, passage, self.first_doc[mine])
+                spots.append(np.c_[mine, np.full(len(mine), column), passage + count])
+                examples.append(np.c_[mine[one], np.full(len(one), column)])
+                first_docs.append(first_doc)
+                count += len(one)
+        self.spots, self.examples = np.concatenate(spots), np.concatenate(examples)
+        self.passage_doc = np.concatenate([np.zeros(0, np.int64), *first_docs])
+
+    def messages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number, hash and first document of all that is compared with other groups."""
+        pieces = np.flatnonzero(~self.frequent)
+        numbers = np.r_[pieces, len(self.rows) + np.arange(len(self.examples))]
+        length = self.anchors.length
+        hashes = [xxhash.xxh64_intdigest(self.rows[row, at : at + length].tobytes()) for row, at in self.examples]
+        hashes = np.r_[self.hashes[pieces], np.array(hashes, np.uint64).view(np.int64)]
+        return numbers, hashes, np.r_[self.first_doc[pieces], self.passage_doc]
+
+    def content(self, numbers: np.ndarray) -> np.ndarray:
+        """Laid out rows of pieces and passages."""
+        alone = numbers >= len(self.rows)
+        row, at = numbers.copy(), self.examples[numbers[alone] - len(self.rows)]
+        row[alone] = at[:, 0]
+        found, column = self.rows[row], np.arange(self.anchors.columns)
+        begin = at[:, 1:]
+        passages = found[alone, :-2] * ((begin <= column) & (column < begin + self.anchors.length))
+        found[alone] = np.c_[passages, begin, begin + 1]
+        return found
+
+    def piece_ranges(self, ranges: np.ndarray) -> np.ndarray:
+        """Covered ranges by piece, given those by piece or passage."""
+        alone = ranges[:, 0] >= len(self.rows)
+        earlier = np.zeros(len(self.examples), bool)
+        earlier[ranges[alone, 0] - len(self.rows)] = True
+        row, column, passage = self.spots.T
+        gone = earlier[passage] | (self.passage_doc[passage] < self.first_doc[row])
+        return np.concatenate([ranges[~alone], np.c_[row, column, column + 1][gone].astype(ranges.dtype)])
 
     def removed(self, number: int, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Which bytes of a document are covered, given ranges of covered window starts."""
@@ -162,7 +225,8 @@ def _table(rows: list[tuple]) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, group_bytes: int = GROUP_BYTES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 50, group_bytes: int = GROUP_BYTES, id_col: str = "doc_id", text_col: str = "text",
+    spread_docs: int = SPREAD_DOCS,
 ) -> DataFrame:
     """Texts without the passages that a document with a smaller id holds.
 
@@ -175,6 +239,8 @@ def remove_repeated_passages(
     of its pieces (see ``Anchors``), learns which of them other documents
     share, and sends only those pieces, once each, to be sorted with their
     like. A passage that a third of all documents hold is thus one row a group.
+    Anchors that ``spread_docs`` or more documents have, as a phrase in many
+    different sentences, are compared passage by passage in all tasks.
 
     Null texts are empty. Rows with the same integer id are one document and do
     not repeat each other; null ids count as one document after all others.
@@ -189,16 +255,18 @@ def remove_repeated_passages(
     grouped = texts.withColumn("grp", F.pmod(F.xxhash64("id"), F.lit(n))).repartition(n, "grp")
 
     def report(docs: pa.Table) -> pa.Table:
-        """Anchor hashes of a group by bucket; the lowest bit tells that two of its documents share one."""
+        """Anchor hashes of a group by bucket; the lowest bits tell how many of its documents share one."""
         found = [np.zeros((0, 2), np.int64)]
         for doc, text in zip(docs["id"].to_numpy(), docs["text"].to_pylist()):
-            hashes = np.unique(anchors.pieces(text.encode("utf-8", "surrogatepass"))[:, 0] | 1)
+            hashes = np.unique(anchors.pieces(text.encode("utf-8", "surrogatepass"))[:, 0] | COUNT_BITS)
             found.append(np.c_[hashes, np.full(len(hashes), doc)])
         pairs = np.concatenate(found)
         pairs = pairs[np.argsort(pairs[:, 0].view(np.uint64), kind="stable")] if len(pairs) else pairs
         hashes, at = np.unique(pairs[:, 0].view(np.uint64), return_index=True)
         several = np.minimum.reduceat(pairs[:, 1], at) < np.maximum.reduceat(pairs[:, 1], at) if len(at) else at > 0
-        marked = (hashes - np.uint64(1)) | several.astype(np.uint64)
+        times = np.diff(np.r_[at, len(pairs)])
+        power = np.where(several, np.minimum(np.log2(np.maximum(times, 2)).astype(np.uint64), COUNT_BITS), 0)
+        marked = (hashes - np.uint64(COUNT_BITS)) | power.astype(np.uint64)
         buckets = _buckets(marked, n)
         cuts = np.flatnonzero(np.diff(buckets)) + 1
         group = docs["grp"][0].as_py()
@@ -209,12 +277,13 @@ def remove_repeated_passages(
         """For each group, those of its anchor hashes that more than one document has."""
         parts = [np.frombuffer(part, np.uint64) for part in reports["hashes"].to_pylist()]
         marked = np.concatenate(parts)
-        hashes, where, times = np.unique(marked | np.uint64(1), return_inverse=True, return_counts=True)
-        common = times > 1
-        common[where[marked & np.uint64(1) == 1]] = True
-        kept = np.split(common[where], np.cumsum([len(part) for part in parts])[:-1])
-        rows = [(0, group, (part[keep] | np.uint64(1)).tobytes(), None, None)
-                for group, part, keep in zip(reports["grp"].to_pylist(), parts, kept) if keep.any()]
+        hashes, where = np.unique(marked | np.uint64(COUNT_BITS), return_inverse=True)
+        holders = np.bincount(where, 2.0 ** (marked & np.uint64(COUNT_BITS)), len(hashes))
+        answer = np.where(holders < spread_docs, hashes, hashes - np.uint64(1))[where]
+        common = np.split(holders[where] > 1, np.cumsum([len(part) for part in parts])[:-1])
+        answers = np.split(answer, np.cumsum([len(part) for part in parts])[:-1])
+        rows = [(0, group, part[keep].tobytes(), None, None)
+                for group, part, keep in zip(reports["grp"].to_pylist(), answers, common) if keep.any()]
         return _table(rows)
 
     def load(docs: pa.Table, answers: pa.Table) -> Group:
@@ -226,12 +295,13 @@ def remove_repeated_passages(
         if not docs.num_rows or not answers.num_rows:
             return _table([])
         group = load(docs, answers)
-        buckets, rows = _buckets(group.hashes, n), []
+        numbers, hashes, first_docs = group.messages()
+        buckets, rows = _buckets(hashes, n), []
         order = np.argsort(buckets, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
             if len(part):
-                rows.append((int(buckets[part[0]]), docs["grp"][0].as_py(), part.astype(np.int32).tobytes(),
-                             pa.compress(group.rows[part].tobytes(), "zstd", asbytes=True), group.first_doc[part].tobytes()))
+                rows.append((int(buckets[part[0]]), docs["grp"][0].as_py(), numbers[part].astype(np.int32).tobytes(),
+                             pa.compress(group.content(numbers[part]).tobytes(), "zstd", asbytes=True), first_docs[part].tobytes()))
         return _table(rows)
 
     def judge(pieces: pa.Table) -> pa.Table:
@@ -264,7 +334,7 @@ def remove_repeated_passages(
         """The documents of a group without repeated passages."""
         group = load(docs, answers)
         ranges = [np.frombuffer(r, np.int32).reshape(-1, 3) for r in answers["rows"].to_pylist() if r is not None]
-        ranges = np.concatenate([np.zeros((0, 3), np.int32), *ranges])
+        ranges = group.piece_ranges(np.concatenate([np.zeros((0, 3), np.int32), *ranges]))
         ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
         begin = np.searchsorted(ranges[:, 0], np.arange(len(group.rows) + 1))
         _, first, after, anchor, number = group.places.T
