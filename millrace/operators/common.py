@@ -54,9 +54,15 @@ def saved(df: DataFrame) -> DataFrame:
 
 def saved_counted(df: DataFrame) -> tuple[DataFrame, int, str]:
     """``saved``, with the number of rows, taken while they are written, and the folder, for ``delete_folder``."""
-    rows, path = Observation(), work_dir(df.sparkSession, "saved")
-    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), rows.get["n"], path
+    rows, found, path = saved_measured(df, F.count(F.lit(1)).alias("n"))
+    return rows, found["n"], path
+
+
+def saved_measured(df: DataFrame, *measures: Column) -> tuple[DataFrame, dict, str]:
+    """``saved``, with named aggregates taken while the rows are written, and the folder, for ``delete_folder``."""
+    found, path = Observation(), work_dir(df.sparkSession, "saved")
+    df.observe(found, *measures).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), found.get, path
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:

@@ -8,10 +8,14 @@ them with an executor; only a frontier count per round reaches the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import delete_folder, drop_work_table, materialize, save_bucketed, saved, saved_counted
+from millrace.operators.common import (
+    delete_folder, drop_work_table, materialize, save_bucketed, saved, saved_counted, saved_measured,
+)
 from millrace.operators.components import components
 from millrace.operators.ranking import value_positions
 from millrace.session import checkpoint_root, work_dir
@@ -345,6 +349,53 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def pagerank(
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, part_edges: int = PART_EDGES
+) -> DataFrame:
+    """Share of all random traffic that passes through each vertex: ``id, rank``; the ranks add up to 1.
+
+    Traffic follows a random edge entry with probability ``damping`` and
+    otherwise goes on at any vertex, as it does where no edge leaves. Repeated
+    edges and self-loops count. Every rank is within ``tolerance`` of the exact
+    one, as a share of it.
+
+    The edges are saved once, bucketed by source, with hubs dealt to several
+    parts, so a round moves only one row a vertex and pre-aggregated sums. Ranks
+    are held as multiples of the mean. No rank is below ``1 - damping`` then, and a
+    round shrinks the total error by ``damping`` at least; the total change of a
+    round thus bounds the error of any rank, and the number of vertices bounds the
+    rounds.
+    """
+    spark = vertices.sparkSession
+    checkpoint_root(spark)
+    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("entries"))
+    leaving = edges.groupBy("src").agg(F.count("*").alias("leaving"))
+    shares = pairs.join(leaving, "src").select("src", "dst", (F.col("entries") / F.col("leaving")).alias("weight"))
+    hubs, _, hub_folder = saved_counted(hub_parts(pairs, part_edges))
+    shares, table = spread_edges(shares, hubs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        ids = vertices.select("id").union(edges.select("dst")).where("id IS NOT NULL").distinct()
+        start = ids.join(hubs, "id", "left").select("id", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(1.0).alias("received"))
+        state, n, folder = saved_counted(start)
+        rank = F.col("received") * damping + (1 - damping)
+        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (2 * n), damping)) if n else 0):
+            sent = state.select(F.col("id").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), rank.alias("rank"))
+            sent = sent.join(shares, ["src", "part"]).groupBy(F.col("dst").alias("id"))
+            sent = sent.agg(F.sum(F.col("rank") * F.col("weight")).alias("sent"))
+            new = F.coalesce("sent", F.lit(0.0))
+            moved = state.join(sent, "id", "left").select("id", "parts", new.alias("received"), F.abs(new - F.col("received")).alias("change"))
+            state, total, made = saved_measured(moved, F.sum("received").alias("received"), F.sum("change").alias("change"))
+            delete_folder(spark, folder)
+            folder = made
+            rank = F.col("received") * damping + (1 - damping + damping * (1 - total["received"] / n))
+            if 2 * total["change"] * (damping / (1 - damping)) ** 2 <= tolerance:
+                break
+        return state.select("id", (rank / max(n, 1)).alias("rank"))
+    finally:
+        drop_work_table(spark, table)
+        delete_folder(spark, hub_folder)
+
+
 def degree_stats(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, out_degree, in_degree`` for every vertex with a row or an incoming edge."""
     out = vertices.select("id", "out_degree")

@@ -55,6 +55,11 @@ def graph_components(spark: SparkSession, root: str) -> DataFrame:
     return ops.graph_components(*graph(spark, root))
 
 
+def graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every vertex: the share of random traffic along the edges that passes through it."""
+    return ops.pagerank(*graph(spark, root))
+
+
 def graph_degree_stats(spark: SparkSession, root: str) -> DataFrame:
     """Out-degree and in-degree of every vertex."""
     vertices, edges = graph(spark, root)

@@ -1,6 +1,7 @@
 import heapq
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,3 +255,44 @@ def test_edges_of_a_hub_lie_in_several_tasks(spark):
     assert edges.count() == 1000
     assert edges.select(F.spark_partition_id()).distinct().count() > 1
     drop_work_table(spark, table)
+
+
+def exact_ranks(ids, edges, damping=0.85):
+    """The ranks as the solution of a dense linear system."""
+    place, n = {v: i for i, v in enumerate(ids)}, len(ids)
+    follow = np.zeros((n, n))
+    for src, dst in edges:
+        follow[place[dst], place[src]] += 1
+    leaving = follow.sum(0)
+    follow = np.where(leaving > 0, follow / np.maximum(leaving, 1), 1 / n)
+    return dict(zip(ids, np.linalg.solve(np.eye(n) - damping * follow, np.full(n, (1 - damping) / n))))
+
+
+@pytest.mark.parametrize("part_edges", [3, 100_000])
+def test_pagerank_solves_its_equations(spark, part_edges):
+    # A hub, a self-loop, repeated edges, a ring apart, targets without a line and vertices without edges.
+    edges = [(0, i) for i in range(1, 12)] + [(i, 0) for i in range(1, 9)] + [(3, 3), (4, 5), (4, 5), (4, 6), (5, 99)]
+    edges += [(20, 21), (21, 22), (22, 20)]
+    ids = [*range(12), 20, 21, 22, 50, 99]
+    vertices = spark.createDataFrame([(i,) for i in ids if i != 99], "id bigint")
+    got = ops.pagerank(vertices, spark.createDataFrame(edges, "src bigint, dst bigint"), part_edges=part_edges)
+    ranks, want = {r.id: r.rank for r in got.collect()}, exact_ranks(ids, edges)
+    assert ranks.keys() == want.keys() and sum(ranks.values()) == pytest.approx(1, rel=1e-6)
+    assert all(ranks[i] == pytest.approx(want[i], rel=1e-3) for i in ids)
+
+
+def test_pagerank_of_the_link_graph(spark):
+    root = data_root("sf0.01")
+    vertices, edges = plans.graph(spark, root)
+    links = [(r.src, r.dst) for r in edges.collect()]
+    ids = sorted({r.id for r in vertices.select("id").collect()} | {dst for _, dst in links})
+    ranks, want = {r.id: r.rank for r in plans.graph_pagerank(spark, root).collect()}, exact_ranks(ids, links)
+    assert ranks.keys() == want.keys()
+    assert all(ranks[i] == pytest.approx(want[i], rel=1e-3) for i in ids)
+
+
+def test_pagerank_of_an_empty_graph(spark):
+    edges = spark.createDataFrame([], "src bigint, dst bigint")
+    assert ops.pagerank(spark.createDataFrame([], "id bigint"), edges).count() == 0
+    lone = ops.pagerank(spark.createDataFrame([(1,), (2,)], "id bigint"), edges).collect()
+    assert sorted((r.id, r.rank) for r in lone) == [(1, pytest.approx(0.5)), (2, pytest.approx(0.5))]
