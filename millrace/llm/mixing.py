@@ -26,35 +26,49 @@ def key_slice(key: Column, n_docs: Column) -> Column:
     return F.floor(F.log(F.greatest(key, F.lit(1e-20))) * F.ceil(n_docs / (math.e * SLICE_ROWS)))
 
 
+def fill_level(sources: DataFrame) -> float:
+    """Words per unit of weight at which all sources together reach their total size, none above its ``most``.
+
+    Starting from an even share, each round takes out the sources that are full
+    at the level so far and shares what they cannot take among the others. The
+    level only rises, so the rounds end once no further source is full.
+    """
+    level, known = 0.0, -1
+    while True:
+        full = F.col("most") < F.col("weight") * level
+        n_full, left, weight_left = sources.agg(
+            F.count_if(full),
+            F.sum(F.col("source_size") - F.when(full, F.col("most")).otherwise(0.0)),
+            F.sum(F.when(full, 0.0).otherwise(F.col("weight"))),
+        ).first()
+        if n_full <= known or not weight_left:
+            return level
+        level, known = left / weight_left, n_full
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
     """Words to take from each source: ``source, n_docs, source_size, target``.
 
     Sources in code-point order, null last, get ``weights`` in turn. Targets
     share the total size by weight, but none exceeds ``max_epochs`` times its
-    source. What is cut off goes to the others: walking the sources by the
-    share at which they fill up, the level ``total left / weight left`` is
-    final at the first source that does not fill.
+    source; what is cut off goes to the others. Sources are numbered in ranges,
+    so there may be as many as there are web sites.
     """
-    order = Window.orderBy(F.col("source").asc_nulls_last())
+    order = F.col("source").asc_nulls_last()
+    sources = sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
+    ranged = saved(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("range").agg(F.count("*").alias("n"))
+    starts = starts.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    turn = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
     turns = F.array(*[F.lit(float(w)) for w in weights])
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
-        .withColumn("weight", F.get(turns, (F.row_number().over(order) - 1) % len(weights)))
-        .withColumn("most", F.col("source_size") * float(max_epochs))
-        .withColumn("turn", F.row_number().over(Window.orderBy(F.col("most") / F.col("weight"), "weight", "source")))
-    )
-    before = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(before), F.lit(0.0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    levels = sources.withColumn("level", left / weight_left)
-    unfilled = F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))
-    final = F.first(unfilled, ignorenulls=True).over(everything)
-    return levels.select(
+    weighted = saved(ranged.join(starts, "range").select(
         "source", "n_docs", "source_size",
-        F.least("most", F.coalesce(final * F.col("weight"), F.col("most"))).alias("target"),
-    )
+        F.get(turns, (turn % len(weights)).cast("int")).alias("weight"),
+        (F.col("source_size") * float(max_epochs)).alias("most"),
+    ))
+    target = F.least("most", F.col("weight") * fill_level(weighted)).alias("target")
+    return weighted.select("source", "n_docs", "source_size", target)
 
 
 def mix_sources(
@@ -92,7 +106,7 @@ def mix_sources(
         count_words(text).alias("_size"), F.xxhash64(F.lit(seed), F.col(id_col), text).alias("_draw"),
     ).withColumn("_key", -F.log(uniform) / cleanliness(F.col("_text"), size)).drop("_text")
     rows = saved(sized.select(F.col("_source").alias("source"), size.alias("size"), F.struct("_key", "_draw").alias("at")))
-    targets = saved(source_targets(rows, weights, max_epochs))
+    targets = source_targets(rows, weights, max_epochs)
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     targets = targets.withColumn("epochs", epochs).select(
         F.col("source").alias("of"), "n_docs", "source_size", "target", "epochs",

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from millrace.llm.rows import scan_texts
+from millrace.operators.common import saved
 
-#: Most rules one trie may hold; it is sent whole to every executor.
+#: Most rules one trie may hold; it is sent whole to every executor. Longer lists take a trie for each so many.
 MAX_RULES = 1_000_000
 
 
@@ -97,12 +99,21 @@ class UrlTrie:
         return best
 
 
+#: The best rule for an address so far; of two, the greater one decides.
+FOUND = StructType([
+    StructField("labels", IntegerType()), StructField("length", IntegerType()), StructField("blocked", BooleanType()),
+    StructField("rule", StringType()), StructField("verdict", StringType()),
+])
+JUDGED = StructType([StructField("host", StringType()), StructField("path", StringType()), StructField("found", FOUND)])
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule] = DEFAULT_RULES,
     id_col: str = "page_id",
     url_col: str = "url",
     default: str = "allow",
+    trie_rules: int = MAX_RULES,
 ) -> DataFrame:
     """Judge every address: ``<id>, host, path, rule, verdict``.
 
@@ -112,13 +123,28 @@ def filter_urls(
     an empty host and path, which no rule fits. Repeated rows are judged one by
     one, other columns of ``pages`` are not read, and an empty table gives an
     empty result.
-    """
-    trie = pages.sparkSession.sparkContext.broadcast(UrlTrie(rules))
 
-    def judge(url: str) -> tuple:
-        host, path = split_url(url)
-        rule = trie.value.match(host, path)
-        return (host, path, rule.host + rule.path, rule.verdict) if rule else (host, path, None, default)
+    A list of more than ``trie_rules`` rules is applied in parts, each a pass over
+    the addresses, so that an executor holds one trie of bounded size at a time.
+    """
 
-    fields = StructType([StructField(name, StringType()) for name in ("host", "path", "rule", "verdict")])
-    return scan_texts(pages, id_col, url_col, judge, fields)
+    def judge_by(part: Sequence[UrlRule]):
+        trie = pages.sparkSession.sparkContext.broadcast(UrlTrie(part))
+
+        def judge(url: str) -> tuple:
+            host, path = split_url(url)
+            rule = trie.value.match(host, path)
+            if rule is None:
+                return host, path, None
+            rank = (rule.host.count("."), len(rule.path), rule.verdict == "block")
+            return host, path, dict(zip(FOUND.names, (*rank, rule.host + rule.path, rule.verdict)))
+
+        return judge
+
+    judged = scan_texts(pages, id_col, url_col, judge_by(rules[:trie_rules]), JUDGED).toDF("id", *JUDGED.names)
+    for start in range(trie_rules, len(rules), trie_rules):
+        before = saved(judged).select(F.struct("*").alias("row"), F.concat(F.lit("://"), "host", "path").alias("address"))
+        again = scan_texts(before, "row", "address", judge_by(rules[start : start + trie_rules]), JUDGED)
+        judged = again.select("row.id", "host", "path", F.greatest("row.found", "found").alias("found"))
+    verdict = F.coalesce("found.verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("id").alias(id_col), "host", "path", "found.rule", verdict)
