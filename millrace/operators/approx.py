@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,49 +23,19 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str, ext
     return df.groupBy(*keys).agg(estimate.alias(name), *extra)
 
 
-def heavy_hitter_candidates(df: DataFrame, col: str, k: int) -> DataFrame:
-    """At most ``k`` values that include every value above ``n / (k + 1)`` rows.
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
+    """Values held by at least ``support`` of the rows, with exact counts: ``col, pv``; nulls count as rows only.
 
-    Each partition keeps a Misra-Gries summary of at most ``k`` counters
-    while it streams its Arrow batches (counted per batch with Arrow's
-    ``value_counts``), so memory per task is bounded by ``k`` plus one batch. Summaries are summed across partitions and the
-    ``k`` largest kept, which is a superset of the merged summary.
+    A frequent-items sketch of fixed size names the candidates. It tracks
+    ``20 / support`` values, so a count is off by less than a fifth of
+    the support, and fewer than ``2 / support`` values can seem frequent enough:
+    none that is gets lost. A second pass counts only the candidates exactly,
+    against a broadcast of that many rows, and also totals all rows; the total
+    is then spread over the counted groups.
     """
-
-    def summarise(batches):
-        # Self-contained so that it pickles by value into the Python workers.
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        counters: dict = {}
-        for batch in batches:
-            counts = pc.value_counts(batch.column(0).drop_null())
-            for key, c in zip(counts.field("values").to_pylist(), counts.field("counts").to_pylist()):
-                counters[key] = counters.get(key, 0) + c
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counters.keys()), pa.string()), pa.array(list(counters.values()), pa.int64())],
-            names=[col, "weight"],
-        )
-
-    schema = f"{col} string, weight long"
-    summaries = df.select(col).mapInArrow(summarise, schema)
-    return summaries.groupBy(col).agg(F.sum("weight").alias("weight")).orderBy(F.col("weight").desc(), F.col(col)).limit(k)
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 1000) -> DataFrame:
-    """Values held by at least ``support`` of the rows, with exact counts: ``col, pv``.
-
-    Candidates come from ``heavy_hitter_candidates`` (``k`` must exceed
-    ``1 / support``); a second pass counts only them exactly, against a
-    broadcast of at most ``k`` rows, and also totals all rows; the total is
-    then spread over the at most ``k + 1`` counted groups.
-    """
-    if k < 1 / support:
-        raise ValueError("k must be at least 1 / support")
-    cands = heavy_hitter_candidates(df, col, k).select(col, F.lit(True).alias("_cand"))
+    most, tracked = math.ceil(2 / support), math.ceil(20 / support)
+    frequent = df.where(F.col(col).isNotNull()).agg(F.call_function("approx_top_k", col, F.lit(most), F.lit(tracked)).alias("top"))
+    cands = frequent.select(F.inline("top")).select(F.col("item").alias(col), F.lit(True).alias("_cand"))
     flagged = df.select(col).join(F.broadcast(cands), col, "left")
     counted = flagged.groupBy(F.when(F.col("_cand"), F.col(col)).alias(col)).agg(F.count(F.lit(1)).alias("pv"))
     total = F.sum("pv").over(Window.partitionBy())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,6 +72,16 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def saved_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """``saved`` for the length of a ``with`` block, for work that reads ``df`` several times and keeps nothing of it."""
+    rows, _, path = saved_counted(df)
+    try:
+        yield rows
+    finally:
+        delete_folder(df.sparkSession, path)
+
+
 WORK_DATABASE = "millrace_work"
 
 

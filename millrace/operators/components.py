@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.common import saved
+from millrace.operators.common import delete_folder, saved_measured
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -29,18 +29,14 @@ def components(links: DataFrame) -> DataFrame:
     alternate until no link changes; each node then has one link, to the
     smallest node of its component. Nodes that are themselves the smallest have
     no row. Each step is a grouping with partial minima and a join, so a node
-    with many links spreads over tasks, and only counts reach the driver.
+    with many links spreads over tasks, and only counts reach the driver. The links of a step are deleted once the next step has written its own.
     """
-
-    def state(df: DataFrame):
-        return df.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-
-    links = saved(links.select("high", "low").distinct())
-    before = state(links)
-    while before[0]:
-        links = saved(_small_star(_large_star(links)))
-        after = state(links)
+    measures = F.count("*").alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")
+    links, before, folder = saved_measured(links.select("high", "low").distinct(), *measures)
+    while before["n"]:
+        links, after, made = saved_measured(_small_star(_large_star(links)), *measures)
+        delete_folder(links.sparkSession, folder)
         if after == before:
             break
-        before = after
+        before, folder = after, made
     return links

@@ -44,7 +44,7 @@ def approx_subscriber_count(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
     """Paths holding at least 1% of valid requests, found in bounded memory, with exact counts."""
     rows = weblog.valid_requests(parsed_access_log(spark, root, keep=()))
-    return ops.heavy_hitters(rows, "request", support=0.01, k=1000)
+    return ops.heavy_hitters(rows, "request", support=0.01)
 
 
 def hourly_views_trend(spark: SparkSession, root: str) -> DataFrame:

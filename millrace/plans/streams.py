@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.common import saved_meanwhile
 from millrace.session import work_dir
 from millrace.sources.lines import read_line_table, table_path
 from millrace.sources.sinks import merge_new_rows
@@ -78,7 +79,8 @@ def run_incremental_load(spark: SparkSession, lines: DataFrame, target: str, buc
     Re-loading the same files, loading them in any split, or resuming after a
     stop leaves the same table.
     """
-    return merge_new_rows(access_log_rows(lines), target, ["file", "offset"], "file", buckets)
+    with saved_meanwhile(access_log_rows(lines)) as rows:
+        return merge_new_rows(rows, target, ["file", "offset"], "file", buckets)
 
 
 ACCESS_LOG_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM (" + _weblog.ACCESS_LOG_PARSE_ORACLE_SQL + ")"

@@ -100,5 +100,9 @@ def reject_reason(parsed: DataFrame) -> DataFrame:
 
 def access_log_rows(lines: DataFrame) -> DataFrame:
     """Every parsed field of each line with its ``file`` and ``offset``; ``ts`` is a session-zone timestamp."""
-    parsed = parse_access_log(lines, keep=("file", "offset"))
+    return table_rows(parse_access_log(lines))
+
+
+def table_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in the shape of the log table."""
     return parsed.withColumn("ts", F.col("ts").cast("timestamp")).select("file", "offset", *ACCESS_COLUMNS)

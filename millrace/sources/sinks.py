@@ -94,7 +94,8 @@ def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str], file_col: str,
     numbers, reach the driver), and of those only the keys of these files are
     compared. Rows repeated within ``df`` collapse to one. Loading the same
     rows again adds nothing, which makes re-runs and replays after a failure
-    safe. Returns rows added.
+    safe. Returns rows added. ``df`` is read several times, so callers save it
+    first where it is computed (``saved_meanwhile``).
     """
     spark = df.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(file_col)), F.lit(buckets)).cast("int").alias("bucket")

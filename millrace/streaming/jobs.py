@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators import logetl, relational, text, weblog
-from millrace.sources.access_log import ACCESS_COLUMNS, access_log_rows, parse_access_log
+from millrace.operators.common import saved_meanwhile
+from millrace.sources.access_log import ACCESS_COLUMNS, parse_access_log, table_rows
 from millrace.sources.daemon_log import parse_daemon_log
 from millrace.sources.records import parse_traffic
 from millrace.sources.sinks import export_jdbc, merge_new_rows
@@ -97,9 +98,9 @@ def start_access_log_ingest(spark: SparkSession, folder: str, out: str, checkpoi
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rejects = weblog.quarantine(parse_access_log(batch, keep=("file", "offset", "line")))
-        merge_new_rows(access_log_rows(batch), f"{out}/table", ["file", "offset"], "file", buckets)
-        merge_new_rows(rejects, f"{out}/quarantine", ["file", "offset"], "file", buckets)
+        with saved_meanwhile(parse_access_log(batch, keep=("file", "offset", "line"))) as parsed:
+            merge_new_rows(table_rows(parsed), f"{out}/table", ["file", "offset"], "file", buckets)
+            merge_new_rows(weblog.quarantine(parsed), f"{out}/quarantine", ["file", "offset"], "file", buckets)
 
     return _start(line_stream(spark, folder, glob), sink, checkpoint, available_now, interval)
 

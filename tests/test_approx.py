@@ -90,12 +90,13 @@ def test_approx_top_pages(spark, sf):
         assert exact[req] >= 0.005 * n and abs(pv - exact[req]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_tiny_summaries(spark):
+def test_heavy_hitters_among_more_values_than_are_tracked(spark):
     # Made-up skewed values: "hot" and "warm" are frequent, the rest rare.
     rows = [("hot",)] * 3000 + [("warm",)] * 400 + [(f"v{i}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "request string").repartition(7)
-    got = {r.request: r.pv for r in approx.heavy_hitters(df, "request", support=0.03, k=40).collect()}
+    got = {r.request: r.pv for r in approx.heavy_hitters(df, "request", support=0.03).collect()}
     assert got == {"hot": 3000, "warm": 400}
+    assert approx.heavy_hitters(df.limit(0), "request").count() == 0
 
 
 def test_segments_recover_separated_groups(spark):
