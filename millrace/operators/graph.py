@@ -87,15 +87,16 @@ def improvements(frontier: DataFrame, edges: DataFrame, known: DataFrame, recent
 
     ``frontier`` has ``id, distance, parts``, ``edges`` is from ``spread_edges``, and
     ``known`` has a row for every vertex. Distances in ``recent`` count as well. ``via`` is
-    the vertex that the best offer comes from.
+    the vertex that the best offer comes from. All sides grow with the graph, so they are
+    merged in place; a broadcast in every round would send them all through the driver.
     """
     sent = frontier.select(F.col("id").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "distance")
     offer = F.struct((F.col("distance") + F.col("weight")).alias("distance"), F.col("src").alias("via"))
-    offers = sent.join(edges, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.min(offer).alias("best"))
-    held = offers.join(known.select("id", "parts", F.col("distance").alias("held")), "id")
+    offers = sent.hint("merge").join(edges, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.min(offer).alias("best"))
+    held = offers.hint("merge").join(known.select("id", "parts", F.col("distance").alias("held")), "id")
     if recent is not None:
         newer = recent.groupBy("id").agg(F.min("distance").alias("newer"))
-        held = held.join(newer, "id", "left").withColumn("held", F.least("held", "newer"))
+        held = held.join(newer.hint("merge"), "id", "left").withColumn("held", F.least("held", "newer"))
     better = held.where("held IS NULL OR best.distance < held")
     return better.select("id", "best.distance", "best.via", "parts")
 
@@ -126,7 +127,7 @@ def frontier_size(vertices: DataFrame) -> DataFrame:
 def with_edge_targets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add unreached rows for edge targets that have no vertex row."""
     targets = edges.select(F.col("dst").alias("id")).distinct()
-    missing = targets.join(vertices.select("id"), "id", "left_anti").select(
+    missing = targets.join(vertices.select("id").hint("merge"), "id", "left_anti").select(
         "id", F.lit(None).cast("bigint").alias("distance"), F.lit(UNREACHED).alias("state")
     )
     return vertices.select("id", "distance", "state").unionByName(missing)
@@ -142,7 +143,7 @@ def _current(known: DataFrame, recent: DataFrame | None, newest: int) -> DataFra
         .when(F.col("round").isNotNull() | (F.col("state") == FRONTIER), EXPANDED)
         .otherwise(F.col("state"))
     )
-    joined = known.join(newer, "id", "left")
+    joined = known.join(newer.hint("merge"), "id", "left")
     return joined.select("id", F.coalesce("newer", "distance").alias("distance"), state.cast("int").alias("state"), "parts")
 
 

@@ -257,6 +257,19 @@ def test_edges_of_a_hub_lie_in_several_tasks(spark):
     drop_work_table(spark, table)
 
 
+def test_rounds_send_no_table_through_the_driver(spark, capsys):
+    ids = spark.range(100).selectExpr("id", "id AS distance", "1 AS state", "1 AS parts")
+    edges = spark.range(100).selectExpr("id AS src", "0 AS part", "id + 1 AS dst", "1L AS weight")
+    recent = ids.selectExpr("id", "distance", "1 AS round")
+    plans_of_a_round = [
+        ops.improvements(ids, edges, ids, recent), ops._current(ids, recent, 1), ops.with_edge_targets(ids, edges)
+    ]
+    for plan in plans_of_a_round:
+        plan.explain()
+        shown = capsys.readouterr().out
+        assert "SortMergeJoin" in shown and "Broadcast" not in shown
+
+
 def exact_ranks(ids, edges, damping=0.85):
     """The ranks as the solution of a dense linear system."""
     place, n = {v: i for i, v in enumerate(ids)}, len(ids)
