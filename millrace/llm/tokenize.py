@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,19 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 500_000
+#: New words that the tokenizer gets at a time; its results take far more memory than their ids.
+NEW_WORDS = 10_000
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
-POINT = np.isin(np.arange(256), list(b".,;:!?()"))
+POINT = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
 SEPARATOR = np.isin(np.arange(256), [28, 29, 30, 31])  # white space to some, not to others
 #: First bytes of the characters among which are the white-space characters outside ASCII.
 WIDE_SPACE_LEAD = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Characters that stand for bytes in the vocabulary: printable ones for themselves, the others from U+0100 on.
-BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+BYTE_SIGNS = np.arange(256, dtype="<u4")
+BYTE_SIGNS[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = np.arange(256, 324)
+#: The same for words of letters, one a line.
+LINE_SIGNS = np.where(np.arange(256) == ord("\n"), ord("\n"), BYTE_SIGNS).astype("<u4")
 
 
 class WordEncoder:
@@ -32,8 +38,9 @@ class WordEncoder:
 
     The tokenizers this is for (byte-level BPE with the usual split pattern and no
     normalizer) never join a character with white space after it, nor a letter or
-    digit with a point or bracket after it. A text may therefore be cut at such
-    places without changing its ids. Words and their ids are remembered between
+    digit with a point, bracket or other sign after it, nor a single line end with a
+    letter or digit after it. A text may therefore be cut at such places without
+    changing its ids. Words and their ids are remembered between
     calls, until there are ``KNOWN_WORDS`` of them.
     """
 
@@ -43,6 +50,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.of_letters = Tokenizer(self.tokenizer.model)  # the split pattern leaves such words whole
+        self.of_letters.add_special_tokens(["\n"])  # its id ends each word's ids
+        self.line_end = self.of_letters.token_to_id("\n")
         self._forget()
 
     def _forget(self) -> None:
@@ -50,7 +60,7 @@ class WordEncoder:
         self.ends, self.ids = array("L", [0]), array("I")
 
     def _cuts(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Where words begin in the joined texts: at white space after something else, at points, at each text."""
+        """Where words begin in the joined texts: at white space after something else, at signs, at each text, after a line end."""
         space, lead = SPACE[data], WIDE_SPACE_LEAD[data]
         cut = space.copy()
         cut[1:] &= ~(space | SEPARATOR[data])[:-1]
@@ -58,22 +68,30 @@ class WordEncoder:
         cut[3:] &= ~lead[:-3]
         cut[1:] |= LETTER[data[:-1]] & POINT[data[1:]]
         cut[begins[begins < len(data)]] = True
+        cut[1:] |= (cut & (data == ord("\n")))[:-1] & LETTER[data[1:]]
         return np.flatnonzero(cut)
 
+    def _learn(self, words: tuple[bytes, ...]) -> None:
+        """Encode new words: those of letters in one go, the others each by itself."""
+        plain = pc.match_substring_regex(pa.array(words, pa.binary()).cast(pa.string()), r"^ ?\p{L}+$").to_pylist()
+        letters, others = list(compress(words, plain)), [word for word, of_letters in zip(words, plain) if not of_letters]
+        lines = LINE_SIGNS[np.frombuffer(b"\n".join([*letters, b""]), np.uint8)].tobytes().decode("utf-32-le")
+        found = np.array(self.of_letters.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+        last = found == self.line_end
+        lengths = (np.diff(np.flatnonzero(last), prepend=-1) - 1).tolist()
+        self.ids.extend(found[~last].tolist())
+        for one in self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False):
+            self.ids.extend(one.ids)
+            lengths.append(len(one))
+        self.ends.extend((self.ends[-1] + np.cumsum(lengths)).tolist())
+        self.places.update(zip(letters + others, count(len(self.places))))
+
     def _places_of(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words among all known ones; unknown words are encoded first."""
         if len(self.places) > KNOWN_WORDS:
             self._forget()
-        letters = self.tokenizer.model.tokenize
-        for word in words:
-            if word not in self.places:
-                text = word.decode()
-                if text.removeprefix(" ").isalpha():  # the split pattern leaves it whole
-                    self.ids.extend([token.id for token in letters(word.decode("latin-1").translate(BYTE_SIGNS))])
-                else:
-                    self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
-                self.places[word] = len(self.places)
-                self.ends.append(len(self.ids))
+        for new in batched([word for word in words if word not in self.places], NEW_WORDS):
+            self._learn(new)
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.StringArray, end: int) -> pa.BinaryArray:

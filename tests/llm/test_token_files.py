@@ -4,11 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm.simple8b import BLOCK, pack, unpack
 from millrace.llm.token_files import read_token_files, write_token_files
+from millrace.llm.tokenize import WordEncoder
 
 
 def test_packed_numbers_come_back():
@@ -55,3 +57,37 @@ def test_no_documents_give_no_ids(spark, scratch_dir):
     write_token_files(spark.createDataFrame([], "doc_id int, text string"), f"{scratch_dir}/ids")
     found = read_token_files(spark, f"{scratch_dir}/ids")
     assert found.columns == ["doc_id", "start", "ids"] and found.agg(F.count("*")).first()[0] == 0
+
+
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def ids_of(encoder, texts):
+    return [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts), 0).to_pylist()]
+
+
+def test_new_words_are_encoded_together():
+    class Counted:
+        """A tokenizer that counts its calls."""
+
+        def __init__(self, inner):
+            self.inner, self.calls = inner, 0
+
+        def encode_batch_fast(self, *args, **options):
+            self.calls += 1
+            return self.inner.encode_batch_fast(*args, **options)
+
+    encoder, whole = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    encoder.tokenizer, encoder.of_letters = Counted(encoder.tokenizer), Counted(encoder.of_letters)
+    # Made-up words, all different.
+    text = " ".join("".join(random.Random(i).choices("abcdeéß", k=9)) for i in range(5000))
+    assert ids_of(encoder, [text]) == [whole.encode(text, add_special_tokens=False).ids + [0]]
+    assert encoder.tokenizer.calls + encoder.of_letters.calls <= 2
+
+
+def test_ids_where_texts_are_cut():
+    # Made-up texts of white space, line ends, signs, letters and numbers in any order.
+    signs = ["\n", "\n", "\r", "\t", " ", " ", "\u3000", "\x1c", "\x85", "a", "B", "7", "é", "中", "²", "'", "'s", "-", "_", "*", ".", "word"]
+    texts = ["".join(random.Random(i).choices(signs, k=i % 14)) for i in range(20_000)]
+    found = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert ids_of(WordEncoder(TOKENIZER), texts) == [one.ids + [0] for one in found]
