@@ -362,35 +362,54 @@ def pagerank(
 
     The edges are saved once, bucketed by source, with hubs dealt to several
     parts, so a round moves only one row a vertex and pre-aggregated sums. Ranks
-    are held as multiples of the mean. No rank is below ``1 - damping`` then, and a
-    round shrinks the total error by ``damping`` at least; the total change of a
-    round thus bounds the error of any rank, and the number of vertices bounds the
-    rounds.
+    are held as multiples of the mean, so none is below ``1 - damping``. If a round
+    changes no rank by more than a share of that, no rank is farther than the same share
+    from the exact one, however many vertices there are.
+
+    What changes last is traffic caught in parts of the graph that it leaves only by
+    chance. Each round then repeats the changes of the one before, times ``damping``. As
+    soon as that holds for most of the change, all further rounds of it are added at once.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("entries"))
     leaving = edges.groupBy("src").agg(F.count("*").alias("leaving"))
-    shares = pairs.join(leaving, "src").select("src", "dst", (F.col("entries") / F.col("leaving")).alias("weight"))
+    shares = pairs.join(leaving.hint("merge"), "src").select("src", "dst", (F.col("entries") / F.col("leaving")).alias("weight"))
     hubs, _, hub_folder = saved_counted(hub_parts(pairs, part_edges))
     shares, table = spread_edges(shares, hubs, int(spark.conf.get("spark.sql.shuffle.partitions")))
     try:
         ids = vertices.select("id").union(edges.select("dst")).where("id IS NOT NULL").distinct()
-        start = ids.join(hubs, "id", "left").select("id", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(1.0).alias("received"))
+        start = ids.join(hubs, "id", "left").select(
+            "id", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(1.0).alias("received"), F.lit(0.0).alias("change")
+        )
         state, n, folder = saved_counted(start)
+        received, further = float(n), damping / (1 - damping)
         rank = F.col("received") * damping + (1 - damping)
-        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (2 * n), damping)) if n else 0):
+        change, repeated = F.abs("change"), F.abs(F.col("change") - damping * F.col("before"))
+        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (4 * n), damping)) if n else 0):
             sent = state.select(F.col("id").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), rank.alias("rank"))
-            sent = sent.join(shares, ["src", "part"]).groupBy(F.col("dst").alias("id"))
+            sent = sent.hint("merge").join(shares, ["src", "part"]).groupBy(F.col("dst").alias("id"))
             sent = sent.agg(F.sum(F.col("rank") * F.col("weight")).alias("sent"))
             new = F.coalesce("sent", F.lit(0.0))
-            moved = state.join(sent, "id", "left").select("id", "parts", new.alias("received"), F.abs(new - F.col("received")).alias("change"))
-            state, total, made = saved_measured(moved, F.sum("received").alias("received"), F.sum("change").alias("change"))
+            moved = state.withColumnRenamed("change", "before").join(sent.hint("merge"), "id", "left").select(
+                "id", "parts", new.alias("received"), (new - F.col("received")).alias("change"), "before"
+            )
+            state, total, made = saved_measured(
+                moved, F.sum("received").alias("received"), F.max(change).alias("most"), F.sum(change).alias("change"),
+                F.sum(repeated).alias("other"),
+            )
             delete_folder(spark, folder)
-            folder = made
-            rank = F.col("received") * damping + (1 - damping + damping * (1 - total["received"] / n))
-            if 2 * total["change"] * (damping / (1 - damping)) ** 2 <= tolerance:
+            folder, drift, received = made, total["received"] - received, total["received"]
+            settled = damping * (total["most"] + abs(drift) / n) <= tolerance * (1 - damping) / (1 + 2 * tolerance)
+            if not settled and total["other"] < (1 - damping) / 2 * total["change"]:
+                state = state.select(
+                    "id", "parts", (F.col("received") + further * F.col("change")).alias("received"), F.lit(0.0).alias("change")
+                )
+                received += further * drift
+            rank = F.col("received") * damping + (1 - damping + damping * (1 - received / n))
+            if settled:
                 break
+            state = state.select("id", "parts", "received", "change")
         return state.select("id", (rank / max(n, 1)).alias("rank"))
     finally:
         drop_work_table(spark, table)

@@ -309,3 +309,20 @@ def test_pagerank_of_an_empty_graph(spark):
     assert ops.pagerank(spark.createDataFrame([], "id bigint"), edges).count() == 0
     lone = ops.pagerank(spark.createDataFrame([(1,), (2,)], "id bigint"), edges).collect()
     assert sorted((r.id, r.rank) for r in lone) == [(1, pytest.approx(0.5)), (2, pytest.approx(0.5))]
+
+
+def test_pagerank_rounds_do_not_grow_with_the_graph(spark, monkeypatch):
+    # A hundred equal parts, in each of which half the traffic ends at a vertex that links only to itself.
+    part = [(0, 0)] + [(i, j) for i in range(1, 40) for j in (0, 40)]
+    edges = [(src + 41 * k, dst + 41 * k) for k in range(100) for src, dst in part]
+    rounds, measured = [], ops.saved_measured
+
+    def counted(rows, *measures):
+        rounds.append(1)
+        return measured(rows, *measures)
+
+    monkeypatch.setattr(ops, "saved_measured", counted)
+    got = ops.pagerank(spark.range(4100), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    want = exact_ranks(range(41), part)
+    assert all(r.rank == pytest.approx(want[r.id % 41] / 100, rel=1e-3) for r in got.collect())
+    assert len(rounds) <= 30
