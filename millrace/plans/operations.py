traffic_subtotals: count addresses from one order of the rows

Symptom: The report spilled to disk on large logs: every row with an address was repeated for each of the eight ways of grouping and then held in one task's hash table.
Evidence: On a log of 18 million lines with 4 GB of memory and 8 cores, it spilled 2,355 MB to disk; one task held up to 1,446 MB. On 1.8 million lines it shuffled 514 MB and took 825 CPU seconds per GB.
Fix: An address now counts where it first appears in a group, so only sums without addresses are repeated for each way of grouping. Subtotals over all pages start from sums without the page, which keeps an address that asks for many pages small.
Effect: at 1 GB of input CPU 1073 -> 528 s, shuffle 3.92 -> 2.19 GB, spill 2.11 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 1007 -> 277 MB; at 6 GB of input CPU 5629 -> 2256 s, shuffle 24.34 -> 12.72 GB, spill 14.58 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 1427 -> 554 MB; with hot keys, at 1 GB of input CPU 1083 -> 581 s, shuffle 3.92 -> 2.19 GB, spill 2.11 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 1007 -> 277 MB.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import day_bucket
@@ -50,21 +48,45 @@ def traffic_subtotals(spark: SparkSession, root: str) -> DataFrame:
     """Requests, bytes and distinct addresses by day, page and status, with every subtotal.
 
     ``grouped_by`` names the columns that a row is grouped by. The log is read once and
-    first added up per address, so that the eight groupings start from few rows and
-    addresses can be counted exactly without gathering them.
+    first added up per address. Subtotals over all pages start from sums without the page,
+    so an address that asks for very many pages is few rows there.
     """
     rows = parsed_access_log(spark, root, keep=()).where("status IS NOT NULL").withColumn("day", day_bucket("ts"))
     each = rows.groupBy(*SUBTOTALS, "remote_addr").agg(F.count("*").alias("n"), F.sum("body_bytes_sent").alias("sent"))
-    ways = [[*way, "remote_addr"] for size in range(len(SUBTOTALS) + 1) for way in combinations(SUBTOTALS, size)]
-    left_out = [F.grouping(c).alias(f"no_{c}") for c in SUBTOTALS]
-    per_address = each.groupingSets(ways, *SUBTOTALS, "remote_addr").agg(
-        *left_out, F.sum("n").alias("n"), F.sum("sent").alias("sent")
+    each = each.repartition("remote_addr", "request")  # serves both groupings below
+    all_pages = each.groupBy("day", "status", "remote_addr").agg(F.sum("n").alias("n"), F.sum("sent").alias("sent"))
+    all_pages = all_pages.withColumn("request", F.lit(None).cast("string"))
+    parts = _subtotal_parts(each, ["request"]).unionByName(_subtotal_parts(all_pages, []))
+    return parts.groupBy("grouped_by", *SUBTOTALS).agg(
+        F.sum("n").alias("requests"), F.coalesce(F.sum("sent"), F.lit(0)).alias("bytes"), F.sum("ips").alias("unique_ips")
     )
-    total = per_address.groupBy(*SUBTOTALS, *[f"no_{c}" for c in SUBTOTALS]).agg(
-        F.sum("n").alias("requests"), F.coalesce(F.sum("sent"), F.lit(0)).alias("bytes"), F.count("*").alias("unique_ips")
+
+
+def _subtotal_parts(each: DataFrame, page: list[str]) -> DataFrame:
+    """Sums to add up by ``page`` with every subset of day and status: ``n, sent, grouped_by, day, request, status, ips``.
+
+    ``each`` has one row per address and group of all these columns. An address counts where it
+    first appears in a group, which one order of its rows tells for every subset. So rows with
+    addresses aren't repeated for each subset, only their sums are.
+    """
+    in_order = Window.partitionBy("remote_addr", *page).orderBy("day", "status")
+    on_day = Window.partitionBy("remote_addr", *page, "day").orderBy("status")
+    earlier = F.collect_set("status").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ways = [page, [*page, "day"], [*page, "status"], [*page, "day", "status"]]
+    first = [F.row_number().over(in_order) == 1, F.row_number().over(on_day) == 1, ~F.array_contains(earlier, F.col("status")), F.lit(True)]
+    marked = each.select("*", *[is_first.alias(f"first_{i}") for i, is_first in enumerate(first)])
+    sums = marked.groupBy(*SUBTOTALS).agg(
+        F.sum("n").alias("n"), F.sum("sent").alias("sent"), *[F.count_if(f"first_{i}").alias(f"ips_{i}") for i in range(len(ways))]
     )
-    names = F.concat_ws(",", *[F.when(F.col(f"no_{c}") == 0, F.lit(c)) for c in SUBTOTALS])
-    return total.select(names.alias("grouped_by"), *SUBTOTALS, "requests", "bytes", "unique_ips")
+    groups = [
+        F.struct(
+            F.lit(",".join(c for c in SUBTOTALS if c in way)).alias("grouped_by"),
+            *[F.when(F.lit(c in way), F.col(c)).alias(c) for c in SUBTOTALS],
+            F.col(f"ips_{i}").alias("ips"),
+        )
+        for i, way in enumerate(ways)
+    ]
+    return sums.select("n", "sent", F.inline(F.array(*groups)))
 
 
 def pages_viewed_together(spark: SparkSession, root: str) -> DataFrame:

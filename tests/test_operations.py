@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -66,6 +67,29 @@ def test_subtotals_add_up(spark):
     assert report.count() == 8 and report.select("sum(requests)", "sum(bytes)").distinct().count() == 1
 
 
+def test_subtotals_of_odd_requests(spark, scratch_dir):
+    # Made-up requests: few addresses, pages and statuses, many repeated rows, some without a time or a size.
+    draw = random.Random(3)
+    times = ["[06/Apr/2026:10:00:00", "[07/Apr/2026:10:00:00", "[08/Apr/2026:10:00:00", "-"]
+    made = [tuple(map(draw.choice, (["a", "b", "c", ""], times, ["/", "/x", ""], ["200", "404", "500", "none"], ["7", "-"]))) for _ in range(300)]
+    lines = [("f", n, f'{ip} - - {at} +0000] "GET {page} HTTP/1.1" {status} {size} "-" "-"') for n, (ip, at, page, status, size) in enumerate(made)]
+    spark.createDataFrame(lines, "file string, offset bigint, line string").write.parquet(f"{scratch_dir}/access_log.parquet")
+    report = plans.traffic_subtotals(spark, scratch_dir)
+    want = {}
+    for ip, at, page, status, size in made:
+        if status != "none":
+            group = {"day": None if at == "-" else f"202604{at[1:3]}", "request": page, "status": int(status)}
+            for kept in itertools.product([True, False], repeat=3):
+                names = [name for name, keep in zip(group, kept) if keep]
+                sums = want.setdefault((",".join(names), *[group[c] if c in names else None for c in group]), [0, 0, set()])
+                sums[0] += 1
+                sums[1] += 0 if size == "-" else int(size)
+                sums[2].add(ip)
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in report.collect()} == {k: (n, sent, len(ips)) for k, (n, sent, ips) in want.items()}
+    # Rows with addresses are not repeated for each way of grouping, which would fill a task's memory.
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_compared_counts_repeats(spark):
     table = lambda rows: spark.createDataFrame(rows, "a string, b int")
     found = copies_compared(table([("x", 1)] * 3 + [("y", None), ("z", 2)]), table([("x", 1), ("y", None), (None, 2), (None, 2)]))
