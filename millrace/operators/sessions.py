stream_visits: count rows by short spans and gather only visits that span several

Symptom: Keeping and reading visits shuffled the log rows and their counts many times, far more than the log itself.
Evidence: On a log of 1.8 million lines, local with 8 cores, 497 MB were shuffled and 360 CPU seconds used, with up to 243 MB held in a task. On 181,000 lines the profiler's short run wrote 51 MB and read 52 MB.
Fix: Rows of an address within a span no longer than the allowed pause always belong to one visit, so they are counted without being put in order. Dropping copies and counting share one shuffle, the first batch is no longer compared with itself, and a visit within one span is complete at once; only the pages of longer visits are gathered. Tables counted by the hour so far are counted anew with their next batch; until then they show no visits.
Effect: at 1 GB of input CPU 1229 -> 778 s, shuffle 5.59 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.76 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5111 -> 2970 s, shuffle 34.12 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 10.79 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 839 -> 1007 MB; with hot keys, at 1 GB of input CPU 1185 -> 743 s, shuffle 5.59 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.76 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -4,51 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import wall_seconds
 from millrace.operators.common import saved
 
 
-BUCKET_SECONDS = 3600
+def span_start(ts, gap_seconds: int) -> Column:
+    """The first second of the span of time that holds ``ts``.
 
+    Spans lie within a day and are so short that rows of one key in the same span always belong to one visit.
+    """
+    second_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return wall_seconds(ts) - second_of_day % (gap_seconds + 1)
 
-def visit_pieces(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 1800) -> DataFrame:
-    """Rows counted per piece of a visit and item: ``key, _bucket, _piece, item, _n, _first, _last``.
 
-    Pieces are cut inside (key, hour) windows, so a very busy key spreads over many tasks.
-    """
-    local = Window.partitionBy(key, "_bucket").orderBy(ts)
-    timed = rows.select(key, ts, item, wall_seconds(ts).alias("_s")).withColumn("_bucket", F.floor(F.col("_s") / BUCKET_SECONDS))
-    cut = timed.withColumn("_cut", F.when(F.col("_s") - F.lag("_s").over(local) > gap_seconds, 1).otherwise(0))
-    return (
-        cut.withColumn("_piece", F.sum("_cut").over(local))
-        .groupBy(key, "_bucket", "_piece", item)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    )
+def visit_pieces(placed: DataFrame, key: str, ts: str, item: str) -> DataFrame:
+    """Rows counted per span of time and item: ``key, _span, item, _n, _first, _last``; ``placed`` has their ``_span``."""
+    return placed.groupBy(key, "_span", item).agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"))
 
 
 def join_pieces(counted: DataFrame, key: str, item: str, gap_seconds: int = 1800) -> DataFrame:
     """Visits from their pieces: ``key, session, start, end, requests, pages, duration_seconds``.
 
-    Only the ends of the pieces are put in order per key, to join pieces that an
-    hour's edge cut apart. ``counted`` is read twice.
+    Only the ends of the spans are put in order per key, to join what a span's edge cut
+    apart. A visit within one span is complete then; only the items of the others are gathered.
+    ``counted`` is read twice.
     """
-    pieces = counted.groupBy(key, "_bucket", "_piece").agg(F.min("_first").alias("_from"), F.max("_last").alias("_to"))
-    in_order = Window.partitionBy(key).orderBy("_from")
-    idle = wall_seconds("_from") - F.lag(wall_seconds("_to")).over(in_order)
-    begins = pieces.withColumn("_begins", F.when(idle <= gap_seconds, 0).otherwise(1))
-    numbered = begins.select(key, "_bucket", "_piece", F.sum("_begins").over(in_order).alias("session"))
-    per_item = counted.join(numbered, [key, "_bucket", "_piece"]).groupBy(key, "session", item).agg(
+    counted = counted.dropna(subset=[key, "_span"])
+    spans = counted.groupBy(key, "_span").agg(
+        F.min("_first").alias("start"), F.max("_last").alias("end"), F.sum("_n").alias("requests"), F.count(F.lit(1)).alias("pages")
+    )
+    in_order = Window.partitionBy(key).orderBy("start")
+    idle = wall_seconds("start") - F.lag(wall_seconds("end")).over(in_order)
+    begins = spans.withColumn("_begins", F.when(idle <= gap_seconds, 0).otherwise(1))
+    alone = (F.col("_begins") == 1) & (F.lead("_begins", 1, 1).over(in_order) == 1)
+    numbered = saved(begins.select("*", F.sum("_begins").over(in_order).alias("session"), alone.alias("_alone")))
+    names = [key, "session", "start", "end", "requests", "pages"]
+    several = numbered.where(~F.col("_alone")).select(key, "_span", "session")
+    per_item = counted.join(several, [key, "_span"]).groupBy(key, "session", item).agg(
         F.sum("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
-    out = per_item.groupBy(key, "session").agg(
-        F.min("_first").alias("start"),
-        F.max("_last").alias("end"),
-        F.sum("_n").cast("bigint").alias("requests"),
-        F.count(F.lit(1)).alias("pages"),
+    joined = per_item.groupBy(key, "session").agg(
+        F.min("_first").alias("start"), F.max("_last").alias("end"), F.sum("_n").alias("requests"), F.count(F.lit(1)).alias("pages")
     )
+    out = numbered.where("_alone").select(names).unionByName(joined)
     return out.withColumn("duration_seconds", wall_seconds("end") - wall_seconds("start"))
 
 
@@ -59,7 +60,8 @@ def visits(rows: DataFrame, key: str, ts: str, item: str, gap_seconds: int = 180
     key's previous row; visits are numbered from 1 in time order and ``pages``
     counts distinct ``item`` values.
     """
-    return join_pieces(saved(visit_pieces(rows, key, ts, item, gap_seconds)), key, item, gap_seconds)
+    placed = rows.withColumn("_span", span_start(ts, gap_seconds))
+    return join_pieces(saved(visit_pieces(placed, key, ts, item)), key, item, gap_seconds)
 
 
 def first_steps(

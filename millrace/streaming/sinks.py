@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import wall_seconds
-from millrace.operators.sessions import BUCKET_SECONDS, join_pieces, visit_pieces
+from millrace.operators.sessions import join_pieces, span_start, visit_pieces
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -93,17 +93,15 @@ class BatchTable:
 class VisitTable:
     """Visits kept up to date while log rows arrive in any order, some of them late or twice.
 
-    Every batch writes its rows, by day, and then counts anew each hour of an address
+    Every batch writes its rows, by day, and then counts anew each span of time of an address
     that it touches, with the rows of earlier batches. Both go to the batch's own
     partitions, so a replayed batch changes nothing. Only the days that the batch touches are
-    read again. Reads take the newest count of each hour and join the hours to visits, so
+    read again. Reads take the newest count of each span and join the spans to visits, so
     a late row may lengthen a visit or join two.
     """
 
     ROWS = "file string, offset bigint, remote_addr string, ts timestamp_ntz, request string, day string"
-    HOURS = (
-        "remote_addr string, _bucket bigint, _piece bigint, request string, _n bigint, _first timestamp_ntz, _last timestamp_ntz"
-    )
+    SPANS = "remote_addr string, _span bigint, request string, _n bigint, _first timestamp_ntz, _last timestamp_ntz"
 
     def __init__(self, path: str, gap_seconds: int = 1800):
         self.path = path.rstrip("/")
@@ -114,20 +112,28 @@ class VisitTable:
         spark, names = rows.sparkSession, ["file", "offset", "remote_addr", "ts", "request", "day"]
         rows.select(names).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/rows/batch={batch_id}")
         log = read_batches(spark, f"{self.path}/rows", self.ROWS).where(F.col("batch") <= batch_id)
-        log = log.withColumn("_bucket", F.floor(wall_seconds("ts") / BUCKET_SECONDS))
+        log = log.withColumn("_span", span_start("ts", self.gap_seconds))
+        if not read_batches(spark, f"{self.path}/spans", self.SPANS).where(F.col("batch") < batch_id).isEmpty():
+            log = self._touched(log, batch_id)
+        # Copies of a row are in the same span, so one shuffle serves to drop them and to count.
+        once = log.repartition("remote_addr", "_span").dropDuplicates(["remote_addr", "_span", "file", "offset"])
+        write_partition(visit_pieces(once, "remote_addr", "ts", "request"), batch_id, f"{self.path}/spans")
+
+    def _touched(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of the batch, and the earlier ones in the spans that it touches."""
         fresh = log.where(F.col("batch") == batch_id)
         days = [r.day for r in fresh.select("day").distinct().collect()]
-        touched = fresh.select("remote_addr", "_bucket").distinct()
-        again = log.where(F.col("day").isin(days)).join(touched, ["remote_addr", "_bucket"], "left_semi")
-        pieces = visit_pieces(again.dropDuplicates(["file", "offset"]), "remote_addr", "ts", "request", self.gap_seconds)
-        write_partition(pieces, batch_id, f"{self.path}/hours")
+        earlier = log.where((F.col("batch") < batch_id) & F.col("day").isin(days))
+        touched = fresh.select("remote_addr", "_span").distinct()
+        return fresh.unionByName(earlier.join(touched, ["remote_addr", "_span"], "left_semi"))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """``remote_addr, start_ts, end_ts, requests, pages, closed``; a visit is closed once idle for longer than the gap."""
-        hours = read_batches(spark, f"{self.path}/hours", self.HOURS)
-        newest = hours.groupBy("remote_addr", "_bucket").agg(F.max("batch").alias("batch"))
-        found = join_pieces(hours.join(newest, ["remote_addr", "_bucket", "batch"]), "remote_addr", "request", self.gap_seconds)
-        latest = F.lit(hours.agg(F.max("_last")).first()[0]).cast("timestamp_ntz")
+        counts = read_batches(spark, f"{self.path}/spans", self.SPANS)
+        newest = F.max("batch").over(Window.partitionBy("remote_addr", "_span"))
+        valid = counts.withColumn("_newest", newest).where("batch = _newest").drop("batch", "_newest")
+        found = join_pieces(valid, "remote_addr", "request", self.gap_seconds)
+        latest = F.lit(counts.agg(F.max("_last")).first()[0]).cast("timestamp_ntz")
         return found.select(
             "remote_addr", F.col("start").alias("start_ts"), F.col("end").alias("end_ts"), "requests", "pages",
             (wall_seconds(latest) - wall_seconds("end") > self.gap_seconds).alias("closed"),

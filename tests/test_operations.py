@@ -9,6 +9,7 @@ from millrace.operators.relational import copies_compared
 from millrace.operators.timeline import busiest_moments, last_before
 from millrace.plans import operations as plans
 from millrace.streaming import jobs
+from millrace.streaming.sinks import VisitTable
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -110,3 +111,28 @@ def test_streamed_visits_of_late_and_repeated_rows(spark, scratch_dir):
     found = jobs.visits_result(spark, out)
     assert found.columns == VISITS
     assert_same_rows(found, data_root("odd"), plans.STREAM_VISITS_SQL)
+
+
+@pytest.mark.parametrize("gap", [60, 1800])
+def test_visits_across_spans_and_midnight(spark, scratch_dir, gap):
+    # Made-up requests in no order, some of them delivered twice, with pauses about as long as the gap.
+    draw, at, rows = random.Random(gap), dt.datetime(2026, 4, 6, 20), []
+    for n in range(200):
+        at += dt.timedelta(seconds=draw.choice([0, 1, gap // 3, gap, gap + 1]))
+        rows.append(("f", n, draw.choice(["a", "a", "b"]), at, draw.choice("xyz"), at.strftime("%Y%m%d")))
+    table = VisitTable(scratch_dir, gap)
+    for batch_id in (0, 1, 1):
+        some = draw.sample(rows, 120) if batch_id < 1 else rows[::-1]
+        columns = "file string, offset bigint, remote_addr string, ts timestamp_ntz, request string, day string"
+        table.write_batch(spark.createDataFrame(some, columns), batch_id)
+    want = []
+    for addr in "ab":
+        for _, _, _, ts, page, _ in (r for r in rows if r[2] == addr):
+            if not want or want[-1][0] != addr or (ts - want[-1][2]).total_seconds() > gap:
+                want.append([addr, ts, ts, 0, set()])
+            want[-1][2:] = [ts, want[-1][3] + 1, want[-1][4] | {page}]
+    last = max(v[2] for v in want)
+    found = table.current(spark)
+    # Visits within one span are read as they are; only items of the others are gathered.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+    assert sorted(map(tuple, found.collect())) == [(*v[:4], len(v[4]), (last - v[2]).total_seconds() > gap) for v in want]
